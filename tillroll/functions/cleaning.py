@@ -77,7 +77,7 @@ def normalize_status(c: Column | str) -> Column:
     return F.when(F.lower(_col(c)).isin(*PAID_STATUS_TOKENS), F.lit("paid")).otherwise(F.lit("other"))
 
 
-def _number_text(c: Column | str) -> Column:
+def number_text(c: Column | str) -> Column:
     """The stripped text when it is a plain finite number, else null."""
     text = strip_edges(c)
     return F.when(text.rlike(NUMBER_TEXT), text)
@@ -85,30 +85,30 @@ def _number_text(c: Column | str) -> Column:
 
 def coerce_quantity(c: Column | str) -> Column:
     """Integer quantity: the number truncated toward zero; null or unparsable gives 0."""
-    as_double = _number_text(c).try_cast("double")
+    as_double = number_text(c).try_cast("double")
     return F.coalesce(as_double.try_cast("int"), F.lit(0))
 
 
 def quantity_is_valid(c: Column | str) -> Column:
     """True when the text is a finite number (before truncation)."""
-    return _number_text(c).try_cast("double").try_cast("int").isNotNull()
+    return number_text(c).try_cast("double").try_cast("int").isNotNull()
 
 
 def quantity_has_fraction(c: Column | str) -> Column:
     """True when the text is a finite number with a non-zero fractional part."""
-    as_double = _number_text(c).try_cast("double")
+    as_double = number_text(c).try_cast("double")
     whole = as_double.try_cast("int")
     return F.coalesce(whole.isNotNull() & (as_double != whole.cast("double")), F.lit(False))
 
 
 def coerce_amount(c: Column | str) -> Column:
     """Exact decimal amount (price or refund); null, unparsable, NaN or infinite gives 0."""
-    return F.coalesce(_number_text(c).try_cast(MONEY), F.lit(0).cast(MONEY))
+    return F.coalesce(number_text(c).try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
 def amount_or_null(c: Column | str) -> Column:
     """Exact decimal amount, or null when the text is not a finite decimal."""
-    return _number_text(c).try_cast(MONEY)
+    return number_text(c).try_cast(MONEY)
 
 
 def _created_parts(c: Column | str) -> tuple[Column, Column, Column]:

@@ -10,8 +10,11 @@ all logic lives in :mod:`tillroll.plans`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans import sales
+from tillroll.operators import quality, relational
+from tillroll.plans import audits, pipeline, reports, sales, shop, words
+from tillroll.sources import files
 from tillroll.sources.files import TableFolder
 
 
@@ -86,3 +89,217 @@ def daily_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_city_sales_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return sales.daily_city_sales(t.orders_raw, t.customers_raw, t.refunds_raw, dedup="order")
+
+
+def reconcile_dedup_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    a = sales.daily_city_sales(t.orders_raw, t.customers_raw, t.refunds_raw, dedup="line")
+    b = sales.daily_city_sales(t.orders_raw, t.customers_raw, t.refunds_raw, dedup="order")
+    return quality.reconcile_tables(a, b, sales.DAILY_KEYS)
+
+
+def sales_etl_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return pipeline.stage_counts(t.orders_raw, t.customers_raw, t.refunds_raw)
+
+
+def required_item_fields_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.required_item_fields(_tables(spark, tables_dir).orders_raw)
+
+
+# --- audits of the raw inputs ------------------------------------------------------------
+
+
+def orphan_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return audits.orphan_refunds(t.refunds_raw, t.orders_raw)
+
+
+def duplicate_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_order_records(_tables(spark, tables_dir).orders_raw)
+
+
+def unknown_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return audits.unknown_customer_orders(t.orders_raw, t.customers_raw)
+
+
+def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_customers(_tables(spark, tables_dir).customers_raw)
+
+
+def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_order_arrivals(_tables(spark, tables_dir).orders_raw)
+
+
+def item_coercion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.item_coercion_report(_tables(spark, tables_dir).orders_raw)
+
+
+def order_date_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return audits.order_date_validation(t.orders_raw, t.customers_raw)
+
+
+def normalize_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.status_values(_tables(spark, tables_dir).orders_raw)
+
+
+# --- revenue reports ---------------------------------------------------------------------
+
+
+def channel_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.channel_daily_revenue(t.orders_raw, t.customers_raw, t.refunds_raw)
+
+
+def city_channel_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.city_channel_month_summary(t.orders_raw, t.customers_raw, t.refunds_raw)
+
+
+def customer_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.customer_month_revenue(t.orders_raw, t.customers_raw, t.refunds_raw)
+
+
+def refund_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.refund_rate_by_channel(t.orders_raw, t.customers_raw, t.refunds_raw)
+
+
+def top_skus_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_skus_by_units(_tables(spark, tables_dir).orders_raw)
+
+
+def approx_daily_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.approx_daily_unique_customers(t.orders_raw, t.customers_raw)
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.approx_order_value_quantiles(t.orders_raw, t.customers_raw)
+
+
+# --- set operations and joins --------------------------------------------------------------
+
+
+def join_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    kept = sales.kept_lines(sales.order_item_lines(sales.paid_orders(t.orders_raw)))
+    a = sales.order_totals(sales.first_line_per_order(kept)).select(
+        "order_id", F.col(sales.GROSS).cast("double").alias("gross_revenue_eur")
+    )
+    b = sales.refund_totals(t.refunds_raw).select("order_id", "refunds_eur")
+    return relational.join_variants(a, b, "order_id", ["gross_revenue_eur"], ["refunds_eur"])
+
+
+def union_by_name_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    lines = sales.order_item_lines(sales.paid_orders(t.orders_raw))
+    kept = sales.publish_lines(sales.kept_lines(lines))
+    rejected = sales.publish_lines(sales.rejected_lines(lines)).withColumn("reject_reason", F.lit("negative_price"))
+    # The quarantine arrives with its columns in another order; matching is by name.
+    rejected = rejected.select(*reversed(rejected.columns))
+    return relational.union_by_name(kept, rejected)
+
+
+def union_all_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return relational.union_all(
+        t.orders_raw.select("order_id", F.lit("orders").alias("source")),
+        t.refunds_raw.select("order_id", F.lit("refunds").alias("source")),
+    )
+
+
+def intersect_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    a = t.customers_raw.select("customer_id").where(F.col("customer_id").isNotNull())
+    b = t.orders_raw.select("customer_id").where(F.col("customer_id").isNotNull())
+    return relational.intersect_rows(a, b)
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    names = ["customers_raw", "orders_raw", "refunds_raw", "shop_lines", "text_lines"]
+    counts = [t.read(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in names]
+    return relational.union_all(*counts)
+
+
+# --- typed sales lines -------------------------------------------------------------------
+
+
+def city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.city_revenue(_tables(spark, tables_dir).shop_lines)
+
+
+def shop_line_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.shop_line_amounts(_tables(spark, tables_dir).shop_lines)
+
+
+def product_quantity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.product_quantity_totals(_tables(spark, tables_dir).shop_lines)
+
+
+def product_quantity_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.product_quantity_lists(_tables(spark, tables_dir).shop_lines)
+
+
+def group_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.group_by_parity(_tables(spark, tables_dir).shop_lines)
+
+
+def distinct_shop_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.distinct_shop_lines(_tables(spark, tables_dir).shop_lines)
+
+
+def total_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.total_quantity(_tables(spark, tables_dir).shop_lines)
+
+
+def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.top_products_by_revenue(_tables(spark, tables_dir).shop_lines)
+
+
+def large_quantity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shop.large_quantity_lines(_tables(spark, tables_dir).shop_lines)
+
+
+def scan_parquet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.scan_parquet_table(spark, _tables(spark, tables_dir).path("shop_lines"))
+
+
+# --- text --------------------------------------------------------------------------------
+
+
+def word_count_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_count_normalized(_tables(spark, tables_dir).text_lines)
+
+
+def word_count_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_count_unicode(_tables(spark, tables_dir).text_lines)
+
+
+def word_count_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_count_raw(_tables(spark, tables_dir).text_lines)
+
+
+def top_words_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.top_words(words.word_count_normalized(_tables(spark, tables_dir).text_lines))
+
+
+def top_words_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.top_words(words.word_count_raw(_tables(spark, tables_dir).text_lines))
+
+
+def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_count_normalized(_tables(spark, tables_dir).documents, column="text")
+
+
+def split_on_space_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.split_on_space_tokens(_tables(spark, tables_dir).text_lines)
+
+
+def first_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.first_lines(_tables(spark, tables_dir).text_lines)

@@ -1,0 +1,142 @@
+"""The whole daily sales job: files in, every output written.
+
+``run_sales_pipeline`` reads the customer and refund exports and a month of
+daily order files, checks the item fields, quarantines rejected lines,
+replaces the ``orders_clean`` and ``daily_city_sales`` tables and writes the
+CSV exports. Every output is replaced as a whole on each run (see
+:mod:`tillroll.sinks.files`), so a rerun into the same places, after a stop
+or with fewer files, leaves exactly what a clean run would.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.operators.quality import field_presence, require_ok, stage_counts as _stage_counts
+from tillroll.operators.relational import cached
+from tillroll.plans import sales
+from tillroll.sinks import files as sinks
+from tillroll.sources.files import CUSTOMER_COLUMNS, REFUND_COLUMNS, scan_csv, scan_daily_order_files
+
+MONEY_COLUMNS = ("gross_revenue_eur", "refunds_eur", "net_revenue_eur")
+
+
+@dataclass(frozen=True)
+class SalesJobSettings:
+    """Parameters of one run of the daily sales job."""
+
+    input_dir: str
+    output_dir: str
+    table_target: str
+    month: str = "2025-03"
+    csv_sep: str = ";"
+    csv_encoding: str = "utf-8"
+    csv_float_format: str = "%.2f"
+    order_file_pattern: str | None = None
+    dedup: str = "line"
+
+    @property
+    def pattern(self) -> str:
+        return self.order_file_pattern or f"orders_{self.month}-*.json"
+
+
+@dataclass(frozen=True)
+class SalesJobOutputs:
+    """Where one run wrote its outputs."""
+
+    run_id: str
+    rejects_path: str
+    orders_clean_path: str
+    daily_city_sales_path: str
+    summary_csv_path: str
+    summary_by_day_path: str
+
+
+def read_inputs(spark: SparkSession, settings: SalesJobSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(orders, customers, refunds) from the input folder; missing files fail the read."""
+    base = settings.input_dir.rstrip("/")
+    customers = scan_csv(spark, f"{base}/customers.csv", CUSTOMER_COLUMNS)
+    refunds = scan_csv(spark, f"{base}/refunds.csv", REFUND_COLUMNS)
+    orders = scan_daily_order_files(spark, base, settings.pattern)
+    return orders, customers, refunds
+
+
+def check_item_fields(orders: DataFrame) -> None:
+    """Fail before any write when quantity or unit price is absent or never filled."""
+    from pyspark.sql import functions as F
+
+    lines = orders.select(F.explode("items").alias("item"))
+    require_ok(field_presence(lines, "item", ["qty", "unit_price"]), "item fields")
+
+
+def run_sales_pipeline(spark: SparkSession, settings: SalesJobSettings) -> SalesJobOutputs:
+    """Run the job once; every output gets a new committed version."""
+    run_id = sinks.new_run_id()
+    out = settings.output_dir.rstrip("/")
+    orders, customers, refunds = read_inputs(spark, settings)
+    # The parsed orders feed the quarantine and both tables; parse the JSON once.
+    with cached(orders, StorageLevel.MEMORY_AND_DISK) as parsed:
+        check_item_fields(parsed)
+        lines = sales.order_item_lines(sales.paid_orders(parsed))
+        rejects = sales.publish_lines(sales.rejected_lines(lines))
+        rejects_path = sinks.write_rejects(rejects, f"{out}/rejects_items", settings.csv_sep, settings.csv_encoding, run_id)
+        clean = sales.orders_clean(parsed, customers, settings.dedup)
+        clean_path = sinks.publish_table(clean, settings.table_target, "orders_clean", run_id)
+    # The report is computed from the published order table plus the refunds.
+    daily = _daily_from_clean(spark.read.parquet(clean_path), refunds)
+    daily_path = sinks.publish_table(daily, settings.table_target, "daily_city_sales", run_id)
+    published = spark.read.parquet(daily_path)
+    csv_kwargs = dict(
+        money_columns=MONEY_COLUMNS,
+        sep=settings.csv_sep,
+        encoding=settings.csv_encoding,
+        float_format=settings.csv_float_format,
+        run_id=run_id,
+    )
+    summary_path = sinks.write_csv_export(published, f"{out}/daily_summary_all", sales.DAILY_KEYS, **csv_kwargs)
+    by_day_path = sinks.write_csv_by_day(
+        published, f"{out}/daily_summary_by_day", "date", sales.DAILY_KEYS, **csv_kwargs
+    )
+    return SalesJobOutputs(run_id, rejects_path, clean_path, daily_path, summary_path, by_day_path)
+
+
+def _daily_from_clean(clean: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The daily report from published ``orders_clean`` rows and the raw refunds.
+
+    Money in the published table is double; it is turned back into the exact
+    decimal it came from (cents survive the double round trip) before summing.
+    """
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.cleaning import MONEY
+
+    exact = clean.select(
+        "order_id", "customer_id", "city", "channel", "order_date", "items_sold",
+        F.col("gross_revenue_eur").cast(MONEY).alias(sales.GROSS),
+    )
+    rows = sales.orders_with_refunds_exact(exact, refunds).withColumnRenamed("order_date", "date")
+    report = sales.revenue_rollup(rows, sales.DAILY_KEYS)
+    return sales.publish_money(report, sales.DAILY_KEYS, ["orders_count", "unique_customers", "items_sold"])
+
+
+def stage_counts(orders: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Rows in and out of each stage of the daily job, repeated and null-keyed rows included."""
+    paid = sales.paid_orders(orders)
+    lines = sales.order_item_lines(paid)
+    kept = sales.kept_lines(lines)
+    first = sales.first_line_per_order(kept)
+    paired = sales.with_customers(sales.order_totals(first), customers)
+    report = sales.daily_city_sales(orders, customers, refunds)
+    return _stage_counts(
+        [
+            ("paid", orders, paid),
+            ("explode", paid, lines),
+            ("reject", lines, kept),
+            ("dedup", kept, first),
+            ("active", first, paired),
+            ("daily", paired, report),
+        ]
+    )
