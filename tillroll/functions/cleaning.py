@@ -147,17 +147,18 @@ def created_date(c: Column | str) -> Column:
     return F.when(valid, date_text)
 
 
-def created_date_or_fail(c: Column | str, what: str = "created_at") -> Column:
-    """Like :func:`created_date`, but raises when the value does not parse.
-
-    Use it only in a projection after the filters that decide which rows
-    survive, never inside a filter or join condition.
+def parse_guard(c: Column | str, witness: Column, what: str = "created_at") -> Column:
+    """True when the value parses; raises when it does not and ``witness`` is true.
+
+    Meant as an extra join condition, with ``witness`` a column of the other
+    side: a condition that spans both sides stays in the join, and Spark
+    evaluates it only on key-matched pairs, so exactly the rows that survive
+    the join fail the job. As a plain projection the check could be moved
+    below the join by filter pushdown and fail on rows the join drops.
     """
     col = _col(c)
-    return F.coalesce(
-        created_date(col),
-        F.raise_error(F.concat(F.lit(f"unparsable {what}: "), F.coalesce(col, F.lit("NULL")))),
-    )
+    failure = F.raise_error(F.concat(F.lit(f"unparsable {what}: "), F.coalesce(col, F.lit("NULL"))))
+    return F.when(created_date(col).isNotNull(), F.lit(True)).otherwise(F.when(witness, failure).cast("boolean"))
 
 
 def day_token(date_text: Column | str) -> Column:

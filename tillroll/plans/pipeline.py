@@ -83,22 +83,16 @@ def run_sales_pipeline(spark: SparkSession, settings: SalesJobSettings) -> Sales
         lines = sales.order_item_lines(sales.paid_orders(parsed))
         rejects = sales.publish_lines(sales.rejected_lines(lines))
         rejects_path = sinks.write_rejects(rejects, f"{out}/rejects_items", settings.csv_sep, settings.csv_encoding, run_id)
-        clean = sales.orders_clean(parsed, customers, settings.dedup)
-        clean_path = sinks.publish_table(clean, settings.table_target, "orders_clean", run_id)
-    # The report is computed from the published order table plus the refunds.
-    daily = _daily_from_clean(spark.read.parquet(clean_path), refunds)
-    daily_path = sinks.publish_table(daily, settings.table_target, "daily_city_sales", run_id)
-    published = spark.read.parquet(daily_path)
-    csv_kwargs = dict(
-        money_columns=MONEY_COLUMNS,
-        sep=settings.csv_sep,
-        encoding=settings.csv_encoding,
-        float_format=settings.csv_float_format,
-        run_id=run_id,
-    )
-    summary_path = sinks.write_csv_export(published, f"{out}/daily_summary_all", sales.DAILY_KEYS, **csv_kwargs)
-    by_day_path = sinks.write_csv_by_day(
-        published, f"{out}/daily_summary_by_day", "date", sales.DAILY_KEYS, **csv_kwargs
+        clean_path, daily_path = publish_sales_tables(
+            parsed, customers, refunds, settings.table_target, settings.dedup, run_id
+        )
+    summary_path, by_day_path = export_daily_summary(
+        spark.read.parquet(daily_path),
+        out,
+        settings.csv_sep,
+        settings.csv_encoding,
+        settings.csv_float_format,
+        run_id,
     )
     return SalesJobOutputs(run_id, rejects_path, clean_path, daily_path, summary_path, by_day_path)
 
@@ -140,3 +134,43 @@ def stage_counts(orders: DataFrame, customers: DataFrame, refunds: DataFrame) ->
             ("daily", paired, report),
         ]
     )
+
+
+def publish_sales_tables(
+    orders: DataFrame,
+    customers: DataFrame,
+    refunds: DataFrame,
+    table_target: str,
+    dedup: str = "line",
+    run_id: str | None = None,
+) -> tuple[str, str]:
+    """Replace the ``orders_clean`` and ``daily_city_sales`` tables; returns their new version paths.
+
+    The report is computed from the just-published order table, so the
+    order-level work runs once.
+    """
+    spark = orders.sparkSession
+    run_id = run_id or sinks.new_run_id()
+    clean_path = sinks.publish_table(sales.orders_clean(orders, customers, dedup), table_target, "orders_clean", run_id)
+    daily = _daily_from_clean(spark.read.parquet(clean_path), refunds)
+    daily_path = sinks.publish_table(daily, table_target, "daily_city_sales", run_id)
+    return clean_path, daily_path
+
+
+def export_daily_summary(
+    report: DataFrame,
+    output_dir: str,
+    csv_sep: str = ";",
+    csv_encoding: str = "utf-8",
+    csv_float_format: str = "%.2f",
+    run_id: str | None = None,
+) -> tuple[str, str]:
+    """Write ``daily_summary_all`` and the per-day ``daily_summary_YYYYMMDD`` exports of a report."""
+    run_id = run_id or sinks.new_run_id()
+    out = output_dir.rstrip("/")
+    kwargs = dict(
+        money_columns=MONEY_COLUMNS, sep=csv_sep, encoding=csv_encoding, float_format=csv_float_format, run_id=run_id
+    )
+    summary = sinks.write_csv_export(report, f"{out}/daily_summary_all", sales.DAILY_KEYS, **kwargs)
+    by_day = sinks.write_csv_by_day(report, f"{out}/daily_summary_by_day", "date", sales.DAILY_KEYS, **kwargs)
+    return summary, by_day

@@ -20,7 +20,8 @@ from tillroll.functions.cleaning import (
     MONEY,
     coerce_amount,
     coerce_quantity,
-    created_date_or_fail,
+    created_date,
+    parse_guard,
     created_sort_key,
     flag_from_text,
     is_paid,
@@ -156,27 +157,39 @@ def active_customers(customers: DataFrame) -> DataFrame:
     return customers_clean(customers).where(F.col("is_active")).select("customer_id", "city")
 
 
-def with_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customers(totals: DataFrame, customers: DataFrame, fail_on_bad_date: bool = False) -> DataFrame:
     """Pair each order with each active customer row of its id; others drop.
 
     An inner equi-join: null ids never match. Spark chooses broadcast or
     sort-merge from the runtime size of the active customers, and adaptive
     execution splits a hot customer (such as a guest account) across tasks.
+    With ``fail_on_bad_date`` a paired order whose created_at does not parse
+    fails the job; the check is part of the join condition so that it runs
+    on paired rows only (see :func:`tillroll.functions.cleaning.parse_guard`).
     """
-    return totals.join(active_customers(customers), "customer_id", "inner")
+    active = customers_clean(customers).where(F.col("is_active")).select(
+        F.col("customer_id").alias("_customer_key"), "city", F.col("is_active").alias("_paired")
+    )
+    cond = F.col("customer_id") == F.col("_customer_key")
+    if fail_on_bad_date:
+        cond = cond & parse_guard("created_at", F.col("_paired"))
+    return totals.join(active, cond, "inner").drop("_customer_key", "_paired")
 
 
 def orders_clean_exact(orders: DataFrame, customers: DataFrame, dedup: str = "line") -> DataFrame:
-    """Order-level rows of active customers' paid orders, money still exact."""
+    """Order-level rows of active customers' paid orders, money still exact.
+
+    A paired order whose created_at does not parse fails the job.
+    """
     lines = kept_lines(order_item_lines(paid_orders(orders)))
     totals = order_totals(first_line_per_order(lines, dedup))
-    paired = with_customers(totals, customers)
+    paired = with_customers(totals, customers, fail_on_bad_date=True)
     return paired.select(
         "order_id",
         "customer_id",
         "city",
         "channel",
-        created_date_or_fail("created_at").alias("order_date"),
+        created_date("created_at").alias("order_date"),
         "items_sold",
         GROSS,
     )

@@ -217,3 +217,22 @@ def write_rejects(
 def write_text_lines(lines: DataFrame, folder: str, column: str = "value") -> None:
     """Text part files, one value per line, plus a success marker; fails if ``folder`` exists."""
     lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(folder)
+
+
+REJECTS_SCHEMA = StructType.fromDDL(
+    "order_id STRING, customer_id STRING, channel STRING, created_at STRING, payment_status STRING, "
+    "source_file STRING, record_pos BIGINT, item_pos INT, item_sku STRING, item_qty INT, item_unit_price DOUBLE"
+)
+
+
+def read_rejects(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """The quarantine read back with its column types; empty fields are null, quoted empties ''."""
+    return (
+        spark.read.schema(REJECTS_SCHEMA)
+        .option("header", True)
+        .option("sep", sep)
+        .option("escape", '"')
+        .option("nullValue", "\u0000")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
