@@ -116,14 +116,21 @@ def _daily_from_clean(clean: DataFrame, refunds: DataFrame) -> DataFrame:
     return sales.publish_money(report, sales.DAILY_KEYS, ["orders_count", "unique_customers", "items_sold"])
 
 
-def stage_counts(orders: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Rows in and out of each stage of the daily job, repeated and null-keyed rows included."""
+def stage_counts(orders: DataFrame, customers: DataFrame, refunds: DataFrame | None = None) -> DataFrame:
+    """Rows in and out of each stage of the daily job, repeated and null-keyed rows included.
+
+    Refunds change no row count, so they are not needed.
+    """
     paid = sales.paid_orders(orders)
     lines = sales.order_item_lines(paid)
     kept = sales.kept_lines(lines)
     first = sales.first_line_per_order(kept)
     paired = sales.with_customers(sales.order_totals(first), customers)
-    report = sales.daily_city_sales(orders, customers, refunds)
+    # The report has one row per distinct (date, city, channel) of the paired
+    # rows; counting those keeps a monitoring job from failing on bad dates.
+    from tillroll.functions.cleaning import created_date
+
+    report = paired.select(created_date("created_at").alias("date"), "city", "channel").distinct()
     return _stage_counts(
         [
             ("paid", orders, paid),

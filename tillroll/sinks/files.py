@@ -25,7 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tillroll.functions.cleaning import day_token, format_money
 
@@ -219,9 +219,16 @@ def write_text_lines(lines: DataFrame, folder: str, column: str = "value") -> No
     lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(folder)
 
 
-REJECTS_SCHEMA = StructType.fromDDL(
-    "order_id STRING, customer_id STRING, channel STRING, created_at STRING, payment_status STRING, "
-    "source_file STRING, record_pos BIGINT, item_pos INT, item_sku STRING, item_qty INT, item_unit_price DOUBLE"
+REJECTS_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ("order_id", "customer_id", "channel", "created_at", "payment_status")]
+    + [
+        StructField("source_file", StringType()),
+        StructField("record_pos", LongType()),
+        StructField("item_pos", IntegerType()),
+        StructField("item_sku", StringType()),
+        StructField("item_qty", IntegerType()),
+        StructField("item_unit_price", DoubleType()),
+    ]
 )
 
 
