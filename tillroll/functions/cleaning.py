@@ -11,9 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
-# Leading or trailing white space: every Unicode white-space character plus
-# the information separators U+001C..U+001F (the set Python's str.strip uses).
-EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# White space stripped from the edges of values: the ASCII controls tab,
+# line feed, vertical tab, form feed, carriage return, the separators
+# U+001C..U+001F, space, next line, no-break space, ogham space, the spaces
+# U+2000..U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space (Python's str.strip set).
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Text spellings of an active customer flag, compared after stripping edge
 # white space and lower-casing.
@@ -41,8 +48,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_edges(c: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs, no-break spaces included)."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove leading and trailing white space (tabs, no-break spaces included).
+
+    A character-set trim, much cheaper per value than a regular expression.
+    """
+    return F.btrim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def flag_from_text(c: Column | str) -> Column:
@@ -111,44 +121,56 @@ def amount_or_null(c: Column | str) -> Column:
     return number_text(c).try_cast(MONEY)
 
 
-def _created_parts(c: Column | str) -> tuple[Column, Column, Column]:
-    """(matches shape, padded yyyy-MM-dd, padded HH:mm:ss) of a created_at text."""
+def created_sort_key(c: Column | str) -> Column:
+    """Sortable ``yyyy-MM-dd HH:mm:ss`` text of a created_at, null when it does not parse.
+
+    The text must be y-M-d or y-M-d H:m:s with one- or two-digit fields and
+    a real calendar date and time. Zero-padded fixed-width text orders
+    chronologically and carries no time zone, so the result never depends on
+    the session zone. Validation is arithmetic (month lengths, leap years),
+    with no exception-driven parsing on bad values.
+    """
     col = _col(c)
-    shaped = F.coalesce(col.rlike(CREATED_AT_SHAPE), F.lit(False))
+    parts = F.split(col, "[- :]")
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, CREATED_AT_SHAPE, i)
+    def text(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i + 1))
 
-    date_text = F.concat_ws("-", part(1), F.lpad(part(2), 2, "0"), F.lpad(part(3), 2, "0"))
-    has_time = part(4) != F.lit("")
-    time_text = F.when(
-        has_time, F.concat_ws(":", F.lpad(part(4), 2, "0"), F.lpad(part(5), 2, "0"), F.lpad(part(6), 2, "0"))
+    def num(i: int) -> Column:
+        return text(i).try_cast("int")
+
+    year, month, day = num(0), num(1), num(2)
+    has_time = F.size(parts) == 6
+    leap = ((year % 4) == 0) & (((year % 100) != 0) | ((year % 400) == 0))
+    month_days = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    date_ok = month.between(1, 12) & day.between(1, month_days)
+    time_ok = ~has_time | ((num(3) < 24) & (num(4) < 60) & (num(5) < 60))
+    padded_time = F.when(
+        has_time, F.concat(F.lpad(text(3), 2, "0"), F.lit(":"), F.lpad(text(4), 2, "0"), F.lit(":"), F.lpad(text(5), 2, "0"))
     ).otherwise(F.lit("00:00:00"))
-    time_ok = ~has_time | (
-        (part(4).cast("int") < 24) & (part(5).cast("int") < 60) & (part(6).cast("int") < 60)
+    key = F.concat(
+        text(0), F.lit("-"), F.lpad(text(1), 2, "0"), F.lit("-"), F.lpad(text(2), 2, "0"), F.lit(" "), padded_time
     )
-    valid = shaped & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull() & time_ok
-    return valid, date_text, time_text
+    shaped = F.coalesce(col.rlike(CREATED_AT_SHAPE), F.lit(False))
+    return F.when(shaped & date_ok & time_ok, key)
 
 
-def created_sort_key(c: Column | str) -> Column:
-    """Sortable ``yyyy-MM-dd HH:mm:ss`` text of a created_at, null when it does not parse.
-
-    Zero-padded fixed-width text orders chronologically and carries no time
-    zone, so the result never depends on the session zone.
-    """
-    valid, date_text, time_text = _created_parts(c)
-    return F.when(valid, F.concat_ws(" ", date_text, time_text))
+def date_of_key(key: Column | str) -> Column:
+    """``yyyy-MM-dd`` part of a :func:`created_sort_key` (null stays null)."""
+    return F.substring(_col(key), 1, 10)
 
 
 def created_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` of a created_at, null when it does not parse."""
-    valid, date_text, _ = _created_parts(c)
-    return F.when(valid, date_text)
+    return date_of_key(created_sort_key(c))
 
 
-def parse_guard(c: Column | str, witness: Column, what: str = "created_at") -> Column:
-    """True when the value parses; raises when it does not and ``witness`` is true.
+def parse_guard(c: Column | str, parsed: Column, witness: Column, what: str = "created_at") -> Column:
+    """True when ``parsed`` is not null; raises when it is and ``witness`` is true.
 
     Meant as an extra join condition, with ``witness`` a column of the other
     side: a condition that spans both sides stays in the join, and Spark
@@ -158,7 +180,7 @@ def parse_guard(c: Column | str, witness: Column, what: str = "created_at") -> C
     """
     col = _col(c)
     failure = F.raise_error(F.concat(F.lit(f"unparsable {what}: "), F.coalesce(col, F.lit("NULL"))))
-    return F.when(created_date(col).isNotNull(), F.lit(True)).otherwise(F.when(witness, failure).cast("boolean"))
+    return F.when(parsed.isNotNull(), F.lit(True)).otherwise(F.when(witness, failure).cast("boolean"))
 
 
 def day_token(date_text: Column | str) -> Column:

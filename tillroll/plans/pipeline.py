@@ -14,6 +14,9 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.cleaning import MONEY, date_of_key
 
 from tillroll.operators.quality import field_presence, require_ok, stage_counts as _stage_counts
 from tillroll.operators.relational import cached
@@ -66,8 +69,6 @@ def read_inputs(spark: SparkSession, settings: SalesJobSettings) -> tuple[DataFr
 
 def check_item_fields(orders: DataFrame) -> None:
     """Fail before any write when quantity or unit price is absent or never filled."""
-    from pyspark.sql import functions as F
-
     lines = orders.select(F.explode("items").alias("item"))
     require_ok(field_presence(lines, "item", ["qty", "unit_price"]), "item fields")
 
@@ -103,10 +104,6 @@ def _daily_from_clean(clean: DataFrame, refunds: DataFrame) -> DataFrame:
     Money in the published table is double; it is turned back into the exact
     decimal it came from (cents survive the double round trip) before summing.
     """
-    from pyspark.sql import functions as F
-
-    from tillroll.functions.cleaning import MONEY
-
     exact = clean.select(
         "order_id", "customer_id", "city", "channel", "order_date", "items_sold",
         F.col("gross_revenue_eur").cast(MONEY).alias(sales.GROSS),
@@ -128,9 +125,7 @@ def stage_counts(orders: DataFrame, customers: DataFrame, refunds: DataFrame | N
     paired = sales.with_customers(sales.order_totals(first), customers)
     # The report has one row per distinct (date, city, channel) of the paired
     # rows; counting those keeps a monitoring job from failing on bad dates.
-    from tillroll.functions.cleaning import created_date
-
-    report = paired.select(created_date("created_at").alias("date"), "city", "channel").distinct()
+    report = paired.select(date_of_key(sales.CREATED_KEY).alias("date"), "city", "channel").distinct()
     return _stage_counts(
         [
             ("paid", orders, paid),

@@ -20,11 +20,11 @@ from tillroll.functions.cleaning import (
     MONEY,
     coerce_amount,
     coerce_quantity,
-    created_date,
-    parse_guard,
     created_sort_key,
+    date_of_key,
     flag_from_text,
     is_paid,
+    parse_guard,
 )
 
 RECORD_COLUMNS = ["order_id", "customer_id", "channel", "created_at", "payment_status"]
@@ -57,6 +57,9 @@ DAILY_COLUMNS = DAILY_KEYS + [
 
 # Internal exact price column carried between stages.
 PRICE = "item_price"
+# Internal parsed creation time (sortable text, null when unparsable),
+# computed once per record before the items are exploded.
+CREATED_KEY = "created_key"
 # Internal exact money columns of order-level rows.
 GROSS = "gross_exact"
 REFUNDS = "refunds_exact"
@@ -72,18 +75,30 @@ def order_item_lines(orders: DataFrame) -> DataFrame:
 
     ``item_pos`` is the 0-based position in the array. Quantity is truncated
     toward zero and price parsed as an exact decimal; unparsable values are 0.
-    The internal ``item_price`` column keeps the exact price.
+    The internal ``item_price`` column keeps the exact price and
+    ``created_key`` the parsed creation time, computed once per record.
     """
-    exploded = orders.select(
+    # Parse per record in its own projection; a column next to the generator
+    # would be evaluated once per exploded line instead.
+    keyed = orders.select(
+        *RECORD_COLUMNS,
+        "source_file",
+        "record_pos",
+        "items",
+        created_sort_key("created_at").alias(CREATED_KEY),
+    )
+    exploded = keyed.select(
         *RECORD_COLUMNS,
         "source_file",
         "record_pos",
+        CREATED_KEY,
         F.posexplode("items").alias("item_pos", "item"),
     )
     return exploded.select(
         *RECORD_COLUMNS,
         "source_file",
         "record_pos",
+        CREATED_KEY,
         F.col("item_pos").cast("int").alias("item_pos"),
         F.col("item.sku").alias("item_sku"),
         coerce_quantity(F.col("item.qty")).alias("item_qty"),
@@ -107,10 +122,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col(PRICE) < 0)
 
 
-def record_order(line_level: bool = True) -> list[Column]:
+def _created_key(df: DataFrame) -> Column:
+    return F.col(CREATED_KEY) if CREATED_KEY in df.columns else created_sort_key("created_at")
+
+
+def record_order(df: DataFrame, line_level: bool = True) -> list[Column]:
     """Arrival order of lines: parsed creation time (unparsable last), file, record, item."""
     order = [
-        created_sort_key("created_at").asc_nulls_last(),
+        _created_key(df).asc_nulls_last(),
         F.col("source_file").asc_nulls_last(),
         F.col("record_pos").asc_nulls_last(),
     ]
@@ -130,14 +149,21 @@ def first_line_per_order(kept: DataFrame, dedup: str = "line") -> DataFrame:
     """
     if dedup not in ("line", "order"):
         raise ValueError("dedup must be 'line' or 'order'")
-    w = Window.partitionBy("order_id").orderBy(*record_order(line_level=dedup == "line"))
+    w = Window.partitionBy("order_id").orderBy(*record_order(kept, line_level=dedup == "line"))
     rank = F.row_number() if dedup == "line" else F.rank()
     return kept.withColumn("_rank", rank.over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
-    """Items sold and exact gross revenue per (order_id, customer_id, channel, created_at)."""
-    return lines.groupBy("order_id", "customer_id", "channel", "created_at").agg(
+    """Items sold and exact gross revenue per (order_id, customer_id, channel, created_at).
+
+    The parsed creation time depends only on created_at, so carrying it as a
+    grouping key changes no group.
+    """
+    keys = ["order_id", "customer_id", "channel", "created_at"]
+    if CREATED_KEY in lines.columns:
+        keys.append(CREATED_KEY)
+    return lines.groupBy(*keys).agg(
         F.sum(F.col("item_qty").cast("bigint")).alias("items_sold"),
         F.sum(F.col("item_qty") * F.col(PRICE)).alias(GROSS),
     )
@@ -172,7 +198,7 @@ def with_customers(totals: DataFrame, customers: DataFrame, fail_on_bad_date: bo
     )
     cond = F.col("customer_id") == F.col("_customer_key")
     if fail_on_bad_date:
-        cond = cond & parse_guard("created_at", F.col("_paired"))
+        cond = cond & parse_guard("created_at", _created_key(totals), F.col("_paired"))
     return totals.join(active, cond, "inner").drop("_customer_key", "_paired")
 
 
@@ -189,7 +215,7 @@ def orders_clean_exact(orders: DataFrame, customers: DataFrame, dedup: str = "li
         "customer_id",
         "city",
         "channel",
-        created_date("created_at").alias("order_date"),
+        date_of_key(_created_key(paired)).alias("order_date"),
         "items_sold",
         GROSS,
     )
