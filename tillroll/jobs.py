@@ -303,3 +303,11 @@ def split_on_space_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.first_lines(_tables(spark, tables_dir).text_lines)
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.approx_top_words(_tables(spark, tables_dir).text_lines)
+
+
+def inline_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.channel_kinds(_tables(spark, tables_dir).orders_raw)

@@ -14,6 +14,7 @@ from tillroll.functions.cleaning import (
 )
 from tillroll.functions.cleaning import number_text
 from tillroll.plans import sales
+from tillroll.sources.files import inline_table
 
 
 def orphan_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:
@@ -141,3 +142,24 @@ def required_item_fields(orders: DataFrame) -> DataFrame:
 
     lines = orders.select(F.explode("items").alias("item"))
     return field_presence(lines, "item", ["qty", "unit_price"])
+
+
+# Known sales channels and how the customer is reached.
+CHANNEL_KINDS = [
+    ("online", "remote"),
+    ("marketplace", "remote"),
+    ("phone", "remote"),
+    ("store", "in_person"),
+]
+
+
+def channel_kinds(orders: DataFrame) -> DataFrame:
+    """Records per raw channel value with its kind from a literal lookup table.
+
+    The lookup is written in the job as literal rows; its size is fixed, so
+    it is broadcast. Channels spelled otherwise (case, spaces) get a null kind.
+    """
+    spark = orders.sparkSession
+    kinds = inline_table(spark, CHANNEL_KINDS, "channel string, kind string")
+    counts = orders.groupBy("channel").agg(F.count(F.lit(1)).alias("records"))
+    return counts.join(F.broadcast(kinds), "channel", "left").select("channel", "kind", "records")

@@ -145,3 +145,10 @@ UNION ALL SELECT 'dedup', (SELECT count(*) FROM kept), (SELECT count(*) FROM fir
 UNION ALL SELECT 'active', (SELECT count(*) FROM first_line), (SELECT count(*) FROM clean)
 UNION ALL SELECT 'daily', (SELECT count(*) FROM clean), (SELECT count(*) FROM daily)
 """
+
+INLINE_TABLE_SQL = """
+WITH kinds(channel, kind) AS (VALUES ('online', 'remote'), ('marketplace', 'remote'), ('phone', 'remote'),
+                                     ('store', 'in_person'))
+SELECT o.channel, k.kind, count(*) AS records FROM orders_raw o LEFT JOIN kinds k ON o.channel = k.channel
+GROUP BY o.channel, k.kind
+"""

@@ -51,3 +51,33 @@ def split_on_space_tokens(lines: DataFrame) -> DataFrame:
 def first_lines(lines: DataFrame, n: int = 20) -> DataFrame:
     """The n lines with the smallest line number."""
     return lines.orderBy("line_no").limit(n).select("line_no", "value")
+
+
+def approx_top_words(
+    lines: DataFrame,
+    column: str = "value",
+    min_share: float = 0.001,
+    max_share_left_out: float = 0.0005,
+    items_tracked: int = 100_000,
+) -> DataFrame:
+    """Frequent normalized words found with a mergeable frequent-items sketch.
+
+    Each task builds a sketch of at most ``items_tracked`` counters and the
+    sketches are merged, so no task or shuffle holds the full vocabulary.
+    The sketch's count error is at most about ``3.5 / items_tracked`` of the
+    word total N. Every word with a share of at least ``min_share`` is
+    returned and none below ``max_share_left_out``: the candidates are the
+    ``1 / max_share_left_out`` best estimates, kept when their estimate
+    reaches the midpoint of the two shares.
+    """
+    k = int(round(1 / max_share_left_out))
+    threshold = (min_share + max_share_left_out) / 2
+    word_rows = normalized_word_rows(lines, column)
+    sketch = word_rows.agg(
+        F.expr(f"approx_top_k(word, {k}, {items_tracked})").alias("top"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    candidates = sketch.select("n", F.explode("top").alias("e"))
+    return candidates.where(F.col("e.count") >= F.col("n") * F.lit(threshold)).select(
+        F.col("e.item").alias("word"), F.col("e.count").cast("bigint").alias("approx_count")
+    )
