@@ -18,8 +18,12 @@ from tillroll.sources import files
 from tillroll.sources.files import TableFolder
 
 
+# Inputs whose rows carry the heavy parsing (dates, amounts, words).
+PARSED_TABLES = ("orders_raw", "text_lines", "documents")
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> TableFolder:
-    return TableFolder(spark, tables_dir)
+    return TableFolder(spark, tables_dir, spread=PARSED_TABLES)
 
 
 # --- the daily sales job, stage by stage -------------------------------------------------

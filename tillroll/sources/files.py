@@ -142,18 +142,40 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: S
     return spark.createDataFrame(list(rows), schema)
 
 
+def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster can run at once.
+
+    A file with one row group, or one unsplittable file, is read by a single
+    task, which then does all the parsing that follows. When the scan has
+    fewer partitions than ``min_partitions`` (default: the default
+    parallelism) the rows are dealt round-robin to that many partitions; a
+    scan that is already wide, as any large input is, is left alone, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 class TableFolder:
-    """Tables stored as ``<folder>/<name>.parquet``, read lazily by name."""
+    """Tables stored as ``<folder>/<name>.parquet``, read lazily by name.
+
+    Tables named in ``spread`` go through :func:`spread_partitions`, for
+    inputs whose rows need heavy per-row work.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, spread: Iterable[str] = ()):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.spread = set(spread)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        return spread_partitions(df) if name in self.spread else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
