@@ -221,3 +221,14 @@ def test_lines_parse_quoted_prices(spark):
     prices = [float(r[sales.PRICE]) for r in sales.order_item_lines(orders).orderBy("item_pos").collect()]
     assert prices == [20.0, 0.0]
     assert sales.order_item_lines(orders).where(F.col("item_pos") == 1).first().item_qty == 1
+
+
+def test_single_json_array_file(spark, scratch):
+    write_small_month(scratch, with_second_day=False)
+    rows = sources.scan_json_array(spark, f"{scratch}/orders_2025-03-01.json").collect()
+    assert [r.order_id for r in rows] == ["O1", "O2"]
+    assert rows[0]["items"][0]["qty"] == "2"
+    # Deliberately broken JSON, made up for the test.
+    write(f"{scratch}/bad.json", '[{"order_id": ')
+    with pytest.raises(Exception):
+        sources.scan_json_array(spark, f"{scratch}/bad.json").collect()

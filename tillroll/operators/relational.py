@@ -64,6 +64,17 @@ def sorted_value_lists(df: DataFrame, key: Column | str, value: str, name: str)
     return pairs.select(F.col("_key"), expanded.alias(name))
 
 
+def flatten_struct(df: DataFrame, column: str, prefix: str = "", fields: Sequence[str] | None = None) -> DataFrame:
+    """Replace a struct column by one column per field, named ``prefix + field``.
+
+    With ``fields`` only those are kept, in that order; otherwise every field
+    of the struct's schema.
+    """
+    names = list(fields) if fields is not None else df.schema[column].dataType.names
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, *[F.col(column).getField(n).alias(prefix + n) for n in names])
+
+
 def reduce_by_key(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Sum of ``value`` per ``key`` (null when every value is null); partial sums before the shuffle."""
     return df.groupBy(key).agg(F.sum(value).alias(name))

@@ -16,9 +16,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.cleaning import MONEY, date_of_key
+from tillroll.functions.cleaning import MONEY, date_of_key, is_paid
 
-from tillroll.operators.quality import field_presence, require_ok, stage_counts as _stage_counts
+from tillroll.operators.quality import field_presence, require_ok
 from tillroll.operators.relational import cached
 from tillroll.plans import sales
 from tillroll.sinks import files as sinks
@@ -116,26 +116,54 @@ def _daily_from_clean(clean: DataFrame, refunds: DataFrame) -> DataFrame:
 def stage_counts(orders: DataFrame, customers: DataFrame, refunds: DataFrame | None = None) -> DataFrame:
     """Rows in and out of each stage of the daily job, repeated and null-keyed rows included.
 
-    Refunds change no row count, so they are not needed.
+    Four aggregations give every count: over the records (paid), over the
+    paid lines (explode, reject), over the first lines with their number of
+    active customer rows (dedup, active), and over the paired rows (daily:
+    distinct date, city, channel). Each emits partial (stage, in, out) rows
+    that are merged per stage. Refunds change no row count and are not needed.
     """
-    paid = sales.paid_orders(orders)
-    lines = sales.order_item_lines(paid)
-    kept = sales.kept_lines(lines)
-    first = sales.first_line_per_order(kept)
-    paired = sales.with_customers(sales.order_totals(first), customers)
-    # The report has one row per distinct (date, city, channel) of the paired
-    # rows; counting those keeps a monitoring job from failing on bad dates.
-    report = paired.select(date_of_key(sales.CREATED_KEY).alias("date"), "city", "channel").distinct()
-    return _stage_counts(
-        [
-            ("paid", orders, paid),
-            ("explode", paid, lines),
-            ("reject", lines, kept),
-            ("dedup", kept, first),
-            ("active", first, paired),
-            ("daily", paired, report),
-        ]
+    paid_flag = is_paid("payment_status")
+    records = orders.agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.when(paid_flag, 1).otherwise(0)).alias("paid")
+    ).select(_stage_rows(("paid", "records", "paid"), ("explode", "paid", None)))
+    lines = sales.order_item_lines(sales.paid_orders(orders))
+    line_counts = lines.agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.when(F.col(sales.PRICE) >= 0, 1).otherwise(0)).alias("kept")
+    ).select(_stage_rows(("explode", None, "lines"), ("reject", "lines", "kept"), ("dedup", "kept", None)))
+    first = sales.first_line_per_order(sales.kept_lines(lines)).select(
+        "customer_id", "channel", sales.CREATED_KEY
     )
+    active = sales.active_customers(customers)
+    pairings = active.groupBy("customer_id").agg(F.count(F.lit(1)).alias("k"))
+    first_counts = (
+        first.join(pairings, "customer_id", "left")
+        .agg(F.count(F.lit(1)).alias("first"), F.coalesce(F.sum("k"), F.lit(0)).alias("paired"))
+        .select(_stage_rows(("dedup", None, "first"), ("active", "first", "paired")))
+    )
+    groups = first.join(active, "customer_id", "inner").select(
+        date_of_key(sales.CREATED_KEY).alias("date"), "city", "channel"
+    )
+    daily = groups.agg(
+        F.count(F.lit(1)).alias("paired"), F.count_distinct(F.struct("date", "city", "channel")).alias("groups")
+    ).select(_stage_rows(("daily", "paired", "groups")))
+    parts = records.unionByName(line_counts).unionByName(first_counts).unionByName(daily).select("r.*")
+    merged = parts.groupBy("stage").agg(
+        F.max("rows_in").cast("bigint").alias("rows_in"), F.max("rows_out").cast("bigint").alias("rows_out")
+    )
+    return merged
+
+
+def _stage_rows(*specs: tuple[str, str | None, str | None]):
+    """An exploded array of (stage, rows_in, rows_out) structs from one aggregate row."""
+
+    def value(name: str | None):
+        return F.col(name).cast("bigint") if name else F.lit(None).cast("bigint")
+
+    rows = [
+        F.struct(F.lit(stage).alias("stage"), value(i).alias("rows_in"), value(o).alias("rows_out"))
+        for stage, i, o in specs
+    ]
+    return F.explode(F.array(*rows)).alias("r")
 
 
 def publish_sales_tables(

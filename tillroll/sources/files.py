@@ -114,6 +114,15 @@ def scan_daily_order_files(spark: SparkSession, folder: str, pattern: str = "ord
     return parse_order_files(files)
 
 
+def scan_json_array(spark: SparkSession, path: str, schema: StructType = ORDER_RECORD_SCHEMA) -> DataFrame:
+    """One multi-line JSON array file (or a folder of them) as one row per element.
+
+    Leaves are read with the declared schema; a malformed file fails the
+    read instead of turning into a null row.
+    """
+    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+
+
 def parse_order_files(files: DataFrame) -> DataFrame:
     """Rows ``(value, source_file)`` holding whole JSON array files, to one row per record."""
     records = F.from_json(F.col("value"), ArrayType(ORDER_RECORD_SCHEMA), {"mode": "FAILFAST"})
