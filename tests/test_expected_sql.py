@@ -1,4 +1,4 @@
-"""Every query against its reference SQL, over the stored test tables."""
+"""Every query against the SQL that states its expected result, over the stored test tables."""
 
 from __future__ import annotations
 
@@ -84,13 +84,13 @@ def oracles():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_sf001(spark, oracles, name):
+def test_matches_expected_sql_sf001(spark, oracles, name):
     df = getattr(jobs, name)(spark, tables_dir("sf0.01"))
     assert as_rows(df.collect()) == as_rows(oracles["sf0.01"].execute(CASES[name]).fetchall())
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_odd(spark, oracles, name):
+def test_matches_expected_sql_odd(spark, oracles, name):
     df = getattr(jobs, name)(spark, tables_dir("odd"))
     if name in FAILS_ON_ODD:
         with pytest.raises(PySparkException, match="unparsable created_at"):
@@ -99,7 +99,7 @@ def test_matches_reference_sql_odd(spark, oracles, name):
     assert as_rows(df.collect()) == as_rows(oracles["odd"].execute(CASES[name]).fetchall())
 
 
-def test_column_names_follow_the_reference(spark, oracles):
+def test_column_names_follow_the_expected_sql(spark, oracles):
     for name in ("daily_city_sales", "orders_clean", "kept_item_lines", "join_variants", "top_skus_by_units"):
         df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
         cur = oracles["sf0.01"].execute(f"SELECT * FROM ({CASES[name]}) LIMIT 0")

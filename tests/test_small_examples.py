@@ -1,4 +1,4 @@
-"""The tutorials' small examples through the general operators."""
+"""Small worked examples through the general operators."""
 
 from __future__ import annotations
 

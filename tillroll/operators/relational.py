@@ -1,6 +1,6 @@
 """Reusable relational operators built from DataFrame primitives.
 
-These are the general forms of steps the sales job and the tutorials use:
+These are the general forms of steps the sales job and its examples use:
 ranking, keep-first per key, top-k, grouped value lists, set operations and
 join variants. Each returns a lazy DataFrame.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the input audits, used by the tests."""
+"""Expected results stated as SQL (DuckDB dialect) for the input audits, used by the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales job, used by the tests.
+"""Expected results stated as SQL (DuckDB dialect) for the sales job, used by the tests.
 
 Each constant states, independently of the Spark plan, what one query
 returns over the raw tables registered as views ``orders_raw``,
