@@ -232,3 +232,10 @@ def test_single_json_array_file(spark, scratch):
     write(f"{scratch}/bad.json", '[{"order_id": ')
     with pytest.raises(Exception):
         sources.scan_json_array(spark, f"{scratch}/bad.json").collect()
+
+
+def test_catalog_table_replace_and_read_by_name(spark):
+    rows = spark.createDataFrame([("O1", 2, 20.0)], "order_id string, items_sold bigint, gross_revenue_eur double")
+    sinks.publish_catalog_table(rows, "orders_clean_catalog")
+    sinks.publish_catalog_table(rows.union(rows), "orders_clean_catalog")
+    assert sources.scan_parquet_table(spark, "orders_clean_catalog").count() == 2
