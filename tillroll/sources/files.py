@@ -161,8 +161,13 @@ def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataF
     scan that is already wide, as any large input is, is left alone, so no
     shuffle is added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying partitions keep the scan as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 
