@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tillroll import jobs
-from tillroll.plans import audits_sql, reports_sql, sales_sql, shop_sql, words_sql
+from tillroll.plans import audits_sql, pipeline_sql, reports_sql, sales_sql, shop_sql, words_sql
 
 from conftest import as_rows, duck, tables_dir
 
@@ -62,6 +62,11 @@ CASES = {
     "word_count_documents": words_sql.WORD_COUNT_DOCUMENTS_SQL,
     "split_on_space_tokens": words_sql.SPLIT_ON_SPACE_TOKENS_SQL,
     "first_text_lines": words_sql.FIRST_TEXT_LINES_SQL,
+    "write_text_lines": words_sql.WRITE_TEXT_LINES_SQL,
+    "publish_replace_tables": pipeline_sql.PUBLISH_REPLACE_TABLES_SQL,
+    "daily_summary_csv": pipeline_sql.DAILY_SUMMARY_CSV_SQL,
+    "daily_summary_by_day": pipeline_sql.DAILY_SUMMARY_BY_DAY_SQL,
+    "inline_table": audits_sql.INLINE_TABLE_SQL,
 }
 
 # On the odd tables some active customers' surviving records carry an
@@ -75,6 +80,9 @@ FAILS_ON_ODD = {
     "city_channel_month_summary",
     "customer_month_revenue",
     "refund_rate_by_channel",
+    "publish_replace_tables",
+    "daily_summary_csv",
+    "daily_summary_by_day",
 }
 
 
@@ -91,11 +99,11 @@ def test_matches_expected_sql_sf001(spark, oracles, name):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_expected_sql_odd(spark, oracles, name):
-    df = getattr(jobs, name)(spark, tables_dir("odd"))
     if name in FAILS_ON_ODD:
         with pytest.raises(PySparkException, match="unparsable created_at"):
-            df.collect()
+            getattr(jobs, name)(spark, tables_dir("odd")).collect()
         return
+    df = getattr(jobs, name)(spark, tables_dir("odd"))
     assert as_rows(df.collect()) == as_rows(oracles["odd"].execute(CASES[name]).fetchall())
 
 

@@ -12,7 +12,7 @@ def plan_text(df) -> str:
 
 
 def test_daily_report_plan_is_jvm_only(spark):
-    plan = plan_text(jobs.daily_city_sales(spark, tables_dir("sf0.01")))
+    plan = plan_text(jobs.daily_city_sales_report(spark, tables_dir("sf0.01")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "WindowGroupLimit" in plan

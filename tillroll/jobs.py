@@ -3,8 +3,12 @@
 Each job takes ``(spark, tables_dir)``, where ``tables_dir`` holds the raw
 tables as ``<name>.parquet`` (``orders_raw``, ``customers_raw``,
 ``refunds_raw``, ``shop_lines``, ``text_lines``, ``documents``), and
-returns a lazy DataFrame. The jobs only wire tables to the plan functions;
-all logic lives in :mod:`tillroll.plans`.
+returns a DataFrame. The jobs only wire tables to the plan functions; all
+logic lives in :mod:`tillroll.plans`.
+
+Jobs that publish (tables, quarantine, exports, text files) write a new run
+folder under the session's output root (:func:`tillroll.sinks.files.output_root`)
+and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import quality, relational
 from tillroll.plans import audits, pipeline, reports, sales, shop, words
+from tillroll.sinks import files as sinks
 from tillroll.sources import files
 from tillroll.sources.files import TableFolder
 
@@ -43,8 +48,12 @@ def kept_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the quarantine (';' separated, header, no array column) and returns it read back."""
     t = _tables(spark, tables_dir)
-    return sales.publish_lines(sales.rejected_lines(sales.order_item_lines(sales.paid_orders(t.orders_raw))))
+    lines = sales.order_item_lines(sales.paid_orders(t.orders_raw))
+    folder = sinks.run_folder(spark, "rejects_items")
+    path = sinks.write_rejects(sales.publish_lines(sales.rejected_lines(lines)), folder)
+    return sinks.read_rejects(spark, path)
 
 
 def first_line_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,9 +84,22 @@ def refund_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.refund_totals(_tables(spark, tables_dir).refunds_raw)
 
 
-def orders_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _published(spark: SparkSession, tables_dir: str, publish_times: int = 1) -> str:
     t = _tables(spark, tables_dir)
-    return sales.orders_clean(t.orders_raw, t.customers_raw)
+    target = sinks.run_folder(spark, "tables")
+    for _ in range(publish_times):
+        pipeline.publish_sales_tables(t.orders_raw, t.customers_raw, t.refunds_raw, target)
+    return target
+
+
+def orders_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces the orders_clean (and daily_city_sales) tables and returns orders_clean read back."""
+    return sinks.read_table(spark, _published(spark, tables_dir), "orders_clean")
+
+
+def publish_replace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes both tables twice into one target; the second write replaces the first."""
+    return sinks.read_table(spark, _published(spark, tables_dir, publish_times=2), "orders_clean")
 
 
 def orders_with_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,10 +108,40 @@ def orders_with_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces the daily_city_sales (and orders_clean) tables and returns the report read back."""
+    return sinks.read_table(spark, _published(spark, tables_dir), "daily_city_sales")
+
+
+def daily_city_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report computed without publishing it."""
     t = _tables(spark, tables_dir)
     return sales.daily_city_sales(t.orders_raw, t.customers_raw, t.refunds_raw)
 
 
+def _exports(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    report = daily_city_sales_report(spark, tables_dir)
+    return pipeline.export_daily_summary(report, sinks.run_folder(spark, "exports"))
+
+
+def daily_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes daily_summary_all and returns its data lines as text fields."""
+    summary, _ = _exports(spark, tables_dir)
+    return sinks.read_csv_export(spark, summary, sales.DAILY_COLUMNS)
+
+
+def daily_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one CSV per date and returns every data line with its file's day token."""
+    _, by_day = _exports(spark, tables_dir)
+    return sinks.read_csv_by_day(spark, by_day, sales.DAILY_COLUMNS)
+
+
+def write_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes text_lines.value as text part files in a new folder and returns the lines read back."""
+    folder = sinks.run_folder(spark, "text_lines")
+    sinks.write_text_lines(_tables(spark, tables_dir).text_lines, folder)
+    return files.scan_text(spark, folder)
+
+
 def daily_city_sales_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return sales.daily_city_sales(t.orders_raw, t.customers_raw, t.refunds_raw, dedup="order")

@@ -57,3 +57,6 @@ FROM text_lines
 """
 
 FIRST_TEXT_LINES_SQL = "SELECT line_no, value FROM text_lines ORDER BY line_no LIMIT 20"
+
+# Written text lines read back: the same multiset of values.
+WRITE_TEXT_LINES_SQL = "SELECT value FROM text_lines"

@@ -243,3 +243,25 @@ def read_rejects(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def output_root(spark: SparkSession) -> str:
+    """The shared folder the session names for job outputs.
+
+    The checkpoint directory (``spark.checkpoint.dir``) when set, else the
+    SQL warehouse directory; both are cluster settings, so outputs land on
+    shared storage. Nothing is set here.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            root = current.get()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job, under :func:`output_root`."""
+    return f"{output_root(spark)}/tillroll/{name}/{new_run_id()}"
