@@ -132,14 +132,9 @@ def created_sort_key(c: Column | str) -> Column:
     """
     col = _col(c)
     parts = F.split(col, "[- :]")
-
-    def text(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i + 1))
-
-    def num(i: int) -> Column:
-        return text(i).try_cast("int")
-
-    year, month, day = num(0), num(1), num(2)
+    text = [F.try_element_at(parts, F.lit(i + 1)) for i in range(6)]
+    year, month, day, hour, minute, second = [t.try_cast("int") for t in text]
+    padded = [F.lpad(t, 2, "0") for t in text]
     has_time = F.size(parts) == 6
     leap = ((year % 4) == 0) & (((year % 100) != 0) | ((year % 400) == 0))
     month_days = (
@@ -148,13 +143,9 @@ def created_sort_key(c: Column | str) -> Column:
         .otherwise(F.lit(31))
     )
     date_ok = month.between(1, 12) & day.between(1, month_days)
-    time_ok = ~has_time | ((num(3) < 24) & (num(4) < 60) & (num(5) < 60))
-    padded_time = F.when(
-        has_time, F.concat(F.lpad(text(3), 2, "0"), F.lit(":"), F.lpad(text(4), 2, "0"), F.lit(":"), F.lpad(text(5), 2, "0"))
-    ).otherwise(F.lit("00:00:00"))
-    key = F.concat(
-        text(0), F.lit("-"), F.lpad(text(1), 2, "0"), F.lit("-"), F.lpad(text(2), 2, "0"), F.lit(" "), padded_time
-    )
+    time_ok = ~has_time | ((hour < 24) & (minute < 60) & (second < 60))
+    clock = F.when(has_time, F.concat_ws(":", padded[3], padded[4], padded[5])).otherwise(F.lit("00:00:00"))
+    key = F.concat(text[0], F.lit("-"), padded[1], F.lit("-"), padded[2], F.lit(" "), clock)
     shaped = F.coalesce(col.rlike(CREATED_AT_SHAPE), F.lit(False))
     return F.when(shaped & date_ok & time_ok, key)
 
