@@ -67,6 +67,8 @@ CASES = {
     "daily_summary_csv": pipeline_sql.DAILY_SUMMARY_CSV_SQL,
     "daily_summary_by_day": pipeline_sql.DAILY_SUMMARY_BY_DAY_SQL,
     "inline_table": audits_sql.INLINE_TABLE_SQL,
+    "rejected_items_by_sku": audits_sql.REJECTED_ITEMS_BY_SKU_SQL,
+    "refunds_without_paid_order": audits_sql.REFUNDS_WITHOUT_PAID_ORDER_SQL,
 }
 
 # On the odd tables some active customers' surviving records carry an

@@ -367,3 +367,12 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inline_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.channel_kinds(_tables(spark, tables_dir).orders_raw)
+
+
+def rejected_items_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.rejected_items_by_sku(_tables(spark, tables_dir).orders_raw)
+
+
+def refunds_without_paid_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return audits.refunds_without_paid_order(t.refunds_raw, t.orders_raw)

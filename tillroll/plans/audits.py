@@ -9,6 +9,7 @@ from tillroll.functions.cleaning import (
     amount_or_null,
     created_date,
     flag_from_text,
+    is_paid,
     normalize_status,
     quantity_has_fraction,
 )
@@ -162,3 +163,34 @@ def channel_kinds(orders: DataFrame) -> DataFrame:
     kinds = inline_table(spark, CHANNEL_KINDS, "channel string, kind string")
     counts = orders.groupBy("channel").agg(F.count(F.lit(1)).alias("records"))
     return counts.join(F.broadcast(kinds), "channel", "left").select("channel", "kind", "records")
+
+
+def rejected_items_by_sku(orders: DataFrame) -> DataFrame:
+    """Quarantined lines per SKU (null is one SKU) and daily file, with the lowest price seen.
+
+    Shows products whose prices arrive negative again and again, and in which
+    files. Partial counts per task before the shuffle.
+    """
+    rejected = sales.rejected_lines(sales.order_item_lines(sales.paid_orders(orders)))
+    return rejected.groupBy("item_sku", "source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.min(sales.PRICE).cast("double").alias("lowest_price"),
+    )
+
+
+def refunds_without_paid_order(refunds: DataFrame, orders: DataFrame) -> DataFrame:
+    """Refund rows whose order id has records, none of them paid.
+
+    The daily report attaches refunds to clean (paid) orders only, so these
+    rows are ignored just like orphan refunds, but they point at a known
+    order. Two semi/anti joins on order ids; only ids move from the orders.
+    """
+    ids = orders.select("order_id", is_paid("payment_status").alias("_paid")).where(F.col("order_id").isNotNull())
+    known = ids.select("order_id")
+    paid = ids.where(F.col("_paid")).select("order_id")
+    return (
+        refunds.join(known, "order_id", "left_semi")
+        .join(paid, "order_id", "left_anti")
+        .select("order_id", "amount", "created_at")
+    )

@@ -152,3 +152,15 @@ WITH kinds(channel, kind) AS (VALUES ('online', 'remote'), ('marketplace', 'remo
 SELECT o.channel, k.kind, count(*) AS records FROM orders_raw o LEFT JOIN kinds k ON o.channel = k.channel
 GROUP BY o.channel, k.kind
 """
+
+REJECTED_ITEMS_BY_SKU_SQL = sales_ctes("line") + """
+SELECT item_sku, source_file, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       CAST(min(price) AS DOUBLE) AS lowest_price
+FROM rejected GROUP BY item_sku, source_file
+"""
+
+REFUNDS_WITHOUT_PAID_ORDER_SQL = f"""
+SELECT r.order_id, r.amount, r.created_at FROM refunds_raw r
+WHERE EXISTS (SELECT 1 FROM orders_raw o WHERE o.order_id = r.order_id)
+  AND NOT EXISTS (SELECT 1 FROM orders_raw o WHERE o.order_id = r.order_id AND {paid_sql('o.payment_status')})
+"""
