@@ -175,9 +175,12 @@ def test_sales_job_end_to_end_and_rerun(spark, scratch):
     assert sinks.read_table(spark, target, "orders_clean").count() == 3
     days = sorted(os.path.basename(p) for p in glob.glob(f"{result.summary_by_day_path}/daily_summary=*"))
     assert days == ["daily_summary=20250301", "daily_summary=20250302"]
-    # A rerun with the second day gone leaves nothing that only that day produced.
-    os.remove(f"{inputs}/orders_2025-03-02.json")
-    again = pipeline.run_sales_pipeline(spark, settings)
+    # A rerun without the second day leaves nothing that only that day produced.
+    fewer = f"{scratch}/in-fewer"
+    write_small_month(fewer, with_second_day=False)
+    again = pipeline.run_sales_pipeline(
+        spark, pipeline.SalesJobSettings(input_dir=fewer, output_dir=out, table_target=target)
+    )
     assert sinks.read_table(spark, target, "daily_city_sales").count() == 1
     assert sinks.current_version_path(spark, f"{out}/daily_summary_by_day") == again.summary_by_day_path
     days = sorted(os.path.basename(p) for p in glob.glob(f"{again.summary_by_day_path}/daily_summary=*"))
@@ -197,7 +200,9 @@ def test_sales_job_fails_before_writing_without_item_fields(spark, scratch):
 def test_sales_job_fails_without_exports(spark, scratch):
     inputs = f"{scratch}/in"
     write_small_month(inputs)
-    os.remove(f"{inputs}/refunds.csv")
+    write(f"{scratch}/no-refunds/orders_2025-03-01.json", open(f"{inputs}/orders_2025-03-01.json").read())
+    write(f"{scratch}/no-refunds/customers.csv", open(f"{inputs}/customers.csv").read())
+    inputs = f"{scratch}/no-refunds"
     settings = pipeline.SalesJobSettings(input_dir=inputs, output_dir=f"{scratch}/out", table_target=f"{scratch}/t")
     with pytest.raises(PySparkException):
         pipeline.run_sales_pipeline(spark, settings)
