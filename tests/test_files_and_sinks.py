@@ -239,8 +239,12 @@ def test_single_json_array_file(spark, scratch):
         sources.scan_json_array(spark, f"{scratch}/bad.json").collect()
 
 
-def test_catalog_table_replace_and_read_by_name(spark):
+def test_catalog_table_replace_and_read_by_name(spark, scratch):
     rows = spark.createDataFrame([("O1", 2, 20.0)], "order_id string, items_sold bigint, gross_revenue_eur double")
-    sinks.publish_catalog_table(rows, "orders_clean_catalog")
-    sinks.publish_catalog_table(rows.union(rows), "orders_clean_catalog")
+    first = sinks.publish_catalog_table(rows, "orders_clean_catalog", scratch)
+    sinks.publish_catalog_table(rows.union(rows), "orders_clean_catalog", scratch)
     assert sources.scan_parquet_table(spark, "orders_clean_catalog").count() == 2
+    assert os.path.exists(f"{first}/_SUCCESS")  # the earlier version is kept, not deleted
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("managed_elsewhere")
+    with pytest.raises(ValueError):
+        sinks.publish_catalog_table(rows, "managed_elsewhere", scratch)

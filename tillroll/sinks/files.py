@@ -95,9 +95,24 @@ def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.parquet(current_version_path(spark, f"{target.rstrip('/')}/{name}"))
 
 
-def publish_catalog_table(df: DataFrame, name: str) -> None:
-    """Replace a catalog table (for a metastore-backed target) in one overwrite."""
-    df.write.mode("overwrite").saveAsTable(name)
+def publish_catalog_table(df: DataFrame, name: str, location_root: str, run_id: str | None = None) -> str:
+    """Replace catalog table ``name`` by a new committed version under ``location_root``.
+
+    The data goes to a new version folder (see :func:`publish_table`); the
+    catalog entry is then pointed at it as an external table. Dropping an
+    external table removes only its catalog entry, so no file is deleted; a
+    managed table of that name is refused rather than dropped with its data.
+    Returns the new version path.
+    """
+    spark = df.sparkSession
+    path = publish_table(df, location_root, name, run_id)
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; refusing to replace it and delete its data")
+        spark.sql(f"DROP TABLE {quoted}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return path
 
 
 # --- CSV exports -------------------------------------------------------------------------
