@@ -108,9 +108,7 @@ def _daily_from_clean(clean: DataFrame, refunds: DataFrame) -> DataFrame:
         "order_id", "customer_id", "city", "channel", "order_date", "items_sold",
         F.col("gross_revenue_eur").cast(MONEY).alias(sales.GROSS),
     )
-    rows = sales.orders_with_refunds_exact(exact, refunds).withColumnRenamed("order_date", "date")
-    report = sales.revenue_rollup(rows, sales.DAILY_KEYS)
-    return sales.publish_money(report, sales.DAILY_KEYS, ["orders_count", "unique_customers", "items_sold"])
+    return sales.report_from_clean(exact, refunds)
 
 
 def stage_counts(orders: DataFrame, customers: DataFrame, refunds: DataFrame | None = None) -> DataFrame:

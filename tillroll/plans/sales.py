@@ -208,7 +208,12 @@ def orders_clean_exact(orders: DataFrame, customers: DataFrame, dedup: str = "li
     A paired order whose created_at does not parse fails the job.
     """
     lines = kept_lines(order_item_lines(paid_orders(orders)))
-    totals = order_totals(first_line_per_order(lines, dedup))
+    return clean_from_first_lines(first_line_per_order(lines, dedup), customers)
+
+
+def clean_from_first_lines(first: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order-level rows from surviving lines: totals, active customer pairing, order date."""
+    totals = order_totals(first)
     paired = with_customers(totals, customers, fail_on_bad_date=True)
     return paired.select(
         "order_id",
@@ -309,7 +314,12 @@ def daily_city_sales(orders: DataFrame, customers: DataFrame, refunds: DataFrame
 
     The table carries no order; exports sort it with :func:`sort_report`.
     """
-    rows = orders_with_refunds_exact(orders_clean_exact(orders, customers, dedup), refunds)
+    return report_from_clean(orders_clean_exact(orders, customers, dedup), refunds)
+
+
+def report_from_clean(clean_exact: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The daily report from exact order-level rows and the raw refunds."""
+    rows = orders_with_refunds_exact(clean_exact, refunds)
     report = revenue_rollup(rows.withColumnRenamed("order_date", "date"), DAILY_KEYS)
     return publish_money(report, DAILY_KEYS, ["orders_count", "unique_customers", "items_sold"])
 

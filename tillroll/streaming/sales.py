@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
-from tillroll.functions.cleaning import coerce_amount, date_of_key
+from tillroll.functions.cleaning import coerce_amount
 from tillroll.plans import sales, words
 from tillroll.sinks import files as sinks
 from tillroll.sources.files import REFUND_COLUMNS, parse_order_files
@@ -243,20 +243,7 @@ def read_word_count(spark: SparkSession, output: str) -> DataFrame:
 
 def report_from_first_lines(first: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
     """daily_city_sales from the current first line per order and the static tables."""
-    totals = sales.order_totals(first)
-    paired = sales.with_customers(totals, customers, fail_on_bad_date=True)
-    clean = paired.select(
-        "order_id",
-        "customer_id",
-        "city",
-        "channel",
-        date_of_key(sales.CREATED_KEY).alias("order_date"),
-        "items_sold",
-        sales.GROSS,
-    )
-    rows = sales.orders_with_refunds_exact(clean, refunds).withColumnRenamed("order_date", "date")
-    report = sales.revenue_rollup(rows, sales.DAILY_KEYS)
-    return sales.publish_money(report, sales.DAILY_KEYS, ["orders_count", "unique_customers", "items_sold"])
+    return sales.report_from_clean(sales.clean_from_first_lines(first, customers), refunds)
 
 
 def run_daily_city_sales(
