@@ -114,7 +114,14 @@ def order_date_validation(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "order_id", "customer_id", "created_at", "source_file", "record_pos"
     )
     kept = sales.kept_lines(sales.order_item_lines(sales.paid_orders(orders)))
-    survivors = sales.first_line_per_order(kept).select("customer_id", "source_file", "record_pos")
+    # A surviving line blocks only if its own record fails to parse, so only
+    # survivors without a parsed time go on to the joins: a small set, not
+    # every order.
+    survivors = (
+        sales.first_line_per_order(kept)
+        .where(F.col(sales.CREATED_KEY).isNull())
+        .select("customer_id", "source_file", "record_pos")
+    )
     active_ids = sales.active_customers(customers).select("customer_id")
     blocking = (
         survivors.join(active_ids, "customer_id", "left_semi")
