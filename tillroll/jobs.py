@@ -271,9 +271,9 @@ def union_all_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intersect_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    a = t.customers_raw.select("customer_id").where(F.col("customer_id").isNotNull())
-    b = t.orders_raw.select("customer_id").where(F.col("customer_id").isNotNull())
-    return relational.intersect_rows(a, b)
+    customers = t.customers_raw.select("customer_id").where(F.col("customer_id").isNotNull())
+    ordering = t.orders_raw.select("customer_id").where(F.col("customer_id").isNotNull())
+    return relational.intersect_rows(ordering, customers)
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

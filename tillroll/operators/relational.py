@@ -107,7 +107,12 @@ def union_by_name(*dfs: DataFrame) -> DataFrame:
 
 
 def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows present in both tables."""
+    """Distinct rows present in both tables.
+
+    Spark plans this as a distinct over a semi join of ``a`` against ``b``:
+    pass the larger table as ``a``, so the smaller one is the side that can
+    be broadcast and the distinct is pre-aggregated in every task.
+    """
     return a.intersect(b)
 
 

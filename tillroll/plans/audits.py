@@ -22,10 +22,13 @@ from tillroll.sources.files import inline_table
 def orphan_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:
     """Refund rows whose order id is null or names no order record of any status.
 
-    A left anti join: only the order ids are shuffled from the order side.
+    The refunded ids are the small side: the orders are probed with them (a
+    semi join that can broadcast the refund ids, so the orders need not be
+    shuffled), and the refunds whose id was found are then removed.
     """
-    known = orders.select("order_id").where(F.col("order_id").isNotNull())
-    return refunds.join(known, "order_id", "left_anti").select("order_id", "amount", "created_at")
+    refunded = refunds.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    found = orders.select("order_id").join(refunded, "order_id", "left_semi").distinct()
+    return refunds.join(found, "order_id", "left_anti").select("order_id", "amount", "created_at")
 
 
 def duplicate_order_records(orders: DataFrame) -> DataFrame:
