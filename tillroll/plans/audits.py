@@ -194,13 +194,13 @@ def refunds_without_paid_order(refunds: DataFrame, orders: DataFrame) -> DataFra
 
     The daily report attaches refunds to clean (paid) orders only, so these
     rows are ignored just like orphan refunds, but they point at a known
-    order. Two semi/anti joins on order ids; only ids move from the orders.
+    order. The orders are probed with the small set of refunded ids (a semi
+    join that can broadcast them), then each probed id is checked for a paid
+    record.
     """
-    ids = orders.select("order_id", is_paid("payment_status").alias("_paid")).where(F.col("order_id").isNotNull())
-    known = ids.select("order_id")
-    paid = ids.where(F.col("_paid")).select("order_id")
-    return (
-        refunds.join(known, "order_id", "left_semi")
-        .join(paid, "order_id", "left_anti")
-        .select("order_id", "amount", "created_at")
+    refunded = refunds.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    probed = orders.select("order_id", is_paid("payment_status").cast("int").alias("_paid")).join(
+        refunded, "order_id", "left_semi"
     )
+    never_paid = probed.groupBy("order_id").agg(F.max("_paid").alias("_any_paid")).where(F.col("_any_paid") == 0)
+    return refunds.join(never_paid.select("order_id"), "order_id", "left_semi").select("order_id", "amount", "created_at")
