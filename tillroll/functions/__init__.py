@@ -1,0 +1 @@
+"""Column builders: value coercion, flags, dates, money format, text tokenising."""

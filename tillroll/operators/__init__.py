@@ -1,0 +1 @@
+"""General DataFrame operators and data-quality checks."""
