@@ -187,6 +187,29 @@ def test_sales_job_end_to_end_and_rerun(spark, scratch):
     assert days == ["daily_summary=20250301"]
 
 
+def test_rerun_without_rejects_and_day_files_add_up(spark, scratch):
+    out, target = f"{scratch}/out", f"{scratch}/tables"
+    first_in = f"{scratch}/in"
+    write_small_month(first_in)
+    first = pipeline.run_sales_pipeline(spark, pipeline.SalesJobSettings(first_in, out, target))
+    assert sinks.read_rejects(spark, first.rejects_path).count() == 1
+    summary = {tuple(r) for r in sinks.read_csv_export(spark, first.summary_csv_path, sales.DAILY_COLUMNS).collect()}
+    by_day = sinks.read_csv_by_day(spark, first.summary_by_day_path, sales.DAILY_COLUMNS).collect()
+    assert {tuple(r)[1:] for r in by_day} == {row for row in summary if row[0] != ""}
+    assert all(r.day_token == r.date.replace("-", "") for r in by_day)
+    # A second month of inputs with no negative price: the current quarantine is empty.
+    clean_in = f"{scratch}/in-clean"
+    write(f"{clean_in}/customers.csv", "customer_id,city,is_active\nC,Sète,1\n")
+    write(f"{clean_in}/refunds.csv", "order_id,amount,created_at\n")
+    write(f"{clean_in}/orders_2025-03-05.json", json.dumps([order("A", "C", "web", "2025-03-05", "paid", [("s", 1, 2.0)])]))
+    pipeline.run_sales_pipeline(spark, pipeline.SalesJobSettings(clean_in, out, target))
+    current = sinks.current_version_path(spark, f"{out}/rejects_items")
+    assert current != first.rejects_path and sinks.read_rejects(spark, current).count() == 0
+    assert [tuple(r) for r in sinks.read_table(spark, target, "daily_city_sales").collect()] == [
+        ("2025-03-05", "Sète", "web", 1, 1, 1, 2.0, 0.0, 2.0)
+    ]
+
+
 def test_sales_job_fails_before_writing_without_item_fields(spark, scratch):
     inputs = f"{scratch}/in"
     write_small_month(inputs, with_second_day=False)
