@@ -108,3 +108,14 @@ def test_stage_counts_operator(spark):
     b = a.where(F.col("x") > 2)
     rows = stage_counts([("filter", a, b), ("empty", b.where(F.lit(False)), b.where(F.lit(False)))]).collect()
     assert sorted(tuple(r) for r in rows) == [("empty", 0, 0), ("filter", 5, 2)]
+
+
+def test_keep_first_count_and_cast(spark):
+    from tillroll.functions.cleaning import cast_to_string
+
+    df = spark.createDataFrame([("a", 3), ("a", 1), ("b", 2), (None, 5), (None, 4)], "k string, v int")
+    first = relational.keep_first_per_key(df, ["k"], [F.col("v").asc()]).collect()
+    assert sorted((r.k or "", r.v) for r in first) == [("", 4), ("a", 1), ("b", 2)]
+    counts = {r.k: r["count"] for r in relational.count_by_key(df, "k").collect()}
+    assert counts == {"a": 2, "b": 1, None: 2}
+    assert [r[0] for r in df.select(cast_to_string("v")).orderBy("v").collect()] == ["1", "2", "3", "4", "5"]

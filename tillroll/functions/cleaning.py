@@ -99,11 +99,6 @@ def coerce_quantity(c: Column | str) -> Column:
     return F.coalesce(as_double.try_cast("int"), F.lit(0))
 
 
-def quantity_is_valid(c: Column | str) -> Column:
-    """True when the text is a finite number (before truncation)."""
-    return number_text(c).try_cast("double").try_cast("int").isNotNull()
-
-
 def quantity_has_fraction(c: Column | str) -> Column:
     """True when the text is a finite number with a non-zero fractional part."""
     as_double = number_text(c).try_cast("double")

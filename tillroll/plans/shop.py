@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.relational import (
-    count_by_key,
     distinct_rows,
     reduce_by_key,
     sorted_value_lists,
@@ -70,8 +69,3 @@ def top_products_by_revenue(lines: DataFrame, k: int = 20) -> DataFrame:
 def large_quantity_lines(lines: DataFrame, threshold: int = 6) -> DataFrame:
     """Lines whose quantity is above ``threshold``; null quantity fails."""
     return lines.where(F.col("quantity") > threshold)
-
-
-def product_line_counts(lines: DataFrame) -> DataFrame:
-    """Number of lines per product."""
-    return count_by_key(lines, "product", "lines")

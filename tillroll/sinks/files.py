@@ -45,11 +45,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     """Names of the committed versions of ``folder``, oldest first."""
     fs, p = _fs(spark, folder)
