@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tillroll import jobs
-from tillroll.plans import audits_sql, pipeline_sql, reports_sql, sales_sql, shop_sql, words_sql
+from tillroll.plans import audits_sql, daily_job_sql, reports_sql, sales_sql, shop_sql, words_sql
 
 from conftest import as_rows, duck, tables_dir
 
@@ -63,9 +63,9 @@ CASES = {
     "split_on_space_tokens": words_sql.SPLIT_ON_SPACE_TOKENS_SQL,
     "first_text_lines": words_sql.FIRST_TEXT_LINES_SQL,
     "write_text_lines": words_sql.WRITE_TEXT_LINES_SQL,
-    "publish_replace_tables": pipeline_sql.PUBLISH_REPLACE_TABLES_SQL,
-    "daily_summary_csv": pipeline_sql.DAILY_SUMMARY_CSV_SQL,
-    "daily_summary_by_day": pipeline_sql.DAILY_SUMMARY_BY_DAY_SQL,
+    "publish_replace_tables": daily_job_sql.PUBLISH_REPLACE_TABLES_SQL,
+    "daily_summary_csv": daily_job_sql.DAILY_SUMMARY_CSV_SQL,
+    "daily_summary_by_day": daily_job_sql.DAILY_SUMMARY_BY_DAY_SQL,
     "inline_table": audits_sql.INLINE_TABLE_SQL,
     "rejected_items_by_sku": audits_sql.REJECTED_ITEMS_BY_SKU_SQL,
     "refunds_without_paid_order": audits_sql.REFUNDS_WITHOUT_PAID_ORDER_SQL,

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tillroll.operators.quality import MissingFieldError
-from tillroll.plans import pipeline, sales
+from tillroll.plans import daily_job, sales
 from tillroll.sinks import files as sinks
 from tillroll.sources import files as sources
 
@@ -97,7 +97,7 @@ def test_summary_csv_text(spark, scratch):
         "date string, city string, channel string, orders_count bigint, unique_customers bigint, "
         "items_sold bigint, gross_revenue_eur double, refunds_eur double, net_revenue_eur double",
     )
-    path = sinks.write_csv_export(report, f"{scratch}/daily_summary_all", sales.DAILY_KEYS, pipeline.MONEY_COLUMNS)
+    path = sinks.write_csv_export(report, f"{scratch}/daily_summary_all", sales.DAILY_KEYS, daily_job.MONEY_COLUMNS)
     assert part_text(path) == (
         "date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur\n"
         ';"Saint;Jean";;2;1;3;1.50;;1.50\n'
@@ -115,11 +115,11 @@ def test_by_day_files_and_rerun(spark, scratch):
             (None, "C", "z", 1, 1, 1, 3.0, 0.0, 3.0)]
     folder = f"{scratch}/daily_summary_by_day"
     first = sinks.write_csv_by_day(spark.createDataFrame(rows, cols), folder, "date", sales.DAILY_KEYS,
-                                   pipeline.MONEY_COLUMNS)
+                                   daily_job.MONEY_COLUMNS)
     days = sorted(os.path.basename(p) for p in glob.glob(f"{first}/daily_summary=*"))
     assert days == ["daily_summary=20250301", "daily_summary=20250302"]
     assert part_text(f"{first}/daily_summary=20250301").splitlines()[1] == "2025-03-01;A;x;1;1;1;1.00;0.00;1.00"
-    sinks.write_csv_by_day(spark.createDataFrame(rows[:1], cols), folder, "date", sales.DAILY_KEYS, pipeline.MONEY_COLUMNS)
+    sinks.write_csv_by_day(spark.createDataFrame(rows[:1], cols), folder, "date", sales.DAILY_KEYS, daily_job.MONEY_COLUMNS)
     current = sinks.current_version_path(spark, folder)
     assert sorted(os.path.basename(p) for p in glob.glob(f"{current}/daily_summary=*")) == ["daily_summary=20250301"]
     back = sinks.read_csv_by_day(spark, current, sales.DAILY_COLUMNS).collect()
@@ -162,8 +162,8 @@ def test_rejects_round_trip_types(spark, scratch):
 def test_sales_job_end_to_end_and_rerun(spark, scratch):
     inputs, out, target = f"{scratch}/in", f"{scratch}/out", f"{scratch}/tables"
     write_small_month(inputs)
-    settings = pipeline.SalesJobSettings(input_dir=inputs, output_dir=out, table_target=target)
-    result = pipeline.run_sales_pipeline(spark, settings)
+    settings = daily_job.SalesJobSettings(input_dir=inputs, output_dir=out, table_target=target)
+    result = daily_job.run_sales_job(spark, settings)
     assert part_text(result.summary_csv_path) == (
         "date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur\n"
         "2025-03-01;Paris;online;1;1;2;20.00;-2.50;17.50\n"
@@ -178,8 +178,8 @@ def test_sales_job_end_to_end_and_rerun(spark, scratch):
     # A rerun without the second day leaves nothing that only that day produced.
     fewer = f"{scratch}/in-fewer"
     write_small_month(fewer, with_second_day=False)
-    again = pipeline.run_sales_pipeline(
-        spark, pipeline.SalesJobSettings(input_dir=fewer, output_dir=out, table_target=target)
+    again = daily_job.run_sales_job(
+        spark, daily_job.SalesJobSettings(input_dir=fewer, output_dir=out, table_target=target)
     )
     assert sinks.read_table(spark, target, "daily_city_sales").count() == 1
     assert sinks.current_version_path(spark, f"{out}/daily_summary_by_day") == again.summary_by_day_path
@@ -191,7 +191,7 @@ def test_rerun_without_rejects_and_day_files_add_up(spark, scratch):
     out, target = f"{scratch}/out", f"{scratch}/tables"
     first_in = f"{scratch}/in"
     write_small_month(first_in)
-    first = pipeline.run_sales_pipeline(spark, pipeline.SalesJobSettings(first_in, out, target))
+    first = daily_job.run_sales_job(spark, daily_job.SalesJobSettings(first_in, out, target))
     assert sinks.read_rejects(spark, first.rejects_path).count() == 1
     summary = {tuple(r) for r in sinks.read_csv_export(spark, first.summary_csv_path, sales.DAILY_COLUMNS).collect()}
     by_day = sinks.read_csv_by_day(spark, first.summary_by_day_path, sales.DAILY_COLUMNS).collect()
@@ -202,7 +202,7 @@ def test_rerun_without_rejects_and_day_files_add_up(spark, scratch):
     write(f"{clean_in}/customers.csv", "customer_id,city,is_active\nC,Sète,1\n")
     write(f"{clean_in}/refunds.csv", "order_id,amount,created_at\n")
     write(f"{clean_in}/orders_2025-03-05.json", json.dumps([order("A", "C", "web", "2025-03-05", "paid", [("s", 1, 2.0)])]))
-    pipeline.run_sales_pipeline(spark, pipeline.SalesJobSettings(clean_in, out, target))
+    daily_job.run_sales_job(spark, daily_job.SalesJobSettings(clean_in, out, target))
     current = sinks.current_version_path(spark, f"{out}/rejects_items")
     assert current != first.rejects_path and sinks.read_rejects(spark, current).count() == 0
     assert [tuple(r) for r in sinks.read_table(spark, target, "daily_city_sales").collect()] == [
@@ -214,9 +214,9 @@ def test_sales_job_fails_before_writing_without_item_fields(spark, scratch):
     inputs = f"{scratch}/in"
     write_small_month(inputs, with_second_day=False)
     write(f"{inputs}/orders_2025-03-01.json", json.dumps([{"order_id": "O1", "items": [{"sku": "a"}]}]))
-    settings = pipeline.SalesJobSettings(input_dir=inputs, output_dir=f"{scratch}/out", table_target=f"{scratch}/t")
+    settings = daily_job.SalesJobSettings(input_dir=inputs, output_dir=f"{scratch}/out", table_target=f"{scratch}/t")
     with pytest.raises(MissingFieldError):
-        pipeline.run_sales_pipeline(spark, settings)
+        daily_job.run_sales_job(spark, settings)
     assert not os.path.exists(f"{scratch}/out") and not os.path.exists(f"{scratch}/t")
 
 
@@ -226,9 +226,9 @@ def test_sales_job_fails_without_exports(spark, scratch):
     write(f"{scratch}/no-refunds/orders_2025-03-01.json", open(f"{inputs}/orders_2025-03-01.json").read())
     write(f"{scratch}/no-refunds/customers.csv", open(f"{inputs}/customers.csv").read())
     inputs = f"{scratch}/no-refunds"
-    settings = pipeline.SalesJobSettings(input_dir=inputs, output_dir=f"{scratch}/out", table_target=f"{scratch}/t")
+    settings = daily_job.SalesJobSettings(input_dir=inputs, output_dir=f"{scratch}/out", table_target=f"{scratch}/t")
     with pytest.raises(PySparkException):
-        pipeline.run_sales_pipeline(spark, settings)
+        daily_job.run_sales_job(spark, settings)
 
 
 def test_inferred_csv_types(spark, scratch):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import quality, relational
-from tillroll.plans import audits, pipeline, reports, sales, shop, words
+from tillroll.plans import audits, daily_job, reports, sales, shop, words
 from tillroll.sinks import files as sinks
 from tillroll.sources import files
 from tillroll.sources.files import TableFolder
@@ -88,7 +88,7 @@ def _published(spark: SparkSession, tables_dir: str, publish_times: int = 1) ->
     t = _tables(spark, tables_dir)
     target = sinks.run_folder(spark, "tables")
     for _ in range(publish_times):
-        pipeline.publish_sales_tables(t.orders_raw, t.customers_raw, t.refunds_raw, target)
+        daily_job.publish_sales_tables(t.orders_raw, t.customers_raw, t.refunds_raw, target)
     return target
 
 
@@ -120,7 +120,7 @@ def daily_city_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _exports(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     report = daily_city_sales_report(spark, tables_dir)
-    return pipeline.export_daily_summary(report, sinks.run_folder(spark, "exports"))
+    return daily_job.export_daily_summary(report, sinks.run_folder(spark, "exports"))
 
 
 def daily_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def reconcile_dedup_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_etl_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return pipeline.stage_counts(t.orders_raw, t.customers_raw, t.refunds_raw)
+    return daily_job.stage_counts(t.orders_raw, t.customers_raw, t.refunds_raw)
 
 
 def required_item_fields_check(spark: SparkSession, tables_dir: str) -> DataFrame:

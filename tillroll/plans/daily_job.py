@@ -1,6 +1,6 @@
 """The whole daily sales job: files in, every output written.
 
-``run_sales_pipeline`` reads the customer and refund exports and a month of
+``run_sales_job`` reads the customer and refund exports and a month of
 daily order files, checks the item fields, quarantines rejected lines,
 replaces the ``orders_clean`` and ``daily_city_sales`` tables and writes the
 CSV exports. Every output is replaced as a whole on each run (see
@@ -73,7 +73,7 @@ def check_item_fields(orders: DataFrame) -> None:
     require_ok(field_presence(lines, "item", ["qty", "unit_price"]), "item fields")
 
 
-def run_sales_pipeline(spark: SparkSession, settings: SalesJobSettings) -> SalesJobOutputs:
+def run_sales_job(spark: SparkSession, settings: SalesJobSettings) -> SalesJobOutputs:
     """Run the job once; every output gets a new committed version."""
     run_id = sinks.new_run_id()
     out = settings.output_dir.rstrip("/")
