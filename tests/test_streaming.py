@@ -24,8 +24,8 @@ def rec(order_id, customer, created, status, items):
             "payment_status": status, "items": [{"sku": s, "qty": q, "unit_price": p} for s, q, p in items]}
 
 
-# Day 3 re-sends O1 with an earlier time, so the stored first line must change;
-# day 2 holds a late record created on day 1.
+# Order records made up for the test. Day 3 re-sends O1 with an earlier time,
+# so the stored first line must change; day 2 holds a late record created on day 1.
 DAYS = {
     "orders_2025-03-01.json": [rec("O1", "C1", "2025-03-01 12:00:00", "paid", [("a", "1", "10"), ("n", "1", "-1")]),
                                rec(None, "C2", "2025-03-01 08:00:00", "PAID", [("b", "2", "5")])],
