@@ -36,9 +36,11 @@ def duplicate_order_records(orders: DataFrame) -> DataFrame:
 
     A version is a distinct content of (customer_id, channel, created_at,
     payment_status, items), whole arrays compared element by element with
-    nulls equal.
+    nulls equal. Contents are compared by the SHA-256 of their JSON form
+    (field names included, so where a null sits is part of the text), which
+    keeps the item arrays out of the distinct-count shuffle.
     """
-    content = F.struct("customer_id", "channel", "created_at", "payment_status", "items")
+    content = F.sha2(F.to_json(F.struct("customer_id", "channel", "created_at", "payment_status", "items")), 256)
     per_order = (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
