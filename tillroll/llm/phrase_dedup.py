@@ -26,21 +26,71 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return arrays.word_hashes(data, starts), first
 
 
-def _automaton(words: np.ndarray, begin: np.ndarray, found: dict[str, np.ndarray], length: int):
-    """Automaton over word numbers; each passage gives its length and its first place in the collection."""
-    passages: dict[tuple[int, ...], tuple[int, int, int]] = {}
+def _letters(words: np.ndarray) -> str:
+    """Two letters for each distinct word, from two alphabets, so that no match starts within a word.
+
+    An automaton searches the letters that follow a state one by one, so a small alphabet is faster than one letter for each word.
+    """
+    numbers = np.unique(words, return_inverse=True)[1]
+    base = int(np.sqrt(numbers.max())) + 1 if len(numbers) else 1
+    digits = np.stack([numbers // base, numbers % base + base], axis=1) + 1
+    return (digits + 0x800 * (digits >= 0xD800)).astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _automaton(letters: str, begin: np.ndarray, found: dict[str, np.ndarray], length: int) -> ahocorasick.Automaton:
+    """Automaton of the passages; each gives its length in words and its first place in the collection."""
+    passages: dict[str, tuple[int, int, int]] = {}
     columns = (begin, found["size"] + length, found["first_doc"], found["first_at"])
     for start, size, doc, at in zip(*(column.tolist() for column in columns), strict=True):
-        key = tuple(words[start : start + size].tolist())
-        place = (size, doc, at)
+        key, place = letters[2 * start : 2 * (start + size)], (size, doc, at)
         passages[key] = min(passages.get(key, place), place)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    automaton = ahocorasick.Automaton()
     for key, place in passages.items():
         automaton.add_word(key, place)
     automaton.make_automaton()
     return automaton
 
 
+def _cut(left: pa.Table, right: pa.Table, length: int) -> pa.Table:
+    """One chunk's documents without the passages that stood earlier."""
+    left = repeats.by_doc(left)
+    found, docs = repeats.runs(right), left["doc"].to_numpy()
+    parts, firsts, texts = [], [np.zeros(1, np.int64)], []
+    for _, data, bounds in arrays.slices(left["text"]):
+        values, first = _words(data, bounds)
+        parts.append(values)
+        firsts.append(first[1:] + firsts[-1][-1])
+        text = data.tobytes()
+        texts += [text[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    bounds = np.concatenate(firsts)
+    letters, automaton = "", None
+    if len(found["doc"]):
+        letters = _letters(np.concatenate(parts))
+        automaton = _automaton(letters, bounds[np.searchsorted(docs, found["doc"])] + found["at"], found, length)
+    kept, removed = [], []
+    for row, text in enumerate(texts):
+        words, doc = text.split(), int(docs[row])
+        gone = np.zeros(len(words) + 1, np.int64)
+        if automaton is not None and len(words) >= length:
+            for last, (size, first_doc, first_at) in automaton.iter(letters[2 * bounds[row] : 2 * bounds[row + 1]]):
+                end = last // 2
+                start = end - size + 1
+                if (doc, start) > (first_doc, first_at):
+                    gone[start] += 1
+                    gone[end + 1] -= 1
+        stays = np.cumsum(gone[:-1]) == 0
+        kept.append(b" ".join(compress(words, stays.tolist())) if not stays.all() else b" ".join(words))
+        removed.append(len(words) - int(stays.sum()))
+    return pa.table(
+        {
+            "rest": left["rest"],
+            "n_words": pa.array(np.diff(bounds), pa.int64()),
+            "n_removed": pa.array(removed, pa.int64()),
+            "kept": pa.array(kept, pa.binary()).cast(pa.string()),
+        }
+    )
+
+
 def remove_repeated_passages(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, chunk_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -57,48 +107,10 @@ def remove_repeated_passages(
     gram = max(1, min(GRAM, length // 2))
     placed, shards = repeats.dealt(docs, id_column, text_column, chunk_bytes)
 
-    def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        left = repeats.by_doc(left)
-        found, docs = repeats.runs(right), left["doc"].to_numpy()
-        parts, firsts, texts = [], [np.zeros(1, np.int64)], []
-        for _, data, bounds in arrays.slices(left["text"]):
-            values, first = _words(data, bounds)
-            parts.append(values)
-            firsts.append(first[1:] + firsts[-1][-1])
-            text = data.tobytes()
-            texts += [text[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        bounds = np.concatenate(firsts)
-        numbers = np.zeros(0, np.int64)
-        automaton = None
-        if len(found["doc"]):
-            numbers = np.unique(np.concatenate(parts), return_inverse=True)[1]
-            automaton = _automaton(numbers, bounds[np.searchsorted(docs, found["doc"])] + found["at"], found, length)
-        kept, removed = [], []
-        for row, text in enumerate(texts):
-            words, doc = text.split(), int(docs[row])
-            gone = np.zeros(len(words) + 1, np.int64)
-            if automaton is not None and len(words) >= length:
-                for end, (size, first_doc, first_at) in automaton.iter(tuple(numbers[bounds[row] : bounds[row + 1]].tolist())):
-                    start = end - size + 1
-                    if (doc, start) > (first_doc, first_at):
-                        gone[start] += 1
-                        gone[end + 1] -= 1
-            stays = np.cumsum(gone[:-1]) == 0
-            kept.append(b" ".join(compress(words, stays.tolist())) if not stays.all() else b" ".join(words))
-            removed.append(len(words) - int(stays.sum()))
-        return pa.table(
-            {
-                "rest": left["rest"],
-                "n_words": pa.array(np.diff(bounds), pa.int64()),
-                "n_removed": pa.array(removed, pa.int64()),
-                "kept": pa.array(kept, pa.binary()).cast(pa.string()),
-            }
-        )
-
     answers = repeats.repeated(placed, shards, _words, length, gram)
     rest = placed.schema["rest"].dataType
     out = placed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        cut, f"rest {rest.simpleString()}, n_words long, n_removed long, kept string"
+        lambda left, right: _cut(left, right, length), f"rest {rest.simpleString()}, n_words long, n_removed long, kept string"
     )
     results = ["n_words", "n_removed", "kept"]
     return out.select(*[F.col(f"rest.`{name}`") for name in rest.names if name not in results], *results)

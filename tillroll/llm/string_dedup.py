@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tillroll.llm import arrays, repeats
 
 LENGTH = 200
-GRAM = 40
 
 
 def _bytes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +42,7 @@ def remove_repeated_strings(
     with the same text are copies like any other. A column of the input named like
     a result is replaced.
     """
-    gram = max(1, min(GRAM, length // 4))
+    gram = max(1, length // 3)
     placed, shards = repeats.dealt(docs, id_column, text_column, chunk_bytes)
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
