@@ -12,7 +12,10 @@ from tillroll.llm.tables import stored
 
 LANGUAGES = 15
 WINDOW = 8
-SPREADS = 8.0
+#: How far from the median a document's log perplexity may lie, in median absolute deviations, and the
+#: length in characters at which that is doubled, as short texts vary more.
+SPREADS = 9.0
+SHORT = 300
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SCORED = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double"
@@ -72,8 +75,8 @@ def quality_rules(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
 
     A model of letters is counted for each of the 15 commonest languages, and one for
     all other documents together. A document fails when its perplexity is far above or
-    below the usual one of its language: by over 8 median absolute deviations of the
-    logarithm, so that a corpus without outliers loses nothing. Its counts fail it
+    below the usual one of its language: by over 9 median absolute deviations of the
+    logarithm, and more for short texts, so that a corpus without outliers loses nothing. Its counts fail it
     (base_failed) with fewer than 20 words, or with over 30 % of them in repeated
     windows of eight. Texts of fewer than four bytes have no perplexity (null) and fail by their counts.
     """
@@ -93,12 +96,13 @@ def quality_rules(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     value = F.log("perplexity")
     middle = scored.groupBy("lang").agg(F.percentile_approx(value, 0.5, 1000).alias("middle"))
     spread = scored.join(F.broadcast(middle), "lang").groupBy("lang", "middle").agg(F.percentile_approx(F.abs(value - F.col("middle")), 0.5, 1000).alias("spread"))
-    width = SPREADS * F.greatest("spread", F.lit(0.01))
-    bands = spread.select("lang", F.exp(F.col("middle") - width).alias("lower_band"), F.exp(F.col("middle") + width).alias("upper_band"))
+    width = SPREADS * F.greatest("spread", F.lit(0.01)) * (1 + SHORT / F.greatest("word_chars", F.lit(1)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     usual = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
     return (
-        scored.join(F.broadcast(bands), "lang", "left")
+        scored.join(F.broadcast(spread), "lang", "left")
+        .withColumn("lower_band", F.exp(F.col("middle") - width))
+        .withColumn("upper_band", F.exp(F.col("middle") + width))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False)))
         .select(
