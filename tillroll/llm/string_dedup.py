@@ -30,7 +30,13 @@ def _among(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, chunk_bytes: int = 4 << 20
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    length: int = LENGTH,
+    chunk_bytes: int = 4 << 20,
+    result_names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Cut every byte that lies in a string of `length` bytes which also starts anywhere else.
 
@@ -40,7 +46,7 @@ def remove_repeated_strings(
     input's columns but the text, with n_bytes, n_removed, n_spans (runs of removed
     bytes) and kept (the bytes left, as binary). Rows that repeat a document id
     with the same text are copies like any other. A column of the input named like
-    a result is replaced.
+    a result is replaced; `result_names` gives results other names.
     """
     gram = max(1, length // 3)
     placed, shards = repeats.dealt(docs, id_column, text_column, chunk_bytes)
@@ -79,9 +85,9 @@ def remove_repeated_strings(
     out = placed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         cut, f"rest {rest}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
-    results = ["n_bytes", "n_removed", "n_spans", "kept"]
-    others = [F.col(f"rest.`{name}`") for name in placed.schema["rest"].dataType.names if name not in results]
-    return out.select(*others, *results)
+    names = {name: (result_names or {}).get(name, name) for name in ("n_bytes", "n_removed", "n_spans", "kept")}
+    others = [F.col(f"rest.`{name}`") for name in placed.schema["rest"].dataType.names if name not in names.values()]
+    return out.select(*others, *[F.col(name).alias(new) for name, new in names.items()])
 
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
