@@ -138,7 +138,7 @@ class PieceCodec:
     remembered, and checked against the model's own library, whose result counts.
     """
 
-    def __init__(self, data: bytes, remembered: int = 200_000):
+    def __init__(self, data: bytes, remembered: int = 500_000):
         self.model = parse_model(data)
         self.tokenizer = build_tokenizer(self.model)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
@@ -150,30 +150,42 @@ class PieceCodec:
             for piece, _, kind in self.model.pieces
         ]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece numbers of each text."""
         if not self.by_word:
-            return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return [np.array(found.ids, np.int32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         if self.simple:
             texts = [MARK + text.replace(" ", MARK) if text else "" for text in texts]
         else:
             texts = [self.tokenizer.normalizer.normalize_str(text) for text in texts]
         words = [_MARKED_WORDS.findall(text) for text in texts]
-        new = list({word for found in words for word in found if word not in self.known})
+        new = list(set(chain.from_iterable(words)).difference(self.known))
         if len(self.known) + len(new) > self.remembered:
             self.known = {}
-            new = list({word for found in words for word in found})
+            new = list(set(chain.from_iterable(words)))
         self.known.update(zip(new, self._encode_words(new), strict=True))
-        return [list(chain.from_iterable(map(self.known.__getitem__, found))) for found in words]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32) for found in words]
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Pieces of normalised words, as the bytes of 32-bit numbers; those of the usual form go several hundred to a text, which saves most of the time."""
+        packed = lambda ids: np.array(ids, np.int32).tobytes()
+        usual = [place for place, word in enumerate(words) if word[0] == MARK and len(word) > 1 and word[1] != MARK]
+        groups = [usual[start : start + 500] for start in range(0, len(usual), 500)]
         normalizer, self.tokenizer.normalizer = self.tokenizer.normalizer, normalizers.Sequence([])
-        found = [word.ids for word in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        joined = self.tokenizer.encode_batch(["".join(words[place] for place in group) for group in groups], add_special_tokens=False)
+        rest = sorted(set(range(len(words))) - set(usual))
+        single = self.tokenizer.encode_batch_fast([words[place] for place in rest], add_special_tokens=False)
         self.tokenizer.normalizer = normalizer
-        plain = [place for place, word in enumerate(words) if word[0] == MARK and len(word) > 1 and MARK not in word[1:]]
-        for place, ids in zip(plain, self.reference.encode([words[place][1:] for place in plain], num_threads=1), strict=True):
-            found[place] = ids
-        return found
+        found = dict(zip(rest, (packed(word.ids) for word in single), strict=True))
+        expected = self.reference.encode([" ".join(words[place][1:] for place in group) for group in groups], num_threads=1)
+        for group, encoded, ids in zip(groups, joined, expected, strict=True):
+            edges = np.flatnonzero(np.diff(np.array(encoded.word_ids, np.int64))) + 1
+            if encoded.ids == ids and len(edges) == len(group) - 1:
+                edges, ids = [0, *(4 * edges).tolist(), 4 * len(ids)], packed(ids)
+                found.update((place, ids[a:b]) for place, a, b in zip(group, edges[:-1], edges[1:], strict=True))
+            else:
+                found.update(zip(group, map(packed, self.reference.encode([words[place][1:] for place in group], num_threads=1)), strict=True))
+        return [found[place] for place in range(len(words))]
 
     def decode(self, ids: list[int]) -> str:
         """Text of a list of piece numbers; byte pieces that form no character become replacement characters."""
@@ -203,8 +215,8 @@ def encode_texts(docs: DataFrame, model: bytes, *, id_column: str = "doc_id", te
                 end = start + max(1, int(np.searchsorted(np.cumsum(sizes[start:]), BATCH_BYTES)))
                 texts = [text or "" for text in batch["text"][start:end].to_pylist()]
                 found = codec.encode(texts)
-                same = [codec.decode(ids) == text for ids, text in zip(found, texts, strict=True)]
-                ids = arrays.lists([np.array(row, np.int32) for row in found], pa.int32())
+                same = [codec.decode(ids.tolist()) == text for ids, text in zip(found, texts, strict=True)]
+                ids = arrays.lists(found, pa.int32())
                 counts = pa.array([len(row) for row in found], pa.int64())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][start:end], counts, ids, pa.array(same)], ["doc_id", "n_tokens", "token_ids", "round_trip"])
                 start = end
