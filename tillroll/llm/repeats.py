@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.llm import arrays
 
@@ -154,7 +153,8 @@ def repeated(placed: DataFrame, shards: int, tokens: Tokens, width: int, gram: i
 
     def windows(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
-            return pa.table(_empty(window_schema))
+            none, kinds = np.zeros(0, np.int64), {"id": pa.int64(), "doc": pa.int64(), "at": pa.int32(), "many": pa.bool_()}
+            return _send(none, 0, {name: (none, kind) for name, kind in kinds.items()})
         chunk, left = left["chunk"][0].as_py(), by_doc(left)
         opened, docs, parts = OpenRegions(left, right), left["doc"].to_numpy(), []
         for row, data, bounds in arrays.slices(left["text"]):
@@ -234,10 +234,3 @@ def _answers(chunk: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
     kinds = {"at": pa.int32(), "size": pa.int32(), "first_at": pa.int32(), "open": pa.bool_()}
     table = _send(chunk, 0, {name: (values, kinds.get(name, pa.int64())) for name, values in columns.items()})
     return table.drop_columns("chunk").rename_columns(["chunk", *columns])
-
-
-def _empty(schema: str) -> dict[str, pa.Array]:
-    fields = T.StructType.fromDDL(schema).fields
-    kinds = {T.IntegerType(): pa.int32(), T.LongType(): pa.int64(), T.BooleanType(): pa.bool_()}
-    kind = lambda t: pa.list_(kinds[t.elementType]) if isinstance(t, T.ArrayType) else kinds[t]
-    return {field.name: pa.array([], kind(field.dataType)) for field in fields}
