@@ -7,19 +7,11 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["orders_raw", "customers_raw", "refunds_raw", "shop_lines", "text_lines", "documents"]
-
-
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -47,29 +39,3 @@ def scratch(spark, request) -> str:
     """A new folder for one test's outputs, under the session's checkpoint directory."""
     root = spark.conf.get("spark.checkpoint.dir")
     return tempfile.mkdtemp(prefix=f"{request.node.name[:40]}-", dir=root)
-
-
-def tables_dir(scale: str) -> str:
-    return os.path.join(data_dir(), scale)
-
-
-def duck(scale: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir(scale)}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def as_rows(rows) -> list[tuple]:
-    """Rows as sorted tuples, doubles rounded, so results compare as multisets."""
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)

@@ -10,7 +10,7 @@ from tillroll import jobs
 from tillroll.plans import sales
 from tillroll.sources.files import TableFolder
 
-from conftest import tables_dir
+from stored_tables import tables_dir
 
 
 def test_top_words_bounds(spark):

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from tillroll import jobs
 from tillroll.plans import audits_sql, daily_job_sql, reports_sql, sales_sql, shop_sql, words_sql
 
-from conftest import as_rows, duck, tables_dir
+from stored_tables import as_rows, duck, tables_dir
 
 CASES = {
     "paid_orders": sales_sql.PAID_ORDERS_SQL,

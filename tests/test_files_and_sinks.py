@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+import small_month
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -34,20 +35,13 @@ def order(order_id, customer, channel, created, status, items):
 
 
 def write_small_month(folder: str, with_second_day: bool = True) -> None:
-    """Three customers, two refunds, four orders over two daily files."""
-    write(f"{folder}/customers.csv", "customer_id,city,is_active\nCUST1,Paris,true\nCUST2,Lyon,false\nCUST3,Marseille,1\n")
-    write(f"{folder}/refunds.csv", "order_id,amount,created_at\nO1,-2.50,2025-03-03\nO3,error,2025-03-05\n")
-    day1 = [
-        order("O1", "CUST1", "online", "2025-03-01 10:00:00", "paid", [("SKU1", 2, 10.0), ("SKU_NEG", 1, -5.0)]),
-        order("O2", "CUST2", "store", "2025-03-01 12:00:00", "pending", [("SKU3", 1, 15.0)]),
-    ]
-    day2 = [
-        order("O3", "CUST3", "online", "2025-03-02 09:30:00", "paid", [("SKU4", 3, "20.0"), ("SKU5", 1, "error")]),
-        order("O4", "CUST1", "store", "2025-03-02 11:00:00", "paid", [("SKU6", 1, 30.0)]),
-    ]
-    write(f"{folder}/orders_2025-03-01.json", json.dumps(day1, indent=2))
-    if with_second_day:
-        write(f"{folder}/orders_2025-03-02.json", json.dumps(day2, indent=2))
+    """The made-up month as export and order files."""
+    tables = {"customers": ("customer_id,city,is_active", small_month.CUSTOMERS), "refunds": ("order_id,amount,created_at", small_month.REFUNDS)}
+    for name, (header, rows) in tables.items():
+        write(f"{folder}/{name}.csv", "\n".join([header, *map(",".join, rows)]) + "\n")
+    for name, orders in small_month.ORDERS.items():
+        if with_second_day or name == small_month.FIRST_FILE:
+            write(f"{folder}/{name}", json.dumps([order(*record) for record in orders], indent=2))
 
 
 def part_text(folder: str) -> str:
@@ -68,14 +62,9 @@ def test_daily_files_keep_file_and_position(spark, scratch):
     write_small_month(scratch)
     write(f"{scratch}/orders_2025-04-01.json", "[]")
     rows = sources.scan_daily_order_files(spark, scratch).orderBy("source_file", "record_pos").collect()
-    assert [(r.order_id, r.source_file, r.record_pos) for r in rows] == [
-        ("O1", "orders_2025-03-01.json", 0),
-        ("O2", "orders_2025-03-01.json", 1),
-        ("O3", "orders_2025-03-02.json", 0),
-        ("O4", "orders_2025-03-02.json", 1),
-    ]
-    assert rows[0]["items"][1]["unit_price"] == "-5.0"
-    assert rows[2]["items"][0]["unit_price"] == "20.0"
+    expected = [(o[0], name, place) for name, orders in small_month.ORDERS.items() for place, o in enumerate(orders)]
+    assert [(r.order_id, r.source_file, r.record_pos) for r in rows] == expected
+    assert [i["unit_price"] for i in rows[3]["items"]] == ["1.20", "-1.20"]
 
 
 def test_daily_files_fail_when_missing_or_broken(spark, scratch):
@@ -90,8 +79,8 @@ def test_daily_files_fail_when_missing_or_broken(spark, scratch):
 def test_summary_csv_text(spark, scratch):
     report = spark.createDataFrame(
         [
-            ("2025-03-02", 'Le "Port"', "store", 1, 1, 1, 30.0, 0.0, 30.0),
-            ("2025-03-01", "Paris", "online", 1, 1, 2, 20.0, -2.5, 17.5),
+            ("2025-03-09", 'Le "Port"', "store", 1, 1, 1, 8.0, 0.0, 8.0),
+            ("2025-03-08", "Saint\nMalo", "phone", 4, 3, 9, 71.25, -1.25, 70.0),
             (None, "Saint;Jean", None, 2, 1, 3, 1.5, None, 1.5),
         ],
         "date string, city string, channel string, orders_count bigint, unique_customers bigint, "
@@ -101,11 +90,11 @@ def test_summary_csv_text(spark, scratch):
     assert part_text(path) == (
         "date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur\n"
         ';"Saint;Jean";;2;1;3;1.50;;1.50\n'
-        "2025-03-01;Paris;online;1;1;2;20.00;-2.50;17.50\n"
-        '2025-03-02;"Le ""Port""";store;1;1;1;30.00;0.00;30.00\n'
+        '2025-03-08;"Saint\nMalo";phone;4;3;9;71.25;-1.25;70.00\n'
+        '2025-03-09;"Le ""Port""";store;1;1;1;8.00;0.00;8.00\n'
     )
     back = sinks.read_csv_export(spark, path, sales.DAILY_COLUMNS).collect()
-    assert {r.city for r in back} == {"Saint;Jean", "Paris", 'Le "Port"'}
+    assert {r.city for r in back} == {"Saint;Jean", "Saint\nMalo", 'Le "Port"'}
 
 
 def test_by_day_files_and_rerun(spark, scratch):
@@ -166,25 +155,25 @@ def test_sales_job_end_to_end_and_rerun(spark, scratch):
     result = daily_job.run_sales_job(spark, settings)
     assert part_text(result.summary_csv_path) == (
         "date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur\n"
-        "2025-03-01;Paris;online;1;1;2;20.00;-2.50;17.50\n"
-        "2025-03-02;Marseille;online;1;1;3;60.00;0.00;60.00\n"
-        "2025-03-02;Paris;store;1;1;1;30.00;0.00;30.00\n"
+        "2025-03-14;Brest;marketplace;1;1;1;55.50;-5.00;50.50\n"
+        "2025-03-14;Nantes;phone;1;1;3;12.75;0.00;12.75\n"
+        "2025-03-15;Nantes;phone;1;1;5;6.00;0.00;6.00\n"
     )
     rejects = sinks.read_rejects(spark, result.rejects_path).collect()
-    assert [(r.order_id, r.item_sku) for r in rejects] == [("O1", "SKU_NEG")]
+    assert [(r.order_id, r.item_sku) for r in rejects] == [("B-204", "VOID")]
     assert sinks.read_table(spark, target, "orders_clean").count() == 3
     days = sorted(os.path.basename(p) for p in glob.glob(f"{result.summary_by_day_path}/daily_summary=*"))
-    assert days == ["daily_summary=20250301", "daily_summary=20250302"]
+    assert days == ["daily_summary=20250314", "daily_summary=20250315"]
     # A rerun without the second day leaves nothing that only that day produced.
     fewer = f"{scratch}/in-fewer"
     write_small_month(fewer, with_second_day=False)
     again = daily_job.run_sales_job(
         spark, daily_job.SalesJobSettings(input_dir=fewer, output_dir=out, table_target=target)
     )
-    assert sinks.read_table(spark, target, "daily_city_sales").count() == 1
+    assert sinks.read_table(spark, target, "daily_city_sales").count() == 2
     assert sinks.current_version_path(spark, f"{out}/daily_summary_by_day") == again.summary_by_day_path
     days = sorted(os.path.basename(p) for p in glob.glob(f"{again.summary_by_day_path}/daily_summary=*"))
-    assert days == ["daily_summary=20250301"]
+    assert days == ["daily_summary=20250314"]
 
 
 def test_rerun_without_rejects_and_day_files_add_up(spark, scratch):
@@ -213,7 +202,7 @@ def test_rerun_without_rejects_and_day_files_add_up(spark, scratch):
 def test_sales_job_fails_before_writing_without_item_fields(spark, scratch):
     inputs = f"{scratch}/in"
     write_small_month(inputs, with_second_day=False)
-    write(f"{inputs}/orders_2025-03-01.json", json.dumps([{"order_id": "O1", "items": [{"sku": "a"}]}]))
+    write(f"{inputs}/{small_month.FIRST_FILE}", json.dumps([{"order_id": "O1", "items": [{"sku": "a"}]}]))
     settings = daily_job.SalesJobSettings(input_dir=inputs, output_dir=f"{scratch}/out", table_target=f"{scratch}/t")
     with pytest.raises(MissingFieldError):
         daily_job.run_sales_job(spark, settings)
@@ -223,7 +212,7 @@ def test_sales_job_fails_before_writing_without_item_fields(spark, scratch):
 def test_sales_job_fails_without_exports(spark, scratch):
     inputs = f"{scratch}/in"
     write_small_month(inputs)
-    write(f"{scratch}/no-refunds/orders_2025-03-01.json", open(f"{inputs}/orders_2025-03-01.json").read())
+    write(f"{scratch}/no-refunds/{small_month.FIRST_FILE}", open(f"{inputs}/{small_month.FIRST_FILE}").read())
     write(f"{scratch}/no-refunds/customers.csv", open(f"{inputs}/customers.csv").read())
     inputs = f"{scratch}/no-refunds"
     settings = daily_job.SalesJobSettings(input_dir=inputs, output_dir=f"{scratch}/out", table_target=f"{scratch}/t")
@@ -253,9 +242,9 @@ def test_lines_parse_quoted_prices(spark):
 
 def test_single_json_array_file(spark, scratch):
     write_small_month(scratch, with_second_day=False)
-    rows = sources.scan_json_array(spark, f"{scratch}/orders_2025-03-01.json").collect()
-    assert [r.order_id for r in rows] == ["O1", "O2"]
-    assert rows[0]["items"][0]["qty"] == "2"
+    rows = sources.scan_json_array(spark, f"{scratch}/{small_month.FIRST_FILE}").collect()
+    assert [r.order_id for r in rows] == ["B-201", "B-202", "B-203"]
+    assert rows[0]["items"][0]["qty"] == "3"
     # Deliberately broken JSON, made up for the test.
     write(f"{scratch}/bad.json", '[{"order_id": ')
     with pytest.raises(Exception):

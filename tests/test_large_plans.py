@@ -7,7 +7,7 @@ import pytest
 from tillroll import jobs
 from tillroll.plans import audits_sql, reports_sql, sales_sql
 
-from conftest import as_rows, duck, tables_dir
+from stored_tables import as_rows, duck, tables_dir
 
 CASES = {
     "daily_city_sales_report": sales_sql.DAILY_CITY_SALES_SQL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillroll import jobs
 
-from conftest import tables_dir
+from stored_tables import tables_dir
 
 
 def plan_text(df) -> str:

@@ -11,7 +11,7 @@ from tillroll.operators.quality import reconcile_tables
 from tillroll.plans import sales
 from tillroll.sources.files import TableFolder
 
-from conftest import tables_dir
+from stored_tables import tables_dir
 
 KEYS = ["date", "city", "channel"]
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+import small_month
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tillroll.plans import sales
+from tillroll.plans import daily_job, sales
 from tillroll.sources.files import ORDERS_SCHEMA
 
 CUSTOMERS = "customer_id string, city string, is_active string"
@@ -23,66 +24,55 @@ def item(sku, qty, price):
 
 
 @pytest.fixture()
-def small_month(spark):
-    """Three customers, two refunds and four orders over two days."""
-    customers = spark.createDataFrame(
-        [("CUST1", "Paris", "true"), ("CUST2", "Lyon", "false"), ("CUST3", "Marseille", "1")], CUSTOMERS
-    )
-    refunds = spark.createDataFrame([("O1", "-2.50", "2025-03-03"), ("O3", "error", "2025-03-05")], REFUNDS)
-    day1, day2 = "orders_2025-03-01.json", "orders_2025-03-02.json"
-    orders = orders_df(
-        spark,
-        [
-            ("O1", "CUST1", "online", "2025-03-01 10:00:00", "paid",
-             [item("SKU1", "2", "10.0"), item("SKU_NEG", "1", "-5.0")], day1, 0),
-            ("O2", "CUST2", "store", "2025-03-01 12:00:00", "pending", [item("SKU3", "1", "15.0")], day1, 1),
-            ("O3", "CUST3", "online", "2025-03-02 09:30:00", "paid",
-             [item("SKU4", "3", "20.0"), item("SKU5", "1", "error")], day2, 0),
-            ("O4", "CUST1", "store", "2025-03-02 11:00:00", "paid", [item("SKU6", "1", "30.0")], day2, 1),
-        ],
-    )
-    return orders, customers, refunds
+def two_days(spark):
+    """Orders, customers and refunds of the made-up month."""
+    records = [(*order, name, place) for name, orders in small_month.ORDERS.items() for place, order in enumerate(orders)]
+    customers = spark.createDataFrame(small_month.CUSTOMERS, CUSTOMERS)
+    return orders_df(spark, records), customers, spark.createDataFrame(small_month.REFUNDS, REFUNDS)
 
 
-def test_stage_row_counts(small_month):
-    orders, customers, _ = small_month
-    paid = sales.paid_orders(orders)
-    lines = sales.order_item_lines(paid)
+def test_rows_left_after_each_stage(two_days):
+    orders, _, _ = two_days
+    lines = sales.order_item_lines(sales.paid_orders(orders))
     kept, rejected = sales.kept_lines(lines), sales.rejected_lines(lines)
-    first = sales.first_line_per_order(kept)
-    assert (orders.count(), paid.count(), lines.count(), kept.count(), rejected.count(), first.count()) == (
-        4, 3, 5, 4, 1, 3
-    )
-    assert [r.item_sku for r in rejected.collect()] == ["SKU_NEG"]
+    assert (lines.count(), kept.count()) == (7, 6)
+    assert [r.item_sku for r in rejected.collect()] == ["VOID"]
+    assert sorted(r.order_id for r in sales.first_line_per_order(kept).collect()) == ["B-201", "B-202", "B-203", "B-204"]
 
 
-def test_orders_clean(small_month):
-    orders, customers, _ = small_month
-    rows = sorted(tuple(r) for r in sales.orders_clean(orders, customers).collect())
-    assert rows == [
-        ("O1", "CUST1", "Paris", "online", "2025-03-01", 2, 20.0),
-        ("O3", "CUST3", "Marseille", "online", "2025-03-02", 3, 60.0),
-        ("O4", "CUST1", "Paris", "store", "2025-03-02", 1, 30.0),
-    ]
+def test_clean_orders_and_report(two_days):
+    orders, customers, refunds = two_days
+    assert sorted(tuple(r) for r in sales.orders_clean(orders, customers).collect()) == small_month.CLEAN
+    report = sales.sort_report(sales.daily_city_sales(orders, customers, refunds))
+    assert report.columns == sales.DAILY_COLUMNS
+    assert [tuple(r) for r in report.collect()] == small_month.DAILY
+    assert {t for name, t in report.dtypes if name in ("orders_count", "items_sold")} == {"bigint"}
 
 
-def test_daily_city_sales(small_month):
-    report = sales.sort_report(sales.daily_city_sales(*small_month))
-    assert report.columns == sales.DAILY_COLUMNS
-    assert [tuple(r) for r in report.collect()] == [
-        ("2025-03-01", "Paris", "online", 1, 1, 2, 20.0, -2.5, 17.5),
-        ("2025-03-02", "Marseille", "online", 1, 1, 3, 60.0, 0.0, 60.0),
-        ("2025-03-02", "Paris", "store", 1, 1, 1, 30.0, 0.0, 30.0),
-    ]
-    types = dict((f.name, f.dataType.simpleString()) for f in report.schema.fields)
-    assert types["orders_count"] == "bigint" and types["items_sold"] == "bigint"
-    assert types["net_revenue_eur"] == "double"
+def test_order_dedup_keeps_all_lines_of_the_first_record(two_days):
+    brest = sales.daily_city_sales(*two_days, dedup="order").where("city = 'Brest'").first()
+    assert (brest.items_sold, brest.gross_revenue_eur, brest.net_revenue_eur) == (3, 67.5, 62.5)
+
+
+def test_tiny_negative_and_very_large_prices(spark):
+    items = [item("tiny", "1", "-0.000000000001"), item("large", "2", "90000000000000000")]
+    orders = orders_df(spark, [("O", "C", "web", "2025-03-01", "paid", items, "f", 0)])
+    lines = sales.order_item_lines(orders)
+    assert [r.item_sku for r in sales.rejected_lines(lines).collect()] == ["tiny"]
+    customers = spark.createDataFrame([("C", "X", "1")], CUSTOMERS)
+    clean = sales.orders_clean(orders, customers)
+    assert clean.first().gross_revenue_eur == 1.8e17
+    refunds = spark.createDataFrame([], REFUNDS)
+    direct = sales.daily_city_sales(orders, customers, refunds).first()
+    assert direct == daily_job._daily_from_clean(clean, refunds).first()
+    too_large = orders_df(spark, [("O", "C", "web", "2025-03-01", "paid", [item("x", "1", "1e30")], "f", 0)])
+    with pytest.raises(PySparkException):
+        sales.kept_lines(sales.order_item_lines(too_large)).collect()
 
 
-def test_order_dedup_keeps_all_lines_of_the_first_record(small_month):
-    rows = {(r.date, r.city, r.channel): r for r in sales.daily_city_sales(*small_month, dedup="order").collect()}
-    assert rows[("2025-03-02", "Marseille", "online")].items_sold == 4
-    assert rows[("2025-03-01", "Paris", "online")].items_sold == 2
+def test_stage_counts_of_empty_input_are_zero(spark):
+    counts = daily_job.stage_counts(orders_df(spark, []), spark.createDataFrame([], CUSTOMERS)).collect()
+    assert {(r.rows_in, r.rows_out) for r in counts} == {(0, 0)}
 
 
 def test_several_lines_keep_one_or_all(spark):

@@ -17,42 +17,29 @@ def col_values(df, name="x"):
     return [r[name] for r in df.collect()]
 
 
-def test_map_then_filter(spark):
-    doubled = ints(spark, range(1, 6)).select((F.col("x") * 2).alias("x")).where(F.col("x") > 5)
-    assert sorted(col_values(doubled)) == [6, 8, 10]
-    assert sorted(col_values(ints(spark, range(1, 6)).where(F.col("x") % 2 == 0))) == [2, 4]
+def test_words_of_lines(spark):
+    lines = spark.createDataFrame([("red  kite",), (" kite,\tblue ",), ("",)], "value string")
+    assert sorted(r.word for r in words.raw_word_rows(lines).collect()) == ["blue", "kite", "kite,", "red"]
 
 
-def test_flat_map_words(spark):
-    lines = spark.createDataFrame([("bonjour scala",), ("hello spark",)], "value string")
-    got = sorted(r.word for r in words.raw_word_rows(lines).collect())
-    assert got == ["bonjour", "hello", "scala", "spark"]
+def test_set_operations(spark):
+    a, b = ints(spark, [7, 7, -1, 12]), ints(spark, [12, 12, 0])
+    assert sorted(col_values(relational.distinct_rows(a))) == [-1, 7, 12]
+    assert sorted(col_values(relational.union_all(a, b))) == [-1, 0, 7, 7, 12, 12, 12]
+    assert col_values(relational.intersect_rows(a, b)) == [12]
 
 
-def test_distinct_union_intersect(spark):
-    assert sorted(col_values(relational.distinct_rows(ints(spark, [1, 2, 2, 3, 4, 4])))) == [1, 2, 3, 4]
-    assert sorted(col_values(relational.union_all(ints(spark, [1, 2, 3]), ints(spark, [4, 5, 6])))) == [1, 2, 3, 4, 5, 6]
-    assert sorted(col_values(relational.intersect_rows(ints(spark, range(1, 6)), ints(spark, range(3, 8))))) == [3, 4, 5]
+def test_lists_and_sums_per_key(spark):
+    lines = spark.createDataFrame([(31, -3), (30, 8), (32, None), (29, 5)], "id bigint, quantity bigint")
+    assert {r.parity: r.ids for r in shop.group_by_parity(lines).collect()} == {0: [30], 1: [29, 31], None: [32]}
+    pairs = spark.createDataFrame([("oak", 40), ("elm", 7), ("oak", -15)], "tree string, height bigint")
+    lists = relational.sorted_value_lists(pairs, "tree", "height", "heights").collect()
+    assert {r["_key"]: r["heights"] for r in lists} == {"oak": [-15, 40], "elm": [7]}
+    assert {r.tree: r.total for r in relational.reduce_by_key(pairs, "tree", "height", "total").collect()} == {"oak": 25, "elm": 7}
 
 
-def test_group_by_parity_and_key(spark):
-    lines = spark.createDataFrame([(i, i) for i in range(1, 6)], "id bigint, quantity bigint")
-    got = {r.parity: r.ids for r in shop.group_by_parity(lines).collect()}
-    assert got == {0: [2, 4], 1: [1, 3, 5]}
-    pairs = spark.createDataFrame([("a", 1), ("b", 1), ("a", 2)], "key string, value bigint")
-    lists = relational.sorted_value_lists(pairs, "key", "value", "values").collect()
-    assert {r["_key"]: r["values"] for r in lists} == {"a": [1, 2], "b": [1]}
-    sums = relational.reduce_by_key(pairs, "key", "value", "total").collect()
-    assert {r.key: r.total for r in sums} == {"a": 3, "b": 1}
-
-
-def test_sort_count_fold_take(spark):
-    df = ints(spark, [5, 2, 8, 1])
-    assert col_values(df.orderBy(F.col("x").asc())) == [1, 2, 5, 8]
-    five = ints(spark, range(1, 6))
-    assert five.count() == 5
-    assert five.agg(F.sum("x")).first()[0] == 15
-    assert col_values(relational.limit_rows(five, [F.col("x")], 3)) == [1, 2, 3]
+def test_first_rows_in_order(spark):
+    assert col_values(relational.limit_rows(ints(spark, [90, -4, 33, 16]), [F.col("x")], 2)) == [-4, 16]
 
 
 def test_empty_fold_is_null(spark):
@@ -60,13 +47,12 @@ def test_empty_fold_is_null(spark):
     assert tuple(shop.total_quantity(empty).first()) == (None, 0)
 
 
-def test_city_revenue(spark):
-    sales = inline_table(
-        spark,
-        [(1, "Paris", "p", 10, 100.0), (2, "Lyon", "q", 5, 100.0), (3, "Paris", "r", 8, 80.0)],
-        "id bigint, city string, product string, quantity bigint, unit_price double",
-    )
-    assert [tuple(r) for r in shop.city_revenue(sales).collect()] == [("Paris", 1640.0), ("Lyon", 500.0)]
+def test_equal_revenues_are_ties(spark):
+    # As doubles, three lines of 0.2 add up to more than one of 0.6.
+    rows = [(k, "Metz", "tin", 1, 0.2) for k in range(3)] + [(3, "Albi", "can", 1, 0.6), (4, None, "jar", 2, 7.5)]
+    lines = inline_table(spark, rows, "id bigint, city string, product string, quantity bigint, unit_price double")
+    assert [tuple(r) for r in shop.city_revenue(lines).collect()] == [(None, 15.0), ("Albi", 0.6), ("Metz", 0.6)]
+    assert [r["product"] for r in shop.top_products_by_revenue(lines).orderBy("rank").collect()] == ["jar", "can", "tin"]
 
 
 def test_top_k_is_ranked_and_total(spark):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 
 from tillroll.plans import sales, words
 from tillroll.sources import files as sources
 from tillroll.streaming import sales as streams
 
-from conftest import as_rows
+from stored_tables import as_rows
 
 
 def write(path: str, text: str, mtime: int) -> None:
@@ -95,3 +96,42 @@ def test_refund_and_word_streams_count_each_row_once(spark, scratch):
     batch = words.word_count_normalized(spark.read.text(text_in))
     assert counts == {r.word: r["count"] for r in batch.collect()}
     assert counts["lampe"] == 3
+
+
+def without_last_commit(checkpoint: str, copy: str) -> str:
+    """A checkpoint as a crash leaves it when a batch's output is stored but not yet recorded."""
+    last = max((name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()), key=int)
+    return shutil.copytree(checkpoint, copy, ignore=lambda folder, _: [last, f".{last}.crc"] if folder.endswith("/commits") else [])
+
+
+def test_streams_continue_after_a_crash_and_with_a_new_checkpoint(spark, scratch):
+    text_in, refunds_in, orders_in = f"{scratch}/text", f"{scratch}/refunds", f"{scratch}/orders"
+    write(f"{text_in}/a.txt", "owl fox\nfox\n", 1_700_000_000)
+    write(f"{refunds_in}/a.csv", "order_id,amount,created_at\nO7,-2.25,2025-03-04\n", 1_700_000_000)
+    deliver(orders_in, ["orders_2025-03-01.json"])
+
+    def run(checkpoint):
+        streams.run_word_count(spark, text_in, f"{scratch}/wc", f"{checkpoint}-words", 1)
+        streams.run_refund_totals(spark, refunds_in, f"{scratch}/rt", f"{checkpoint}-refunds", 1)
+        streams.run_order_dedup(spark, orders_in, f"{scratch}/od", f"{checkpoint}-orders", 1)
+
+    def check():
+        counts = {r.word: r["count"] for r in streams.read_word_count(spark, f"{scratch}/wc").collect()}
+        assert counts == {r.word: r["count"] for r in words.word_count_normalized(spark.read.text(text_in)).collect()}
+        totals = [(r.order_id, r.refunds_eur) for r in streams.read_refund_totals(spark, f"{scratch}/rt").collect()]
+        assert totals == [("O7", -2.25 * len(os.listdir(refunds_in)))]
+        lines = sales.order_item_lines(sales.paid_orders(batch_orders(spark, orders_in)))
+        first = sales.publish_lines(sales.first_line_per_order(sales.kept_lines(lines)))
+        assert as_rows(streams.read_order_dedup(spark, f"{scratch}/od").collect()) == as_rows(first.collect())
+
+    run(f"{scratch}/ck")
+    check()
+    for kind in ("words", "refunds", "orders"):
+        without_last_commit(f"{scratch}/ck-{kind}", f"{scratch}/crashed-{kind}")
+    write(f"{text_in}/b.txt", "fox hen\n", 1_700_000_060)
+    write(f"{refunds_in}/b.csv", "order_id,amount,created_at\nO7,-2.25,2025-03-05\n", 1_700_000_060)
+    deliver(orders_in, ["orders_2025-03-03.json"])
+    run(f"{scratch}/crashed")
+    check()
+    run(f"{scratch}/new")
+    check()

@@ -36,7 +36,7 @@ NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Money is parsed into this exact decimal type and summed exactly, so totals
 # do not depend on how rows are partitioned; it is published as double.
-MONEY = "decimal(20,6)"
+MONEY = "decimal(27,10)"
 
 # created_at layout: y-M-d with an optional " H:m:s", one- or two-digit
 # fields, nothing else around it.
@@ -94,26 +94,35 @@ def number_text(c: Column | str) -> Column:
 
 
 def coerce_quantity(c: Column | str) -> Column:
-    """Integer quantity: the number truncated toward zero; null or unparsable gives 0."""
-    as_double = number_text(c).try_cast("double")
-    return F.coalesce(as_double.try_cast("int"), F.lit(0))
+    """Integer quantity: the number truncated toward zero; null or unparsable gives 0.
+
+    A number beyond the integer range fails the job rather than change a total.
+    """
+    return F.coalesce(number_text(c).try_cast("double").cast("int"), F.lit(0))
 
 
 def quantity_has_fraction(c: Column | str) -> Column:
     """True when the text is a finite number with a non-zero fractional part."""
     as_double = number_text(c).try_cast("double")
-    whole = as_double.try_cast("int")
-    return F.coalesce(whole.isNotNull() & (as_double != whole.cast("double")), F.lit(False))
+    return F.coalesce(as_double % 1 != 0, F.lit(False))
 
 
 def coerce_amount(c: Column | str) -> Column:
-    """Exact decimal amount (price or refund); null, unparsable, NaN or infinite gives 0."""
-    return F.coalesce(number_text(c).try_cast(MONEY), F.lit(0).cast(MONEY))
+    """Exact decimal amount (price or refund); null, unparsable, NaN or infinite gives 0.
+
+    A number of more than 17 digits before the point fails the job rather than change a total.
+    """
+    return F.coalesce(amount_or_null(c), F.lit(0).cast(MONEY))
 
 
 def amount_or_null(c: Column | str) -> Column:
-    """Exact decimal amount, or null when the text is not a finite decimal."""
-    return number_text(c).try_cast(MONEY)
+    """Exact decimal amount, or null when the text is not a finite decimal.
+
+    A negative number too small for the type becomes its smallest negative value, so it keeps its sign.
+    """
+    text = number_text(c)
+    amount = text.cast(MONEY)
+    return F.when((amount == 0) & (text.try_cast("double") < 0), F.lit("-0.0000000001").cast(MONEY)).otherwise(amount)
 
 
 def created_sort_key(c: Column | str) -> Column:

@@ -23,12 +23,8 @@ from tillroll.sources import files
 from tillroll.sources.files import TableFolder
 
 
-# Inputs whose rows carry the heavy parsing (dates, amounts, words).
-PARSED_TABLES = ("orders_raw", "text_lines", "documents")
-
-
 def _tables(spark: SparkSession, tables_dir: str) -> TableFolder:
-    return TableFolder(spark, tables_dir, spread=PARSED_TABLES)
+    return TableFolder(spark, tables_dir)
 
 
 # --- the daily sales job, stage by stage -------------------------------------------------
@@ -86,6 +82,7 @@ def refund_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, tables_dir: str, publish_times: int = 1) -> str:
     t = _tables(spark, tables_dir)
+    daily_job.check_item_fields(t.orders_raw)
     target = sinks.run_folder(spark, "tables")
     for _ in range(publish_times):
         daily_job.publish_sales_tables(t.orders_raw, t.customers_raw, t.refunds_raw, target)

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.cleaning import MONEY, date_of_key, is_paid
+from tillroll.functions.cleaning import date_of_key, is_paid
 
 from tillroll.operators.quality import field_presence, require_ok
 from tillroll.operators.relational import cached
@@ -106,7 +106,7 @@ def _daily_from_clean(clean: DataFrame, refunds: DataFrame) -> DataFrame:
     """
     exact = clean.select(
         "order_id", "customer_id", "city", "channel", "order_date", "items_sold",
-        F.col("gross_revenue_eur").cast(MONEY).alias(sales.GROSS),
+        F.col("gross_revenue_eur").cast("decimal(38,10)").alias(sales.GROSS),
     )
     return sales.report_from_clean(exact, refunds)
 
@@ -122,11 +122,11 @@ def stage_counts(orders: DataFrame, customers: DataFrame, refunds: DataFrame | N
     """
     paid_flag = is_paid("payment_status")
     records = orders.agg(
-        F.count(F.lit(1)).alias("records"), F.sum(F.when(paid_flag, 1).otherwise(0)).alias("paid")
+        F.count(F.lit(1)).alias("records"), F.count_if(paid_flag).alias("paid")
     ).select(_stage_rows(("paid", "records", "paid"), ("explode", "paid", None)))
     lines = sales.order_item_lines(sales.paid_orders(orders))
     line_counts = lines.agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(F.when(F.col(sales.PRICE) >= 0, 1).otherwise(0)).alias("kept")
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col(sales.PRICE) >= 0).alias("kept")
     ).select(_stage_rows(("explode", None, "lines"), ("reject", "lines", "kept"), ("dedup", "kept", None)))
     first = sales.first_line_per_order(sales.kept_lines(lines)).select(
         "customer_id", "channel", sales.CREATED_KEY

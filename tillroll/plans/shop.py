@@ -18,6 +18,11 @@ def line_amount() -> F.Column:
     return (F.col("quantity") * F.col("unit_price")).cast("double")
 
 
+def _revenue() -> F.Column:
+    """Exact total of the line amounts, so that equal totals are ties however the rows are split."""
+    return F.sum(F.col("quantity").cast("decimal(18,0)") * F.col("unit_price").try_cast("decimal(19,6)"))
+
+
 def shop_line_amounts(lines: DataFrame) -> DataFrame:
     """Per-row line amount."""
     return lines.select("id", line_amount().alias("amount"))
@@ -25,8 +30,9 @@ def shop_line_amounts(lines: DataFrame) -> DataFrame:
 
 def city_revenue(lines: DataFrame) -> DataFrame:
     """Revenue per city (null is one city), highest first, ties by city."""
-    per_city = lines.groupBy("city").agg(F.sum(line_amount()).alias("total_revenue"))
-    return per_city.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("city").asc_nulls_last())
+    per_city = lines.groupBy("city").agg(_revenue().alias("total_revenue"))
+    ordered = per_city.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("city").asc_nulls_last())
+    return ordered.withColumn("total_revenue", F.col("total_revenue").cast("double"))
 
 
 def product_quantity_totals(lines: DataFrame) -> DataFrame:
@@ -60,10 +66,11 @@ def top_products_by_revenue(lines: DataFrame, k: int = 20) -> DataFrame:
     per_product = (
         lines.where(F.col("product").isNotNull())
         .groupBy("product")
-        .agg(F.sum(line_amount()).alias("revenue"))
+        .agg(_revenue().alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
-    return top_k(per_product, [F.col("revenue").desc(), F.col("product").asc()], k)
+    best = top_k(per_product, [F.col("revenue").desc(), F.col("product").asc()], k)
+    return best.withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def large_quantity_lines(lines: DataFrame, threshold: int = 6) -> DataFrame:

@@ -198,14 +198,14 @@ def write_csv_by_day(
 def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";") -> DataFrame:
     """Data lines of an export read back as text; empty fields as empty strings."""
     schema = StructType([StructField(c, StringType()) for c in columns])
-    df = spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"').csv(path)
+    df = spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(path)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
 def read_csv_by_day(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";") -> DataFrame:
     """Data lines of a per-day export with the ``day_token`` of each file's folder."""
     schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(DAY_PARTITION, StringType())])
-    df = spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"').csv(path)
+    df = spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(path)
     return df.select(
         F.col(DAY_PARTITION).alias("day_token"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns]
     )
