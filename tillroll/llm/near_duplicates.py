@@ -123,15 +123,16 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     active = stored(members.join(shared, "bucket", "left_semi").withColumn("component", F.col("doc")))
     texts = stored(rows.join(active.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]))
-    links, found, centers = None, None, 0
+    found, centers = None, 0
     while not active.isEmpty():
         pairs = _candidates(active, centers)
         against = texts.select(F.col("doc").alias("center"), F.col("text").alias("center_text"))
         new = pairs.join(texts, "doc").join(against, "center").mapInArrow(_compare, "doc long, center long")
-        new = new.select(F.col("doc").alias("a"), F.col("center").alias("b"))
-        found = components(new if found is None else new.union(found.select("node", "component")))
+        new = stored(new.select(F.col("doc").alias("a"), F.col("center").alias("b")))
+        if not new.isEmpty():
+            found = components(new if found is None else new.union(found.select("node", "component")))
         active = _open_buckets(active, found, centers)
-        centers = max(1, 4 * centers)
+        centers = max(4, 4 * centers)
     same = sets.select("left", "right", F.col("doc").alias("node"))
     if found is not None:
         same = same.join(found, "node", "left").select("left", "right", F.coalesce("component", "node").alias("component"))
@@ -166,14 +167,16 @@ def _candidates(active: DataFrame, centers: int) -> DataFrame:
     return near.groupBy("doc").agg(F.min("center").alias("center"))
 
 
-def _open_buckets(active: DataFrame, found: DataFrame, centers: int) -> DataFrame:
+def _open_buckets(active: DataFrame, found: DataFrame | None, centers: int) -> DataFrame:
     """Members that may still be linked with another component, without the centers that all were compared with."""
     if centers:
         order = Window.partitionBy("bucket").orderBy("doc")
         done = active.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centers).select("bucket", "doc")
         active = active.join(done, ["bucket", "doc"], "left_anti")
-    now = active.drop("component").join(found.withColumnRenamed("node", "doc"), "doc", "left")
-    now = now.withColumn("component", F.coalesce("component", "doc"))
+    now = active
+    if found is not None:
+        now = active.drop("component").join(found.withColumnRenamed("node", "doc"), "doc", "left")
+        now = now.withColumn("component", F.coalesce("component", "doc"))
     several = now.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     return stored(now.join(several.select("bucket"), "bucket", "left_semi"))
 
