@@ -37,9 +37,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id, rows without an id last.
+
+    Rows get a key of their own, so those that repeat an id or have none are told apart.
+    """
+    key = _free_name(docs, "row_key")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(keyed, id_column=key).select(F.col("doc_id").alias(key), "component_id")
+    ids = keyed.select(key, F.struct(F.col("doc_id").isNull(), "doc_id", key).alias("place"))
+    first = groups.join(ids, key).groupBy("component_id").agg(F.min("place").alias("place"))
+    return keyed.join(first.select(f"place.{key}"), key, "left_semi").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

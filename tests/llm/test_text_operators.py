@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import cross_entropy, decontamination, language_id, licenses, near_duplicates
 from tillroll.llm import ngram_model, perplexity, phrase_dedup, piece_tokenizer, quality_neighbours, string_dedup
 
@@ -101,6 +102,15 @@ def test_chains_and_unlinked_members_of_a_bucket(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_copies_that_share_an_id_or_have_none_keep_one_text(spark):
+    copied, unnamed, other = passage(60, 80), passage(61, 80), passage(62, 80)
+    rows = [(7, copied), (7, copied), (3, f"{copied} tail"), (None, unnamed), (None, unnamed), (None, other), (9, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    alone = corpus_pipeline.drop_near_copies(spark, docs, "")
+    left = corpus_pipeline.cut_repeated_strings(spark, alone, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(3, f"{copied} tail"), (None, unnamed), (None, other), (9, ""), (9, "")])
+
+
 def test_quality_counts(docs, rows, empty):
     found = {r.doc_id: r for r in perplexity.quality_rules(docs).collect()}
     for doc, text, *_ in rows:
