@@ -78,6 +78,33 @@ def test_repeated_passages(docs, rows, empty):
     assert phrase_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeats_among_rows_that_share_an_id_or_have_none(spark):
+    shared, string = passage(70, 30), passage(71, 70)
+    texts = [f"{passage(k, 10 + k)} {shared} {passage(k + 40, 25)} {string} {passage(k + 80, 5)}" for k in range(100, 108)]
+    rows = [(None if k % 2 else 4, text) for k, text in enumerate(texts)] + [(None, passage(72, 40))] * 2 + [(4, passage(73, 40))] * 2 + [(None, None), (4, "")]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "number int, doc_id long, text string").repartition(3)
+
+    size, seen = 200, Counter()
+    data = [(text or "").encode() for _, text in rows]
+    for text in data:
+        seen.update(text[a : a + size] for a in range(len(text) - size + 1))
+    for chunk_bytes in (1000, 1 << 20):
+        found = {r.number: r for r in string_dedup.remove_repeated_strings(docs, chunk_bytes=chunk_bytes).collect()}
+        for number, text in enumerate(data):
+            gone = {a + k for a in range(len(text) - size + 1) if seen[text[a : a + size]] > 1 for k in range(size)}
+            assert bytes(found[number].kept) == bytes(letter for place, letter in enumerate(text) if place not in gone)
+
+        left = {r.number: r for r in phrase_dedup.remove_repeated_passages(docs, chunk_bytes=chunk_bytes).collect()}
+        # Each row loses nothing but shared passages, and one copy of each stays; equal rows with one id are one document.
+        whole = [number for number in range(8) if shared in left[number].kept]
+        assert len(whole) == 1 and rows[whole[0]][0] is None
+        for number in set(range(8)) - set(whole):
+            assert left[number].kept == " ".join(rows[number][1].replace(shared, "").replace(string, "").split())
+        assert left[whole[0]].n_removed == 0
+        assert sorted(left[k].n_removed for k in (8, 9)) == [0, 40]
+        assert [left[k].n_removed for k in (10, 11, 12, 13)] == [0, 0, 0, 0]
+
+
 def test_near_duplicates(docs, rows, empty):
     sets = {}
     for doc, text, *_ in rows:

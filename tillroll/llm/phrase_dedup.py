@@ -39,10 +39,10 @@ def _letters(words: np.ndarray) -> str:
 
 def _automaton(letters: str, begin: np.ndarray, found: dict[str, np.ndarray], length: int) -> ahocorasick.Automaton:
     """Automaton of the passages; each gives its length in words and its first place in the collection."""
-    passages: dict[str, tuple[int, int, int]] = {}
-    columns = (begin, found["size"] + length, found["first_doc"], found["first_at"])
-    for start, size, doc, at in zip(*(column.tolist() for column in columns), strict=True):
-        key, place = letters[2 * start : 2 * (start + size)], (size, doc, at)
+    passages: dict[str, tuple[int, ...]] = {}
+    columns = (begin, found["size"] + length, *(found[name] for name in ("first_doc", "first_chunk", "first_row", "first_at")))
+    for start, size, *first in zip(*(column.tolist() for column in columns), strict=True):
+        key, place = letters[2 * start : 2 * (start + size)], (size, *first)
         passages[key] = min(passages.get(key, place), place)
     automaton = ahocorasick.Automaton()
     for key, place in passages.items():
@@ -55,6 +55,7 @@ def _cut(left: pa.Table, right: pa.Table, length: int) -> pa.Table:
     """One chunk's documents without the passages that stood earlier."""
     left = repeats.by_doc(left)
     found, docs = repeats.runs(right), left["doc"].to_numpy()
+    chunk = left["chunk"][0].as_py() if left.num_rows else 0
     parts, firsts, texts = [], [np.zeros(1, np.int64)], []
     for _, data, bounds in arrays.slices(left["text"]):
         values, first = _words(data, bounds)
@@ -64,18 +65,20 @@ def _cut(left: pa.Table, right: pa.Table, length: int) -> pa.Table:
         texts += [text[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     bounds = np.concatenate(firsts)
     letters, automaton = "", None
-    if len(found["doc"]):
+    if len(found["row"]):
         letters = _letters(np.concatenate(parts))
-        automaton = _automaton(letters, bounds[np.searchsorted(docs, found["doc"])] + found["at"], found, length)
-    kept, removed = [], []
+        automaton = _automaton(letters, bounds[found["row"]] + found["at"], found, length)
+    kept, removed, own = [], [], 0
     for row, text in enumerate(texts):
         words, doc = text.split(), int(docs[row])
+        if doc == repeats.NO_ID or doc != docs[own] or text != texts[own]:
+            own = row
         gone = np.zeros(len(words) + 1, np.int64)
         if automaton is not None and len(words) >= length:
-            for last, (size, first_doc, first_at) in automaton.iter(letters[2 * bounds[row] : 2 * bounds[row + 1]]):
+            for last, (size, *first) in automaton.iter(letters[2 * bounds[row] : 2 * bounds[row + 1]]):
                 end = last // 2
                 start = end - size + 1
-                if (doc, start) > (first_doc, first_at):
+                if [doc, chunk, own, start] > first:
                     gone[start] += 1
                     gone[end + 1] -= 1
         stays = np.cumsum(gone[:-1]) == 0
@@ -101,8 +104,9 @@ def remove_repeated_passages(
     left of it. Words are separated by ASCII white space and compared as they are; a
     null text has none. Returns the input's columns but the text, with n_words,
     n_removed and kept (the words left, joined by one space). Rows that repeat a
-    document id with the same text are one document: neither makes the other later. A
-    column of the input named like a result is replaced.
+    document id with the same text are one document: neither makes the other later. Rows
+    with one id and different texts, and rows without an id, are documents of their own:
+    of what they share one copy stays. A column of the input named like a result is replaced.
     """
     gram = max(1, min(GRAM, length // 2))
     placed, shards = repeats.dealt(docs, id_column, text_column, chunk_bytes)

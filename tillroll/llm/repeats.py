@@ -30,9 +30,15 @@ from tillroll.llm import arrays
 
 Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+#: Stands for a null document id.
+NO_ID = -(2**63)
+
 _PLACE_BITS = np.uint64(31)
-_FOUND = "id array<long>, doc array<long>, at array<int>, size array<int>"
-_ANSWER = f"chunk int, {_FOUND}, first_doc array<long>, first_at array<int>, open array<boolean>"
+_PLACE = "id array<long>, row array<int>, at array<int>"
+_FIRST = ("first_doc", "first_chunk", "first_row", "first_at")
+_ANSWER = f"chunk int, {_PLACE}, size array<int>, first_doc array<long>, first_chunk array<int>, first_row array<int>, first_at array<int>, open array<boolean>"
+_KINDS = {"row": pa.int32(), "at": pa.int32(), "size": pa.int32(), "many": pa.bool_(), "open": pa.bool_()}
+_KINDS |= {"first_chunk": pa.int32(), "first_row": pa.int32(), "first_at": pa.int32()}
 
 
 def dealt(docs: DataFrame, id_column: str, text_column: str, chunk_bytes: int) -> tuple[DataFrame, int]:
@@ -42,7 +48,7 @@ def dealt(docs: DataFrame, id_column: str, text_column: str, chunk_bytes: int) -
     rest = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != text_column])
     placed = docs.select(
         F.pmod(F.xxhash64(id_column, text_column), F.lit(chunks)).cast("int").alias("chunk"),
-        F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63))).alias("doc"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
         rest.alias("rest"),
     )
@@ -67,7 +73,7 @@ def regions(tokens: np.ndarray, bounds: np.ndarray, width: int, gram: int) -> tu
 
 
 def by_doc(table: pa.Table) -> pa.Table:
-    """A chunk's documents in the order of their ids, the same in every pass."""
+    """A chunk's documents in the order of their ids, the same in every pass. A row is known by its place in it."""
     return table.sort_by([("doc", "ascending"), ("text", "ascending")])
 
 
@@ -91,12 +97,14 @@ def _send(shard: np.ndarray, chunk: int, columns: dict[str, tuple[np.ndarray, pa
 def repeated(placed: DataFrame, shards: int, tokens: Tokens, width: int, gram: int) -> DataFrame:
     """Runs of tokens whose windows all occur elsewhere, for each chunk: one row holds many of them.
 
-    For each distinct run in a chunk: its id, its first place there (doc, at), the
+    For each distinct run in a chunk: its id, its first place there (row, at), the
     windows it spans less one (size), and its first place in the whole collection
-    (first_doc, first_at), by document id and then by position. `open` is unused by readers.
+    (first_doc, first_chunk, first_row, first_at). Places are ordered by document id,
+    then by chunk and row, which tell documents with one id or none apart, and then by
+    position. `open` is unused by readers.
     """
-    found_schema = f"shard int, chunk int, {_FOUND}, anchor array<int>, many array<boolean>"
-    window_schema = "shard int, chunk int, id array<long>, doc array<long>, at array<int>, many array<boolean>"
+    window_schema = f"shard int, chunk int, {_PLACE}, doc array<long>, many array<boolean>"
+    found_schema = f"{window_schema}, size array<int>, anchor array<int>"
 
     def find(table: pa.Table) -> pa.Table:
         chunk, table = table["chunk"][0].as_py(), by_doc(table)
@@ -107,8 +115,8 @@ def repeated(placed: DataFrame, shards: int, tokens: Tokens, width: int, gram: i
             doc = np.searchsorted(bounds, first, side="right") - 1
             keep, many = _distinct(ids)
             first, doc = first[keep], doc[keep]
-            parts.append((ids[keep], docs[row + doc], first - bounds[doc], (last[keep] - first), key[keep], many))
-        ids, doc, at, size, key, many = (np.concatenate(part) for part in zip(*parts, strict=True))
+            parts.append((ids[keep], row + doc, first - bounds[doc], (last[keep] - first), key[keep], many))
+        ids, rows, at, size, key, many = (np.concatenate(part) for part in zip(*parts, strict=True))
         keep, more = _distinct(ids)
         again = _any(ids, many)
         return _send(
@@ -116,21 +124,20 @@ def repeated(placed: DataFrame, shards: int, tokens: Tokens, width: int, gram: i
             chunk,
             {
                 "id": (ids[keep].view(np.int64), pa.int64()),
-                "doc": (doc[keep], pa.int64()),
+                "row": (rows[keep], pa.int32()),
                 "at": (at[keep], pa.int32()),
+                "doc": (docs[rows[keep]], pa.int64()),
+                "many": (more | again, pa.bool_()),
                 "size": (size[keep], pa.int32()),
                 "anchor": ((key[keep] >> np.uint64(32)).astype(np.uint32).view(np.int32), pa.int32()),
-                "many": (more | again, pa.bool_()),
             },
         )
 
     def decide(table: pa.Table) -> pa.Table:
-        chunk = np.repeat(table["chunk"].to_numpy(), arrays.lengths(table["id"]))
-        ids, doc = arrays.flat(table["id"], np.int64), arrays.flat(table["doc"], np.int64)
-        at, size = arrays.flat(table["at"], np.int64), arrays.flat(table["size"], np.int64)
-        anchor, many = arrays.flat(table["anchor"], np.int64), arrays.flat(table["many"], bool)
-        order = np.lexsort((at, doc, ids, anchor))
-        chunk, ids, doc, at, size, anchor, many = (x[order] for x in (chunk, ids, doc, at, size, anchor, many))
+        chunk, ids, row, at, doc, many = _places(table)
+        size, anchor = arrays.flat(table["size"], np.int64), arrays.flat(table["anchor"], np.int64)
+        order = np.lexsort((at, row, chunk, doc, ids, anchor))
+        chunk, ids, row, at, doc, many, size, anchor = (x[order] for x in (chunk, ids, row, at, doc, many, size, anchor))
         new = np.append(True, ids[1:] != ids[:-1])
         group, heads = np.cumsum(new) - 1, np.flatnonzero(new)
         several = np.bitwise_or.reduceat(many, heads) | (np.diff(np.append(heads, len(ids))) > 1)
@@ -142,45 +149,43 @@ def repeated(placed: DataFrame, shards: int, tokens: Tokens, width: int, gram: i
             chunk[keep],
             {
                 "id": ids[keep],
-                "doc": doc[keep],
+                "row": row[keep],
                 "at": at[keep],
                 "size": np.where(several[group], size, -1 - size)[keep],
-                "first_doc": doc[heads][group][keep],
-                "first_at": at[heads][group][keep],
+                **{name: x[heads][group][keep] for name, x in zip(_FIRST, (doc, chunk, row, at), strict=True)},
                 "open": opened[keep],
             },
         )
 
     def windows(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
-            none, kinds = np.zeros(0, np.int64), {"id": pa.int64(), "doc": pa.int64(), "at": pa.int32(), "many": pa.bool_()}
-            return _send(none, 0, {name: (none, kind) for name, kind in kinds.items()})
+            none = np.zeros(0, np.int64)
+            return _send(none, 0, {name: (none, _KINDS.get(name, pa.int64())) for name in ("id", "row", "at", "doc", "many")})
         chunk, left = left["chunk"][0].as_py(), by_doc(left)
-        opened, docs, parts = OpenRegions(left, right), left["doc"].to_numpy(), []
+        opened, docs, parts = OpenRegions(right), left["doc"].to_numpy(), []
         for row, data, bounds in arrays.slices(left["text"]):
             values, bounds = tokens(data, bounds)
             starts, hashes = opened.windows(row, bounds, values, width)
             doc = np.searchsorted(bounds, starts, side="right") - 1
-            parts.append((hashes, docs[row + doc], starts - bounds[doc]))
-        hashes, doc, at = (np.concatenate(part) for part in zip(*parts, strict=True))
-        order = np.lexsort((at, doc))
-        hashes, doc, at = hashes[order], doc[order], at[order]
+            parts.append((hashes, row + doc, starts - bounds[doc]))
+        hashes, rows, at = (np.concatenate(part) for part in zip(*parts, strict=True))
+        order = np.lexsort((at, rows))
+        hashes, rows, at = hashes[order], rows[order], at[order]
         keep, many = _distinct(hashes)
-        hashes, doc, at = hashes[keep], doc[keep], at[keep]
-        columns = {"id": (hashes.view(np.int64), pa.int64()), "doc": (doc, pa.int64()), "at": (at, pa.int32())}
+        hashes, rows, at = hashes[keep], rows[keep], at[keep]
+        columns = {"id": (hashes.view(np.int64), pa.int64()), "row": (rows, pa.int32()), "at": (at, pa.int32()), "doc": (docs[rows], pa.int64())}
         return _send((hashes % np.uint64(shards)).astype(np.int64), chunk, columns | {"many": (many, pa.bool_())})
 
     def match(table: pa.Table) -> pa.Table:
-        chunk = np.repeat(table["chunk"].to_numpy(), arrays.lengths(table["id"]))
-        ids, doc, at = (arrays.flat(table[name], np.int64) for name in ("id", "doc", "at"))
-        order = np.lexsort((at, doc, ids))
-        many = arrays.flat(table["many"], bool)[order]
-        chunk, ids, doc, at = chunk[order], ids[order], doc[order], at[order]
+        chunk, ids, row, at, doc, many = _places(table)
+        order = np.lexsort((at, row, chunk, doc, ids))
+        chunk, ids, row, at, doc, many = (x[order] for x in (chunk, ids, row, at, doc, many))
         new = np.append(True, ids[1:] != ids[:-1])
         group, heads = np.cumsum(new) - 1, np.flatnonzero(new)
         keep = (np.bitwise_or.reduceat(many, heads) | (np.diff(np.append(heads, len(ids))) > 1))[group]
-        columns = {"id": ids, "doc": doc, "at": at, "size": np.zeros(len(ids), np.int64)}
-        columns |= {"first_doc": doc[heads][group], "first_at": at[heads][group], "open": np.zeros(len(ids), bool)}
+        columns = {"id": ids, "row": row, "at": at, "size": np.zeros(len(ids), np.int64)}
+        columns |= {name: x[heads][group] for name, x in zip(_FIRST, (doc, chunk, row, at), strict=True)}
+        columns["open"] = np.zeros(len(ids), bool)
         return _answers(chunk[keep], {name: values[keep] for name, values in columns.items()})
 
     found = placed.groupBy("chunk").applyInArrow(find, found_schema)
@@ -192,12 +197,12 @@ def repeated(placed: DataFrame, shards: int, tokens: Tokens, width: int, gram: i
 class OpenRegions:
     """The windows of a chunk that are looked up one by one."""
 
-    def __init__(self, docs: pa.Table, answers: pa.Table):
+    def __init__(self, answers: pa.Table):
         chosen = arrays.flat(answers["open"], bool)
         size = arrays.flat(answers["size"], np.int64)[chosen]
         self.size = np.where(size < 0, -1 - size, size) + 1
         self.at = arrays.flat(answers["at"], np.int64)[chosen]
-        self.row = np.searchsorted(docs["doc"].to_numpy(), arrays.flat(answers["doc"], np.int64)[chosen])
+        self.row = arrays.flat(answers["row"], np.int64)[chosen]
 
     def windows(self, row: int, bounds: np.ndarray, tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of those in the documents from `row` on, whose tokens start at `bounds`."""
@@ -210,11 +215,17 @@ class OpenRegions:
 
 def runs(table: pa.Table) -> dict[str, np.ndarray]:
     """The repeated runs of one chunk as arrays, without those that were only open."""
-    columns = {name: arrays.flat(table[name], np.int64) for name in ("id", "doc", "at", "size", "first_doc", "first_at")}
+    columns = {name: arrays.flat(table[name], np.int64) for name in ("id", "row", "at", "size", *_FIRST)}
     keep = columns["size"] >= 0
     return {name: values[keep] for name, values in columns.items()}
 
 
+def _places(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Chunk, id, row, position, document id and `many` of everything sent to a shard."""
+    chunk = np.repeat(table["chunk"].to_numpy(), arrays.lengths(table["id"]))
+    return chunk, *(arrays.flat(table[name], np.int64) for name in ("id", "row", "at", "doc")), arrays.flat(table["many"], bool)
+
+
 def _any(ids: np.ndarray, flags: np.ndarray) -> np.ndarray:
     """For each distinct id in order, whether any of its flags is set."""
     order = np.argsort(ids, kind="stable")
@@ -231,6 +242,5 @@ def _counting(sizes: np.ndarray) -> np.ndarray:
 
 
 def _answers(chunk: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
-    kinds = {"at": pa.int32(), "size": pa.int32(), "first_at": pa.int32(), "open": pa.bool_()}
-    table = _send(chunk, 0, {name: (values, kinds.get(name, pa.int64())) for name, values in columns.items()})
+    table = _send(chunk, 0, {name: (values, _KINDS.get(name, pa.int64())) for name, values in columns.items()})
     return table.drop_columns("chunk").rename_columns(["chunk", *columns])

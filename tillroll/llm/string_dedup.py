@@ -50,12 +50,13 @@ def remove_repeated_strings(
     """
     gram = max(1, length // 3)
     placed, shards = repeats.dealt(docs, id_column, text_column, chunk_bytes)
+    placed = placed.withColumn("doc", F.lit(0).cast("long"))  # all copies go, so none has to come first
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         left = repeats.by_doc(left)
         found = repeats.runs(right)
         whole = np.unique(found["id"].view(np.uint64))
-        opened = repeats.OpenRegions(left, right)
+        opened = repeats.OpenRegions(right)
         kept, sizes, removed, spans = [], [], [], []
         for row, data, bounds in arrays.slices(left["text"]):
             tokens, _ = _bytes(data, bounds)
