@@ -181,6 +181,23 @@ def test_licenses(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_license_headers_give_spans(spark):
+    header = """# Tally is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU {}General Public License as published by
+        # the Free Software Foundation, either version {} of the License, or
+        # (at your option) any later version."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal"""
+    texts = [header.format("", 3), header.format("", 2), header.format("Lesser ", 3), f"one two {mit} {passage(90, 30)} {header.format('', 3)}"]
+    texts.append("Some libraries use the GNU Lesser General Public License instead.")
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.find_licenses(frame).collect()}
+    assert [found[k].labels for k in range(5)] == ["gpl-3", "gpl-2", "lgpl", "gpl-3,mit", ""]
+    words = re.findall("[0-9a-z]+", texts[3].lower())
+    spans = [(span.label, words[span.start], words[span.end - 1]) for span in found[3].spans]
+    assert spans == [("mit", "permission", "files"), ("gpl-3", "free", "version")]
+
+
 def test_benchmark_items_with_changes(spark, docs, empty):
     item = passage(30, 40)
     changed = item[:50] + "#" + item[52:90] + item[91:]

@@ -16,22 +16,96 @@ from pyspark.sql import functions as F
 #: Phrases that name a licence by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Usual notices of common licences, by label.
+#: File headers and passages of the texts of common licences, by label; an empty line parts two of them.
 NOTICES = {
-    "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "apache-2": """
+        licensed under the apache license version 2 0 the license you may not use this file except in
+        compliance with the license
+
+        apache license version 2 0 january 2004 http www apache org licenses terms and conditions for use
+        reproduction and distribution 1 definitions license shall mean the terms and conditions for use
+        reproduction and distribution as defined by sections 1 through 9 of this document
+    """,
+    "bsd": """
+        redistribution and use in source and binary forms with or without modification are permitted provided
+        that the following conditions are met
+
+        redistributions of source code must retain the above copyright notice this list of conditions and the
+        following disclaimer 2 redistributions in binary form must reproduce the above copyright notice this
+        list of conditions and the following disclaimer in the documentation and or other materials provided
+        with the distribution
+    """,
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
     "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    "gpl-2": "this work is licensed under the gnu general public license version 2",
-    "gpl-3": "this work is licensed under the gnu general public license version 3",
-    "lgpl": "licensed under the gnu lesser general public license",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "gpl-2": """
+        this work is licensed under the gnu general public license version 2
+
+        free software you can redistribute it and or modify it under the terms of the gnu general public
+        license as published by the free software foundation either version 2 of the license or at your option
+        any later version
+
+        free software you can redistribute it and or modify it under the terms of the gnu general public
+        license version 2 as published by the free software foundation
+
+        the licenses for most software are designed to take away your freedom to share and change it by
+        contrast the gnu general public license is intended to guarantee your freedom to share and change free
+        software to make sure the software is free for all its users
+    """,
+    "gpl-3": """
+        this work is licensed under the gnu general public license version 3
+
+        free software you can redistribute it and or modify it under the terms of the gnu general public
+        license as published by the free software foundation either version 3 of the license or at your option
+        any later version
+
+        free software you can redistribute it and or modify it under the terms of the gnu general public
+        license version 3 as published by the free software foundation
+
+        the gnu general public license is a free copyleft license for software and other kinds of works the
+        licenses for most software and other practical works are designed to take away your freedom to share
+        and change the works
+    """,
+    "lgpl": """
+        licensed under the gnu lesser general public license
+
+        free software you can redistribute it and or modify it under the terms of the gnu lesser general
+        public license as published by the free software foundation either version 2 1 of the license or at
+        your option any later version
+
+        free software you can redistribute it and or modify it under the terms of the gnu lesser general
+        public license as published by the free software foundation either version 3 of the license or at your
+        option any later version
+
+        the licenses for most software are designed to take away your freedom to share and change it by
+        contrast the gnu general public licenses are intended to guarantee your freedom to share and change
+        free software to make sure the software is free for all its users this license the lesser general
+        public license applies to some
+
+        this version of the gnu lesser general public license incorporates the terms and conditions of version
+        3 of the gnu general public license supplemented by the additional permissions listed below
+    """,
+    "mit": """
+        permission is hereby granted free of charge to any person obtaining a copy of this software and
+        associated documentation files
+
+        to deal in the software without restriction including without limitation the rights to use copy modify
+        merge publish distribute sublicense and or sell copies of the software and to permit persons to whom
+        the software is furnished to do so subject to the following conditions the above copyright notice and
+        this permission notice shall be included in all copies or substantial portions of the software
+    """,
+    "mpl-2": """
+        this source code form is subject to the terms of the mozilla public license v 2 0
+
+        mozilla public license version 2 0 1 definitions 1 1 contributor means each individual or legal entity
+        that creates contributes to the creation of or owns covered software
+    """,
 }
 
 LONG = 4
 GAP = 10
 COVERED = 0.75
+#: Words that a span covers at least, or all of a shorter notice, so that merely naming a licence is not enough.
+LEAST = 8
 
 _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -54,9 +128,10 @@ class NoticeAutomaton:
     def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
         self.numbers: dict[bytes, int] = {}
         self.phrase_labels = list(phrases.values())
-        self.notice_labels = list(notices)
+        parts = [(label, part) for label, text in notices.items() for part in text.split("\n\n")]
+        self.notice_labels = [label for label, _ in parts]
         self.states = [_State(0, -1, -1)]
-        texts = [[self.numbers.setdefault(word, len(self.numbers)) for word in text.encode().split()] for text in [*phrases, *notices.values()]]
+        texts = [[self.numbers.setdefault(word, len(self.numbers)) for word in text.encode().split()] for text in [*phrases, *(part for _, part in parts)]]
         self.sizes = [len(text) for text in texts[len(phrases) :]]
         for text in texts:
             last = 0
@@ -107,8 +182,8 @@ class NoticeAutomaton:
             shorter = tuple((index, 0) for index, _ in self.states[state.link].phrases) if state.link > 0 else ()
             state.phrases = shorter + tuple(own.get(number, ()))
 
-    def scan(self, text: bytes) -> tuple[int, list[tuple[int, int]], dict[int, float]]:
-        """Number of words, places of phrases (phrase, first word), and the share of each notice that a chain covers."""
+    def scan(self, text: bytes) -> tuple[int, list[tuple[int, int]], list[tuple[int, int, str]], float]:
+        """Number of words, places of phrases (phrase, last word), spans that cover a notice, and the largest share covered of any."""
         words = _WORDS.findall(text.lower())
         states, places, runs, state, length = self.states, [], [], 0, 0
         for place, word in enumerate(map(self.numbers.get, words)):
@@ -133,24 +208,41 @@ class NoticeAutomaton:
                     places.append((phrase, place))
         if length >= LONG:
             runs.append((len(words), length, state))
-        return len(words), places, self._chain(runs) if runs else {}
+        return len(words), places, *self._chain(runs)
 
-    def _chain(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
-        best: dict[int, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}
+    def _chain(self, runs: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int, str]], float]:
+        best, chains = 0.0, {}
+        spans: dict[tuple[int, int], tuple[int, int]] = {}
         for end, length, state in runs:
             for notice, last in self.states[state].notices.items():
-                stop, reached, covered = chains.get(notice, (-GAP - 1, 0, 0))
+                begin, stop, reached, covered = chains.get(notice, (0, -GAP - 1, 0, 0))
                 first = last - length + 1
                 if end - length - stop > GAP or last < reached:
-                    reached = covered = 0
+                    begin, reached, covered = end - length, 0, 0
                 covered += last + 1 - max(first, reached)
-                chains[notice] = (end, last + 1, covered)
-                best[notice] = max(best.get(notice, 0.0), covered / self.sizes[notice])
-        return best
+                chains[notice] = (begin, end, last + 1, covered)
+                best = max(best, covered / self.sizes[notice])
+                if covered >= max(COVERED * self.sizes[notice], min(LEAST, self.sizes[notice])):
+                    spans[notice, begin] = (covered, end)
+        return self._clearest(spans), best
+
+    def _clearest(self, spans: dict[tuple[int, int], tuple[int, int]]) -> list[tuple[int, int, str]]:
+        """Spans in order, without those that lie mostly in one that covers more: notices of related licences share much of their words."""
+        kept: list[tuple[int, int, int, str]] = []
+        for (notice, begin), (covered, end) in sorted(spans.items(), key=lambda span: (-span[1][0], span[0])):
+            label = self.notice_labels[notice]
+            within = (
+                2 * (min(end, other_end) - max(begin, other)) > end - begin and (more > covered or name == label)
+                for more, other, other_end, name in kept
+            )
+            if not any(within):
+                kept.append((covered, begin, end, label))
+        return sorted(span[1:] for span in kept)
 
 
-_FOUND = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+_FOUND = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
+_FOUND += "spans array<struct<start: long, end: long, label: string>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("label", pa.string())]))
 
 
 def find_licenses(
@@ -166,7 +258,8 @@ def find_licenses(
     Words are runs of digits, letters and non-ASCII characters, lower-cased (A-Z). n_base
     counts the places of the phrases, overlapping ones too; first_word and last_word are
     their smallest and largest start, or null. `labels` adds each notice of which a chain of
-    runs of four words or more covers three quarters. The score is the largest covered
+    runs of four words or more covers three quarters and eight words; `spans` has the first word, the word
+    after the last, and the label of each such chain. The score is the largest covered
     share, and 1 where a phrase stands. A null text has no words, empty labels and score 0.
     """
     sizes = [len(phrase.split()) for phrase in phrases]
@@ -176,17 +269,17 @@ def find_licenses(
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                count, places, shares = automaton.scan((text.as_py() or "").encode())
+                count, places, spans, share = automaton.scan((text.as_py() or "").encode())
                 starts = [end - sizes[phrase] + 1 for phrase, end in places]
                 base = {automaton.phrase_labels[phrase] for phrase, _ in places}
-                more = {automaton.notice_labels[notice] for notice, share in shares.items() if share >= COVERED}
-                score = 1.0 if base else max(shares.values(), default=0.0)
+                more = {label for _, _, label in spans}
+                score = 1.0 if base else share
                 first, last = (min(starts), max(starts)) if starts else (None, None)
-                rows.append((count, len(places), first, last, ",".join(sorted(base)), ",".join(sorted(base | more)), min(score, 1.0)))
-            kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+                rows.append((count, len(places), first, last, ",".join(sorted(base)), ",".join(sorted(base | more)), min(score, 1.0), spans))
+            kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), _SPANS]
             columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *columns], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+                [batch["doc_id"], *columns], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans"]
             )
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(find, _FOUND)
@@ -194,4 +287,4 @@ def find_licenses(
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named in every document."""
-    return find_licenses(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
+    return find_licenses(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")).drop("spans")
