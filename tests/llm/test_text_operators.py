@@ -258,3 +258,22 @@ def test_pieces_match_the_models_own_library(spark, docs, rows):
     assert texts == {doc: text or "" for doc, text, *_ in rows}
     odd = ["  two  spaces ", "line\n\nbreak", "<s> 日本 🙂", "a\x00b"]
     assert [ids.tolist() for ids in piece_tokenizer.PieceCodec(data).encode(odd)] == own.encode(odd)
+
+
+def test_near_duplicates_among_texts_that_share_a_long_passage(spark):
+    """Thousands of texts hold one passage; few are linked, some only over others."""
+    shared = passage(900, 60).split()
+    texts = [" ".join(shared + passage(1000 + k, 14 + k % 30).split()) for k in range(1500)]
+    texts += [" ".join(shared + passage(1000 + k, 14 + k % 30).split()[: -1 - k % 6]) for k in range(0, 1500, 25)]
+    texts += [" ".join(shared[k % 9 :] + passage(5000, 12).split()) for k in range(60)]
+    sets = [frozenset(zip(*(words[k:] for k in range(5)), strict=False)) for words in (text.lower().split() for text in texts)]
+    component = list(range(len(texts)))
+    for one in range(len(texts)):
+        for two in range(one):
+            if component[one] != component[two]:
+                common = len(sets[one] & sets[two])
+                if 100 * common >= 75 * (len(sets[one]) + len(sets[two]) - common):
+                    low, high = sorted((component[one], component[two]))
+                    component = [low if c == high else c for c in component]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6))
+    assert [row.component_id for row in found.orderBy("doc_id").collect()] == component

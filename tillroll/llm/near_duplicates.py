@@ -3,9 +3,14 @@
 One pass gives each document's shingle set a signature: under every permutation both
 the smallest and the largest value, so that half the hash evaluations fill it. Bands
 of the signature name buckets; two sets with the wanted similarity share none with a
-probability of about one in a million. Sets in a bucket are compared in full with its
-first members, a few more each time, until every bucket lies within one component or
-has no uncompared pair. Equal sets count as one, and no bucket is expanded into pairs.
+probability of about one in a million. Each set is first compared in full with one
+member of its buckets, which settles groups of copies. Equal sets count as one.
+
+Buckets that still hold several components may be crowded with texts that share a long
+passage and yet are not alike. Their sets are dealt anew, by their rarest shingles: two
+sets that share 75 % must share one of so few of those that texts with enough words of
+their own no longer meet. The new buckets are compared until each lies within one
+component or has no uncompared pair, starting from its smaller components.
 """
 
 from __future__ import annotations
@@ -132,6 +137,8 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
         if not new.isEmpty():
             found = components(new if found is None else new.union(found.select("node", "component")))
         active = _open_buckets(active, found, centers)
+        if not centers:
+            active = _rare_buckets(active, texts)
         centers = max(4, 4 * centers)
     same = sets.select("left", "right", F.col("doc").alias("node"))
     if found is not None:
@@ -147,11 +154,54 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     )
 
 
+def _shingles(batches):
+    for batch in batches:
+        sets = list(shingle_sets(batch["text"], WORDS))
+        docs = np.repeat(batch["doc"].to_numpy(), [len(shingles) for shingles in sets])
+        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))], ["doc", "shingle"])
+
+
+def _rare_buckets(active: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members of open buckets under those of their rarest shingles that a set like theirs must share.
+
+    With its shingles in one order for all, rarest first, a set of size n shares at most
+    n - p with another if the first one they share is its p-th. Sets of sizes n and m are
+    linked only if they share 3/7 of n + m, so later places need no bucket. Sizes are
+    taken in steps of 5 %, and a bucket is for two steps, its own and the other set's.
+    """
+    docs = active.select("doc", "n_shingles", "component").distinct()
+    shingles = texts.join(docs.select("doc"), "doc", "left_semi").mapInArrow(_shingles, "doc long, shingle long")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = shingles.join(shared, "shingle").join(docs, "doc")
+    by_doc = Window.partitionBy("doc")
+    alone = F.col("n_shingles") - F.count("*").over(by_doc)
+    ranked = ranked.withColumn("place", alone + F.row_number().over(by_doc.orderBy("n", "shingle")) - 1).where("7 * place <= 4 * n_shingles")
+    step = F.floor(F.log("n_shingles") / np.log(1.05))
+    others = ranked.withColumn("step", step).withColumn("other", F.explode(F.sequence(F.col("step") - 6, F.col("step") + 6)))
+    near = others.where(7 * F.col("place") <= 4 * F.col("n_shingles") - 3 * F.floor(F.pow(F.lit(1.05), "other")))
+    bucket = F.xxhash64("shingle", F.least("step", "other"), F.greatest("step", "other"))
+    return _several(near.select("doc", "n_shingles", bucket.alias("bucket"), "component"))
+
+
+def _several(active: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one component."""
+    active = stored(active)
+    several = active.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return stored(active.join(several.select("bucket"), "bucket", "left_semi"))
+
+
+def _centers(active: DataFrame, centers: int) -> DataFrame:
+    """The first `centers` members of each bucket, those of its largest component last."""
+    sizes = active.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    order = Window.partitionBy("bucket").orderBy(F.col("component") == F.col("largest"), "doc")
+    return active.join(largest, "bucket").withColumn("place", F.row_number().over(order)).where(F.col("place") <= centers)
+
+
 def _candidates(active: DataFrame, centers: int) -> DataFrame:
-    """Pairs to compare: every member of a bucket with its first `centers` ones; with 0, only one pair for each document."""
+    """Pairs to compare: every member of a bucket with `centers` of them; with 0, only one pair for each document."""
     if centers:
-        order = Window.partitionBy("bucket").orderBy("doc")
-        chosen = active.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centers)
+        chosen = _centers(active, centers)
     else:
         chosen = active.groupBy("bucket").agg(F.min_by(F.struct("doc", "n_shingles", "component"), "doc").alias("c")).select("bucket", "c.*")
     chosen = chosen.select(
@@ -159,26 +209,22 @@ def _candidates(active: DataFrame, centers: int) -> DataFrame:
     )
     near = (
         active.join(chosen, "bucket")
-        .where("center < doc and component <> center_component")
+        .where("component <> center_component")
         .where(100 * F.least("n_shingles", "size") >= PERCENT * F.greatest("n_shingles", "size"))
     )
     if centers:
-        return near.select("doc", "center").distinct()
-    return near.groupBy("doc").agg(F.min("center").alias("center"))
+        return near.select(F.greatest("doc", "center").alias("doc"), F.least("doc", "center").alias("center")).distinct()
+    return near.where("center < doc").groupBy("doc").agg(F.min("center").alias("center"))
 
 
 def _open_buckets(active: DataFrame, found: DataFrame | None, centers: int) -> DataFrame:
     """Members that may still be linked with another component, without the centers that all were compared with."""
     if centers:
-        order = Window.partitionBy("bucket").orderBy("doc")
-        done = active.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centers).select("bucket", "doc")
-        active = active.join(done, ["bucket", "doc"], "left_anti")
-    now = active
+        active = active.join(_centers(active, centers).select("bucket", "doc"), ["bucket", "doc"], "left_anti")
     if found is not None:
-        now = active.drop("component").join(found.withColumnRenamed("node", "doc"), "doc", "left")
-        now = now.withColumn("component", F.coalesce("component", "doc"))
-    several = now.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    return stored(now.join(several.select("bucket"), "bucket", "left_semi"))
+        active = active.drop("component").join(found.withColumnRenamed("node", "doc"), "doc", "left")
+        active = active.withColumn("component", F.coalesce("component", "doc"))
+    return _several(active)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
