@@ -103,3 +103,11 @@ def test_raw_split_on_unicode_space(spark):
 def test_split_on_single_space_keeps_empty(spark):
     parts = _values(spark, [" a  b ", ""], text.split_on_space)
     assert parts == [["", "a", "", "b", ""], [""]]
+
+
+def test_money_is_rounded_from_the_exact_value(spark):
+    values = [2.675, 1.005, 0.125, 0.375, -2.675, -0.125, 1.115, 0.285, 1234567.895, 12.0, 0.0, -4.1, 98765432109.5, None]
+    rows = spark.createDataFrame([(k, value) for k, value in enumerate(values)], "k int, value double").orderBy("k")
+    found = [tuple(row) for row in rows.select(cleaning.format_money("value"), cleaning.format_money("value", "%.1f")).collect()]
+    assert found[:-1] == [(f"{value:.2f}", f"{value:.1f}") for value in values[:-1]]
+    assert found[-1] == (None, None)

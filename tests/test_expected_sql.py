@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tillroll import jobs
-from tillroll.plans import audits_sql, daily_job_sql, reports_sql, sales_sql, shop_sql, words_sql
+from tillroll.plans import audits_sql, baskets_sql, customers_sql, daily_job_sql, reports_sql, sales_sql, shop_sql, words_sql
 
 from stored_tables import as_rows, duck, tables_dir
 
@@ -69,6 +69,14 @@ CASES = {
     "inline_table": audits_sql.INLINE_TABLE_SQL,
     "rejected_items_by_sku": audits_sql.REJECTED_ITEMS_BY_SKU_SQL,
     "refunds_without_paid_order": audits_sql.REFUNDS_WITHOUT_PAID_ORDER_SQL,
+    "customer_history": customers_sql.CUSTOMER_HISTORY_SQL,
+    "city_name_dictionary": customers_sql.CITY_NAME_DICTIONARY_SQL,
+    "weekly_customer_retention": customers_sql.WEEKLY_CUSTOMER_RETENTION_SQL,
+    "also_bought_products": baskets_sql.ALSO_BOUGHT_PRODUCTS_SQL,
+    "over_refunded_orders": baskets_sql.OVER_REFUNDED_ORDERS_SQL,
+    "reversed_paid_orders": baskets_sql.REVERSED_PAID_ORDERS_SQL,
+    "report_revenue_coverage": baskets_sql.REPORT_REVENUE_COVERAGE_SQL,
+    "daily_city_sales_changes": baskets_sql.DAILY_CITY_SALES_CHANGES_SQL,
 }
 
 # On the odd tables some active customers' surviving records carry an
@@ -85,6 +93,7 @@ FAILS_ON_ODD = {
     "publish_replace_tables",
     "daily_summary_csv",
     "daily_summary_by_day",
+    "daily_city_sales_changes",
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import glob
 import json
 import os
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.quality import MissingFieldError
 from tillroll.plans import daily_job, sales
+from tillroll.sinks import delivery
 from tillroll.sinks import files as sinks
 from tillroll.sources import files as sources
 
@@ -86,7 +88,8 @@ def test_summary_csv_text(spark, scratch):
         "date string, city string, channel string, orders_count bigint, unique_customers bigint, "
         "items_sold bigint, gross_revenue_eur double, refunds_eur double, net_revenue_eur double",
     )
-    path = sinks.write_csv_export(report, f"{scratch}/daily_summary_all", sales.DAILY_KEYS, daily_job.MONEY_COLUMNS)
+    path = f"{scratch}/summary"
+    sinks.write_csv_export(report, path, **daily_job.csv_layout())
     assert part_text(path) == (
         "date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur\n"
         ';"Saint;Jean";;2;1;3;1.50;;1.50\n'
@@ -102,17 +105,22 @@ def test_by_day_files_and_rerun(spark, scratch):
            "items_sold bigint, gross_revenue_eur double, refunds_eur double, net_revenue_eur double"
     rows = [("2025-03-01", "A", "x", 1, 1, 1, 1.0, 0.0, 1.0), ("2025-03-02", "B", "y", 1, 1, 1, 2.0, 0.0, 2.0),
             (None, "C", "z", 1, 1, 1, 3.0, 0.0, 3.0)]
-    folder = f"{scratch}/daily_summary_by_day"
-    first = sinks.write_csv_by_day(spark.createDataFrame(rows, cols), folder, "date", sales.DAILY_KEYS,
-                                   daily_job.MONEY_COLUMNS)
-    days = sorted(os.path.basename(p) for p in glob.glob(f"{first}/daily_summary=*"))
-    assert days == ["daily_summary=20250301", "daily_summary=20250302"]
-    assert part_text(f"{first}/daily_summary=20250301").splitlines()[1] == "2025-03-01;A;x;1;1;1;1.00;0.00;1.00"
-    sinks.write_csv_by_day(spark.createDataFrame(rows[:1], cols), folder, "date", sales.DAILY_KEYS, daily_job.MONEY_COLUMNS)
-    current = sinks.current_version_path(spark, folder)
-    assert sorted(os.path.basename(p) for p in glob.glob(f"{current}/daily_summary=*")) == ["daily_summary=20250301"]
-    back = sinks.read_csv_by_day(spark, current, sales.DAILY_COLUMNS).collect()
+    folder = f"{scratch}/out"
+    write(f"{folder}/notes.csv", "kept by someone else")
+
+    def export(number: int, run_id: str) -> list[str]:
+        staged = delivery.stage_days(spark.createDataFrame(rows[:number], cols), folder, run_id, **daily_job.csv_layout())
+        delivery.deliver(spark, folder, staged, delivery.DAY_FILE, run_id)
+        return sorted(name for name in os.listdir(folder) if name[0] not in "._")
+
+    assert export(3, "one") == ["daily_summary_20250301.csv", "daily_summary_20250302.csv", "notes.csv"]
+    assert open(f"{folder}/daily_summary_20250301.csv").read().splitlines()[1] == "2025-03-01;A;x;1;1;1;1.00;0.00;1.00"
+    assert export(1, "two") == ["daily_summary_20250301.csv", "notes.csv"]
+    assert sorted(name for name in os.listdir(f"{folder}/_earlier/two") if name[0] != ".") == ["daily_summary_20250301.csv", "daily_summary_20250302.csv"]
+    back = sinks.read_csv_by_day(spark, delivery.day_files(spark, folder), sales.DAILY_COLUMNS).collect()
     assert [(r.day_token, r.date) for r in back] == [("20250301", "2025-03-01")]
+    assert export(0, "three") == ["notes.csv"]
+    assert sinks.read_csv_by_day(spark, delivery.day_files(spark, folder), sales.DAILY_COLUMNS).count() == 0
 
 
 def test_tables_replace_and_exist_when_empty(spark, scratch):
@@ -142,18 +150,24 @@ def test_rejects_round_trip_types(spark, scratch):
             [("O", None, "web", "x", "paid", [("", "2", "-1.5")], "f", 3)], sources.ORDERS_SCHEMA
         )
     )
-    path = sinks.write_rejects(sales.publish_lines(sales.rejected_lines(lines)), f"{scratch}/rejects_items")
+    path = f"{scratch}/rejects"
+    sinks.write_rejects(sales.publish_lines(sales.rejected_lines(lines)), path)
     assert open(glob.glob(f"{path}/part-*")[0]).read().splitlines()[0].startswith("order_id;customer_id;channel")
     row = sinks.read_rejects(spark, path).first()
     assert (row.customer_id, row.item_sku, row.item_qty, row.item_unit_price, row.record_pos) == (None, "", 2, -1.5, 3)
 
 
+def seen(folder: str) -> list[str]:
+    return sorted(name for name in os.listdir(folder) if name[0] not in "._")
+
+
 def test_sales_job_end_to_end_and_rerun(spark, scratch):
     inputs, out, target = f"{scratch}/in", f"{scratch}/out", f"{scratch}/tables"
     write_small_month(inputs)
-    settings = daily_job.SalesJobSettings(input_dir=inputs, output_dir=out, table_target=target)
+    spark.sql("CREATE SCHEMA IF NOT EXISTS month_end")
+    settings = daily_job.SalesJobSettings(input_dir=inputs, output_dir=out, table_target=target, catalog_schema="month_end")
     result = daily_job.run_sales_job(spark, settings)
-    assert part_text(result.summary_csv_path) == (
+    assert open(result.summary_csv_path).read() == (
         "date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur\n"
         "2025-03-14;Brest;marketplace;1;1;1;55.50;-5.00;50.50\n"
         "2025-03-14;Nantes;phone;1;1;3;12.75;0.00;12.75\n"
@@ -162,41 +176,30 @@ def test_sales_job_end_to_end_and_rerun(spark, scratch):
     rejects = sinks.read_rejects(spark, result.rejects_path).collect()
     assert [(r.order_id, r.item_sku) for r in rejects] == [("B-204", "VOID")]
     assert sinks.read_table(spark, target, "orders_clean").count() == 3
-    days = sorted(os.path.basename(p) for p in glob.glob(f"{result.summary_by_day_path}/daily_summary=*"))
-    assert days == ["daily_summary=20250314", "daily_summary=20250315"]
+    days = ["daily_summary_20250314.csv", "daily_summary_20250315.csv"]
+    assert seen(out) == [*days, "daily_summary_all.csv", "rejects_items.csv"]
+    found = delivery.delivered(spark, out, "month_end").collect()
+    rows = {"daily_summary_20250314.csv": 2, "daily_summary_20250315.csv": 1, "daily_summary_all.csv": 3, "rejects_items.csv": 1}
+    assert sorted(map(tuple, found)) == [*(("file", *row) for row in rows.items()), ("table", "daily_city_sales", 3), ("table", "orders_clean", 3)]
     # A rerun without the second day leaves nothing that only that day produced.
     fewer = f"{scratch}/in-fewer"
     write_small_month(fewer, with_second_day=False)
-    again = daily_job.run_sales_job(
-        spark, daily_job.SalesJobSettings(input_dir=fewer, output_dir=out, table_target=target)
-    )
+    again = daily_job.run_sales_job(spark, dataclasses.replace(settings, input_dir=fewer))
     assert sinks.read_table(spark, target, "daily_city_sales").count() == 2
-    assert sinks.current_version_path(spark, f"{out}/daily_summary_by_day") == again.summary_by_day_path
-    days = sorted(os.path.basename(p) for p in glob.glob(f"{again.summary_by_day_path}/daily_summary=*"))
-    assert days == ["daily_summary=20250314"]
-
-
-def test_rerun_without_rejects_and_day_files_add_up(spark, scratch):
-    out, target = f"{scratch}/out", f"{scratch}/tables"
-    first_in = f"{scratch}/in"
-    write_small_month(first_in)
-    first = daily_job.run_sales_job(spark, daily_job.SalesJobSettings(first_in, out, target))
-    assert sinks.read_rejects(spark, first.rejects_path).count() == 1
-    summary = {tuple(r) for r in sinks.read_csv_export(spark, first.summary_csv_path, sales.DAILY_COLUMNS).collect()}
-    by_day = sinks.read_csv_by_day(spark, first.summary_by_day_path, sales.DAILY_COLUMNS).collect()
+    assert spark.read.table("month_end.daily_city_sales").count() == 2
+    assert seen(out) == [days[0], "daily_summary_all.csv", "rejects_items.csv"]
+    assert again.day_csv_paths == [f"{out}/{days[0]}"]
+    assert sinks.read_rejects(spark, again.rejects_path).count() == 0
+    assert {tuple(r)[2] for r in delivery.delivered(spark, out, "month_end").where("kind = 'table'").collect()} == {2}
+
+
+def test_day_files_add_up(spark, scratch):
+    write_small_month(f"{scratch}/in")
+    result = daily_job.run_sales_job(spark, daily_job.SalesJobSettings(f"{scratch}/in", f"{scratch}/out", f"{scratch}/tables"))
+    summary = {tuple(r) for r in sinks.read_csv_export(spark, result.summary_csv_path, sales.DAILY_COLUMNS).collect()}
+    by_day = sinks.read_csv_by_day(spark, result.day_csv_paths, sales.DAILY_COLUMNS).collect()
     assert {tuple(r)[1:] for r in by_day} == {row for row in summary if row[0] != ""}
     assert all(r.day_token == r.date.replace("-", "") for r in by_day)
-    # A second month of inputs with no negative price: the current quarantine is empty.
-    clean_in = f"{scratch}/in-clean"
-    write(f"{clean_in}/customers.csv", "customer_id,city,is_active\nC,Sète,1\n")
-    write(f"{clean_in}/refunds.csv", "order_id,amount,created_at\n")
-    write(f"{clean_in}/orders_2025-03-05.json", json.dumps([order("A", "C", "web", "2025-03-05", "paid", [("s", 1, 2.0)])]))
-    daily_job.run_sales_job(spark, daily_job.SalesJobSettings(clean_in, out, target))
-    current = sinks.current_version_path(spark, f"{out}/rejects_items")
-    assert current != first.rejects_path and sinks.read_rejects(spark, current).count() == 0
-    assert [tuple(r) for r in sinks.read_table(spark, target, "daily_city_sales").collect()] == [
-        ("2025-03-05", "Sète", "web", 1, 1, 1, 2.0, 0.0, 2.0)
-    ]
 
 
 def test_sales_job_fails_before_writing_without_item_fields(spark, scratch):
@@ -221,7 +224,7 @@ def test_sales_job_fails_without_exports(spark, scratch):
 
 
 def test_inferred_csv_types(spark, scratch):
-    write(f"{scratch}/refunds.csv", "order_id,amount,created_at\nO1,-2.50,2025-03-03\nO2,error,2025-03-05\n")
+    write(f"{scratch}/refunds.csv", "order_id,amount,created_at\nZ-81,-7.15,2025-04-11\nZ-82,unknown,2025-04-19\nZ-83,-30,2025-04-20\n")
     df = sources.scan_csv_inferred(spark, f"{scratch}/refunds.csv")
     got = [(r.column_name, r.data_type) for r in sources.schema_table(df, "refunds.csv").collect()]
     assert got == [("order_id", "STRING"), ("amount", "STRING"), ("created_at", "DATE")]
@@ -257,6 +260,9 @@ def test_catalog_table_replace_and_read_by_name(spark, scratch):
     sinks.publish_catalog_table(rows.union(rows), "orders_clean_catalog", scratch)
     assert sources.scan_parquet_table(spark, "orders_clean_catalog").count() == 2
     assert os.path.exists(f"{first}/_SUCCESS")  # the earlier version is kept, not deleted
+    with pytest.raises(ValueError, match="other columns"):
+        sinks.publish_catalog_table(rows.drop("items_sold"), "orders_clean_catalog", scratch)
+    assert sources.scan_parquet_table(spark, "orders_clean_catalog").count() == 2
     spark.createDataFrame([(1,)], "x int").write.saveAsTable("managed_elsewhere")
     with pytest.raises(ValueError):
         sinks.publish_catalog_table(rows, "managed_elsewhere", scratch)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tillroll.operators import relational
-from tillroll.plans import shop, words
-from tillroll.sources.files import inline_table
+from tillroll.plans import audits, shop, words
+from tillroll.sources.files import ORDERS_SCHEMA, inline_table
 
 
 def ints(spark, values):
@@ -105,3 +105,14 @@ def test_keep_first_count_and_cast(spark):
     counts = {r.k: r["count"] for r in relational.count_by_key(df, "k").collect()}
     assert counts == {"a": 2, "b": 1, None: 2}
     assert [r[0] for r in df.select(cast_to_string("v")).orderBy("v").collect()] == ["1", "2", "3", "4", "5"]
+
+
+def test_very_large_and_small_prices_count(spark):
+    lines = spark.createDataFrame([("Lyon", 2, 2e13), ("Lyon", 1, 0.5), ("Metz", 3, 1e-7), ("Metz", None, 4.0)], "city string, quantity long, unit_price double")
+    assert [tuple(row) for row in shop.city_revenue(lines).collect()] == [("Lyon", 4e13 + 0.5), ("Metz", 3e-7)]
+
+
+def test_coercion_audit_reports_prices_that_would_stop_the_job(spark):
+    items = [("a", "1", "1e20"), ("a", "9999999999", "-1e20"), ("a", "x", "y")]
+    orders = spark.createDataFrame([("O", "C", "web", "2025-03-01", "paid", items, "f", 0)], ORDERS_SCHEMA)
+    assert tuple(audits.item_coercion_report(orders).first()) == ("f", 3, 1, 0, 1, 1)

@@ -7,6 +7,8 @@ on the executors. None of them needs to know the whole table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
@@ -184,9 +186,29 @@ def day_token(date_text: Column | str) -> Column:
 
 
 def format_money(c: Column | str, fmt: str = "%.2f") -> Column:
-    """Printf-formatted money text; null stays null (an empty CSV field)."""
-    col = _col(c)
-    return F.when(col.isNotNull(), F.format_string(fmt, col.cast("double")))
+    """Printf-formatted money text; null stays null (an empty CSV field).
+
+    ``%.Nf`` rounds the exact value of the double to the nearest, so 2.675, which is
+    stored as slightly less, gives 2.67. A true tie goes to the even digit.
+    """
+    value = _col(c).cast("double")
+    digits = re.fullmatch(r"%\.([0-6])f", fmt)
+    text = F.format_string(fmt, value)
+    if digits:
+        scale = 10 ** int(digits[1])
+        # value * scale as a rounded product and its exact error, from halves that multiply exactly.
+        product = value * F.lit(float(scale))
+        spread = value * F.lit(134217729.0)
+        high = spread - (spread - value)
+        error = (high * F.lit(float(scale)) - product) + (value - high) * F.lit(float(scale))
+        below = F.floor(product)
+        rest = product - below
+        up = (rest > 0.5) | ((rest == 0.5) & ((error > 0) | ((error == 0) & (below % 2 != 0))))
+        units = (below + F.when(up, 1).otherwise(0)).cast("decimal(38,0)")
+        exact = (units.cast("decimal(28,0)") / F.lit(scale).cast("decimal(8,0)")).cast(f"decimal(30,{digits[1]})").cast("string")
+        # Larger doubles have no digits left to round.
+        text = F.when(F.abs(value) < 1e9, exact).otherwise(text)
+    return F.when(value.isNotNull(), text)
 
 
 def cast_to_string(c: Column | str) -> Column:

@@ -6,9 +6,10 @@ tables as ``<name>.parquet`` (``orders_raw``, ``customers_raw``,
 returns a DataFrame. The jobs only wire tables to the plan functions; all
 logic lives in :mod:`tillroll.plans`.
 
-Jobs that publish (tables, quarantine, exports, text files) write a new run
-folder under the session's output root (:func:`tillroll.sinks.files.output_root`)
-and return what they wrote, read back.
+Jobs that publish (tables, quarantine, exports) replace what their last run left
+in the same place, a folder under the session's output root
+(:func:`tillroll.sinks.files.output_root`), and return what they wrote, read back.
+They stop before writing anything when the item lines lack a required field.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import quality, relational
-from tillroll.plans import audits, daily_job, reports, sales, shop, words
+from tillroll.plans import audits, baskets, daily_job, reports, sales, shop, words
+from tillroll.plans import customers as customer_plans
+from tillroll.sinks import delivery
 from tillroll.sinks import files as sinks
 from tillroll.sources import files
 from tillroll.sources.files import TableFolder
@@ -44,12 +47,13 @@ def kept_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the quarantine (';' separated, header, no array column) and returns it read back."""
+    """Replaces rejects_items.csv (';' separated, header, no array column) and returns it read back."""
     t = _tables(spark, tables_dir)
-    lines = sales.order_item_lines(sales.paid_orders(t.orders_raw))
-    folder = sinks.run_folder(spark, "rejects_items")
-    path = sinks.write_rejects(sales.publish_lines(sales.rejected_lines(lines)), folder)
-    return sinks.read_rejects(spark, path)
+    daily_job.check_item_fields(t.orders_raw)
+    rejects = sales.publish_lines(sales.rejected_lines(sales.order_item_lines(sales.paid_orders(t.orders_raw))))
+    folder, run_id = sinks.output_folder(spark, "exports"), sinks.new_run_id()
+    delivery.deliver(spark, folder, delivery.stage_rejects(rejects, folder, run_id), delivery.REJECTS_FILE, run_id)
+    return sinks.read_rejects(spark, f"{folder}/{delivery.REJECTS_FILE}")
 
 
 def first_line_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,23 +84,26 @@ def refund_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.refund_totals(_tables(spark, tables_dir).refunds_raw)
 
 
-def _published(spark: SparkSession, tables_dir: str, publish_times: int = 1) -> str:
+def _checked_tables(spark: SparkSession, tables_dir: str) -> TableFolder:
     t = _tables(spark, tables_dir)
     daily_job.check_item_fields(t.orders_raw)
-    target = sinks.run_folder(spark, "tables")
-    for _ in range(publish_times):
-        daily_job.publish_sales_tables(t.orders_raw, t.customers_raw, t.refunds_raw, target)
-    return target
+    return t
 
 
 def orders_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replaces the orders_clean (and daily_city_sales) tables and returns orders_clean read back."""
-    return sinks.read_table(spark, _published(spark, tables_dir), "orders_clean")
+    """Replaces the orders_clean table and returns it read back."""
+    t = _checked_tables(spark, tables_dir)
+    path = sinks.publish_table(sales.orders_clean(t.orders_raw, t.customers_raw), sinks.output_folder(spark, "tables"), "orders_clean")
+    return spark.read.parquet(path)
 
 
 def publish_replace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes both tables twice into one target; the second write replaces the first."""
-    return sinks.read_table(spark, _published(spark, tables_dir, publish_times=2), "orders_clean")
+    t = _checked_tables(spark, tables_dir)
+    target = sinks.output_folder(spark, "tables")
+    for _ in range(2):
+        path, _ = daily_job.publish_sales_tables(t.orders_raw, t.customers_raw, t.refunds_raw, target)
+    return spark.read.parquet(path)
 
 
 def orders_with_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,8 +112,10 @@ def orders_with_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replaces the daily_city_sales (and orders_clean) tables and returns the report read back."""
-    return sinks.read_table(spark, _published(spark, tables_dir), "daily_city_sales")
+    """Replaces the daily_city_sales table and returns it read back."""
+    _checked_tables(spark, tables_dir)
+    report = daily_city_sales_report(spark, tables_dir)
+    return spark.read.parquet(sinks.publish_table(report, sinks.output_folder(spark, "tables"), "daily_city_sales"))
 
 
 def daily_city_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,26 +124,27 @@ def daily_city_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.daily_city_sales(t.orders_raw, t.customers_raw, t.refunds_raw)
 
 
-def _exports(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    report = daily_city_sales_report(spark, tables_dir)
-    return daily_job.export_daily_summary(report, sinks.run_folder(spark, "exports"))
-
-
 def daily_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes daily_summary_all and returns its data lines as text fields."""
-    summary, _ = _exports(spark, tables_dir)
-    return sinks.read_csv_export(spark, summary, sales.DAILY_COLUMNS)
+    """Replaces daily_summary_all.csv and returns its data lines as text fields."""
+    _checked_tables(spark, tables_dir)
+    folder, run_id = sinks.output_folder(spark, "exports"), sinks.new_run_id()
+    staged = delivery.stage_summary(daily_city_sales_report(spark, tables_dir), folder, run_id, **daily_job.csv_layout())
+    delivery.deliver(spark, folder, staged, delivery.SUMMARY_FILE, run_id)
+    return sinks.read_csv_export(spark, f"{folder}/{delivery.SUMMARY_FILE}", sales.DAILY_COLUMNS)
 
 
 def daily_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes one CSV per date and returns every data line with its file's day token."""
-    _, by_day = _exports(spark, tables_dir)
-    return sinks.read_csv_by_day(spark, by_day, sales.DAILY_COLUMNS)
+    """Replaces the daily_summary_YYYYMMDD.csv files and returns every data line with its file's day token."""
+    _checked_tables(spark, tables_dir)
+    folder, run_id = sinks.output_folder(spark, "exports"), sinks.new_run_id()
+    staged = delivery.stage_days(daily_city_sales_report(spark, tables_dir), folder, run_id, **daily_job.csv_layout())
+    delivery.deliver(spark, folder, staged, delivery.DAY_FILE, run_id)
+    return sinks.read_csv_by_day(spark, delivery.day_files(spark, folder), sales.DAILY_COLUMNS)
 
 
 def write_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes text_lines.value as text part files in a new folder and returns the lines read back."""
-    folder = sinks.run_folder(spark, "text_lines")
+    folder = f"{sinks.output_folder(spark, 'text_lines')}/{sinks.new_run_id()}"
     sinks.write_text_lines(_tables(spark, tables_dir).text_lines, folder)
     return files.scan_text(spark, folder)
 
@@ -157,7 +167,10 @@ def sales_etl_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def required_item_fields_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.required_item_fields(_tables(spark, tables_dir).orders_raw)
+    """Presence of the required item fields; fails when one is missing or never filled."""
+    check = audits.required_item_fields(_tables(spark, tables_dir).orders_raw)
+    quality.require_ok(check, "item fields")
+    return check
 
 
 # --- audits of the raw inputs ------------------------------------------------------------
@@ -235,6 +248,53 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.approx_order_value_quantiles(t.orders_raw, t.customers_raw)
 
 
+# Days of the two stored customer exports, and the last order file of the earlier day.
+EARLIER_DAY, LATER_DAY = "2025-03-30", "2025-03-31"
+EARLIER_LAST_FILE = f"orders_{EARLIER_DAY}.json"
+
+
+def daily_city_sales_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in the daily report since the run of the day before."""
+    t = _tables(spark, tables_dir)
+    orders_then = t.orders_raw.where(F.col("source_file") <= EARLIER_LAST_FILE)
+    earlier = sales.daily_city_sales(orders_then, t.customers_earlier_raw, t.refunds_raw)
+    return audits.report_changes(earlier, daily_city_sales_report(spark, tables_dir))
+
+
+def report_revenue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return audits.revenue_coverage(t.orders_raw, t.customers_raw)
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies both customer exports in turn to a new stored history and returns it."""
+    t = _tables(spark, tables_dir)
+    target = f"{sinks.output_folder(spark, 'histories')}/{sinks.new_run_id()}"
+    customer_plans.apply_export(spark, target, t.customers_earlier_raw, EARLIER_DAY)
+    return spark.read.parquet(customer_plans.apply_export(spark, target, t.customers_raw, LATER_DAY))
+
+
+def city_name_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_plans.city_name_dictionary(_tables(spark, tables_dir).customers_raw)
+
+
+def weekly_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_plans.weekly_retention(_tables(spark, tables_dir).orders_raw)
+
+
+def also_bought_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.also_bought(_tables(spark, tables_dir).orders_raw)
+
+
+def over_refunded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return baskets.over_refunded_orders(t.orders_raw, t.refunds_raw)
+
+
+def reversed_paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.reversed_paid_orders(_tables(spark, tables_dir).orders_raw)
+
+
 # --- set operations and joins --------------------------------------------------------------
 
 

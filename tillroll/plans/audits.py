@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import (
-    amount_or_null,
     created_date,
+    date_of_key,
     flag_from_text,
     is_paid,
     normalize_status,
@@ -95,7 +95,8 @@ def item_coercion_report(orders: DataFrame) -> DataFrame:
     """Per daily file: item lines, and how many quantities and prices were zeroed, truncated or negative."""
     lines = orders.select("source_file", F.explode("items").alias("item"))
     qty_number = number_text(F.col("item.qty")).try_cast("double")
-    price = amount_or_null(F.col("item.unit_price"))
+    # As a double, since the audit must also report prices that would stop the job.
+    price = number_text(F.col("item.unit_price")).try_cast("double")
 
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
@@ -206,3 +207,57 @@ def refunds_without_paid_order(refunds: DataFrame, orders: DataFrame) -> DataFra
     )
     never_paid = probed.groupBy("order_id").agg(F.max("_paid").alias("_any_paid")).where(F.col("_any_paid") == 0)
     return refunds.join(never_paid.select("order_id"), "order_id", "left_semi").select("order_id", "amount", "created_at")
+
+
+def revenue_coverage(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Item lines of paid records by order date and outcome: reported, or the first reason why the daily report lacks them.
+
+    The line that stands for each order is found first, with what became of its customer.
+    It is then attached to its record, which is unique to it, so that neither a much
+    repeated order id nor a null one gathers its lines in one task, and every line reads
+    its outcome off its record.
+    """
+    paid = sales.paid_orders(orders)
+    first = sales.first_line_per_order(sales.kept_lines(sales.order_item_lines(paid)))
+    activity = customers.groupBy("customer_id").agg(F.max(flag_from_text("is_active")).alias("active"))
+    customer = F.when(F.col("active"), "reported").when(~F.col("active"), "inactive_customer").otherwise("unknown_customer")
+    chosen = first.join(activity, "customer_id", "left").select(
+        F.col("source_file").alias("_file"), F.col("record_pos").alias("_pos"), F.col("item_pos").alias("first_item"), customer.alias("customer_outcome")
+    )
+    same_record = F.col("source_file").eqNullSafe(F.col("_file")) & F.col("record_pos").eqNullSafe(F.col("_pos"))
+    records = paid.join(chosen, same_record, "left")
+    lines = sales.order_item_lines(records, extra=["first_item", "customer_outcome"])
+    outcome = (
+        F.when(F.col(sales.PRICE) < 0, "negative_price")
+        .when(F.col("first_item").isNull(), "repeated_record")
+        .when(F.col("item_pos") != F.col("first_item"), "further_line")
+        .otherwise(F.col("customer_outcome"))
+    )
+    return lines.groupBy(date_of_key(sales.CREATED_KEY).alias("order_date"), outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum(F.col("item_qty") * F.col(sales.PRICE)).cast("double").alias("value_eur"),
+    )
+
+
+def report_changes(old: DataFrame, new: DataFrame, rtol: float = 1e-6, atol: float = 1e-9) -> DataFrame:
+    """Rows of a daily report added, removed or changed since an earlier run, with the figures of both.
+
+    Rows match on date, city and channel, null equal to null. Figures differ beyond
+    ``atol + rtol * |new|``.
+    """
+    figures = [name for name in sales.DAILY_COLUMNS if name not in sales.DAILY_KEYS]
+    sides = [
+        report.select(*[F.col(k).alias(f"{side}{k}") for k in sales.DAILY_KEYS], *[F.col(f).alias(f"{side}{f}") for f in figures], F.lit(True).alias(f"{side}row"))
+        for side, report in (("old_", old), ("new_", new))
+    ]
+    same = [F.col(f"old_{k}").eqNullSafe(F.col(f"new_{k}")) for k in sales.DAILY_KEYS]
+    joined = sides[0].join(sides[1], same, "full")
+    differs = F.lit(False)
+    for figure in figures:
+        gap = F.abs(F.col(f"old_{figure}") - F.col(f"new_{figure}"))
+        differs = differs | (gap > atol + rtol * F.abs(F.col(f"new_{figure}")))
+    change = F.when(F.col("old_row").isNull(), "added").when(F.col("new_row").isNull(), "removed").when(differs, "changed")
+    keys = [F.coalesce(f"new_{k}", f"old_{k}").alias(k) for k in sales.DAILY_KEYS]
+    pairs = [f"{side}{figure}" for figure in figures for side in ("old_", "new_")]
+    return joined.select(*keys, change.alias("change"), *pairs).where("change is not null")

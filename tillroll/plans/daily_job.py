@@ -2,10 +2,10 @@
 
 ``run_sales_job`` reads the customer and refund exports and a month of
 daily order files, checks the item fields, quarantines rejected lines,
-replaces the ``orders_clean`` and ``daily_city_sales`` tables and writes the
-CSV exports. Every output is replaced as a whole on each run (see
-:mod:`tillroll.sinks.files`), so a rerun into the same places, after a stop
-or with fewer files, leaves exactly what a clean run would.
+replaces the ``orders_clean`` and ``daily_city_sales`` tables and delivers the
+CSV exports under plain names. Every output is replaced as a whole on each run
+(see :mod:`tillroll.sinks`), so a rerun into the same places, after a stop or
+with fewer files, leaves exactly what a clean run would.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from tillroll.functions.cleaning import date_of_key, is_paid
 from tillroll.operators.quality import field_presence, require_ok
 from tillroll.operators.relational import cached
 from tillroll.plans import sales
+from tillroll.sinks import delivery
 from tillroll.sinks import files as sinks
 from tillroll.sources.files import CUSTOMER_COLUMNS, REFUND_COLUMNS, scan_csv, scan_daily_order_files
 
@@ -29,7 +30,10 @@ MONEY_COLUMNS = ("gross_revenue_eur", "refunds_eur", "net_revenue_eur")
 
 @dataclass(frozen=True)
 class SalesJobSettings:
-    """Parameters of one run of the daily sales job."""
+    """Parameters of one run of the daily sales job.
+
+    With ``catalog_schema``, later jobs can also read both tables by name in that schema.
+    """
 
     input_dir: str
     output_dir: str
@@ -40,6 +44,7 @@ class SalesJobSettings:
     csv_float_format: str = "%.2f"
     order_file_pattern: str | None = None
     dedup: str = "line"
+    catalog_schema: str | None = None
 
     @property
     def pattern(self) -> str:
@@ -55,7 +60,7 @@ class SalesJobOutputs:
     orders_clean_path: str
     daily_city_sales_path: str
     summary_csv_path: str
-    summary_by_day_path: str
+    day_csv_paths: list[str]
 
 
 def read_inputs(spark: SparkSession, settings: SalesJobSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -74,7 +79,7 @@ def check_item_fields(orders: DataFrame) -> None:
 
 
 def run_sales_job(spark: SparkSession, settings: SalesJobSettings) -> SalesJobOutputs:
-    """Run the job once; every output gets a new committed version."""
+    """Run the job once; all its tables, exports and its quarantine replace those of the run before."""
     run_id = sinks.new_run_id()
     out = settings.output_dir.rstrip("/")
     orders, customers, refunds = read_inputs(spark, settings)
@@ -83,19 +88,24 @@ def run_sales_job(spark: SparkSession, settings: SalesJobSettings) -> SalesJobOu
         check_item_fields(parsed)
         lines = sales.order_item_lines(sales.paid_orders(parsed))
         rejects = sales.publish_lines(sales.rejected_lines(lines))
-        rejects_path = sinks.write_rejects(rejects, f"{out}/rejects_items", settings.csv_sep, settings.csv_encoding, run_id)
+        staged = delivery.stage_rejects(rejects, out, run_id, settings.csv_sep, settings.csv_encoding)
         clean_path, daily_path = publish_sales_tables(
             parsed, customers, refunds, settings.table_target, settings.dedup, run_id
         )
-    summary_path, by_day_path = export_daily_summary(
-        spark.read.parquet(daily_path),
-        out,
-        settings.csv_sep,
-        settings.csv_encoding,
-        settings.csv_float_format,
-        run_id,
-    )
-    return SalesJobOutputs(run_id, rejects_path, clean_path, daily_path, summary_path, by_day_path)
+    report = spark.read.parquet(daily_path)
+    layout = csv_layout(settings.csv_sep, settings.csv_encoding, settings.csv_float_format)
+    staged |= delivery.stage_summary(report, out, run_id, **layout) | delivery.stage_days(report, out, run_id, **layout)
+    delivery.deliver(spark, out, staged, delivery.DAY_FILE, run_id)
+    if settings.catalog_schema:
+        for name, path in (("orders_clean", clean_path), ("daily_city_sales", daily_path)):
+            sinks.point_catalog_table(spark, f"{settings.catalog_schema}.{name}", path)
+    summary_path, rejects_path = f"{out}/{delivery.SUMMARY_FILE}", f"{out}/{delivery.REJECTS_FILE}"
+    return SalesJobOutputs(run_id, rejects_path, clean_path, daily_path, summary_path, delivery.day_files(spark, out))
+
+
+def csv_layout(sep: str = ";", encoding: str = "utf-8", float_format: str = "%.2f") -> dict:
+    """How the daily report is sorted and printed in its CSV exports."""
+    return dict(sort_keys=sales.DAILY_KEYS, money_columns=MONEY_COLUMNS, sep=sep, encoding=encoding, float_format=float_format)
 
 
 def _daily_from_clean(clean: DataFrame, refunds: DataFrame) -> DataFrame:
@@ -183,22 +193,3 @@ def publish_sales_tables(
     daily = _daily_from_clean(spark.read.parquet(clean_path), refunds)
     daily_path = sinks.publish_table(daily, table_target, "daily_city_sales", run_id)
     return clean_path, daily_path
-
-
-def export_daily_summary(
-    report: DataFrame,
-    output_dir: str,
-    csv_sep: str = ";",
-    csv_encoding: str = "utf-8",
-    csv_float_format: str = "%.2f",
-    run_id: str | None = None,
-) -> tuple[str, str]:
-    """Write ``daily_summary_all`` and the per-day ``daily_summary_YYYYMMDD`` exports of a report."""
-    run_id = run_id or sinks.new_run_id()
-    out = output_dir.rstrip("/")
-    kwargs = dict(
-        money_columns=MONEY_COLUMNS, sep=csv_sep, encoding=csv_encoding, float_format=csv_float_format, run_id=run_id
-    )
-    summary = sinks.write_csv_export(report, f"{out}/daily_summary_all", sales.DAILY_KEYS, **kwargs)
-    by_day = sinks.write_csv_by_day(report, f"{out}/daily_summary_by_day", "date", sales.DAILY_KEYS, **kwargs)
-    return summary, by_day

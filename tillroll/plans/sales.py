@@ -13,6 +13,8 @@ so totals are identical however the rows are partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,13 +72,14 @@ def paid_orders(orders: DataFrame, case_sensitive: bool = False) -> DataFrame:
     return orders.where(is_paid("payment_status", case_sensitive))
 
 
-def order_item_lines(orders: DataFrame) -> DataFrame:
+def order_item_lines(orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One typed row per element of ``items``; empty or null arrays give no rows.
 
     ``item_pos`` is the 0-based position in the array. Quantity is truncated
     toward zero and price parsed as an exact decimal; unparsable values are 0.
     The internal ``item_price`` column keeps the exact price and
     ``created_key`` the parsed creation time, computed once per record.
+    Record columns named in ``extra`` are kept on every line.
     """
     # Parse per record in its own projection; a column next to the generator
     # would be evaluated once per exploded line instead.
@@ -84,6 +87,7 @@ def order_item_lines(orders: DataFrame) -> DataFrame:
         *RECORD_COLUMNS,
         "source_file",
         "record_pos",
+        *extra,
         "items",
         created_sort_key("created_at").alias(CREATED_KEY),
     )
@@ -91,6 +95,7 @@ def order_item_lines(orders: DataFrame) -> DataFrame:
         *RECORD_COLUMNS,
         "source_file",
         "record_pos",
+        *extra,
         CREATED_KEY,
         F.posexplode("items").alias("item_pos", "item"),
     )
@@ -98,6 +103,7 @@ def order_item_lines(orders: DataFrame) -> DataFrame:
         *RECORD_COLUMNS,
         "source_file",
         "record_pos",
+        *extra,
         CREATED_KEY,
         F.col("item_pos").cast("int").alias("item_pos"),
         F.col("item.sku").alias("item_sku"),

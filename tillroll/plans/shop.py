@@ -19,8 +19,11 @@ def line_amount() -> F.Column:
 
 
 def _revenue() -> F.Column:
-    """Exact total of the line amounts, so that equal totals are ties however the rows are split."""
-    return F.sum(F.col("quantity").cast("decimal(18,0)") * F.col("unit_price").try_cast("decimal(19,6)"))
+    """Exact total of the line amounts, so that equal totals are ties however the rows are split.
+
+    A quantity or price too large for it stops the job; none is left out.
+    """
+    return F.sum(F.col("quantity").cast("decimal(11,0)") * F.col("unit_price").cast("decimal(26,8)"))
 
 
 def shop_line_amounts(lines: DataFrame) -> DataFrame:

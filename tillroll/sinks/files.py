@@ -1,20 +1,20 @@
-"""Distributed writers for the sales job's outputs.
+"""Distributed writers for the sales job's tables and exports.
 
-Replacing outputs without deleting anything
--------------------------------------------
-Every table and export is a folder holding committed versions
-``v_<run id>``. A write commits a new version (Spark's output committer
+Replacing tables without deleting anything
+------------------------------------------
+Every table is a folder holding committed versions ``v_<run id>``. A write commits a new version (Spark's output committer
 writes the ``_SUCCESS`` marker only after every task has finished), and
 readers resolve the newest committed version. So:
 
 * a table is replaced atomically: readers see the old version until the new
   one is complete, and a job lost half-way leaves no visible partial output;
-* a rerun replaces everything it writes: days, rejects or rows that only an
-  earlier run produced are not part of the current version;
+* rows that only an earlier run produced are not part of the current version;
 * the writers never remove a file or folder. Old versions stay until a
   retention job prunes them.
 
-Run ids sort by creation time, so "newest" is a name comparison.
+Run ids sort by creation time, so "newest" is a name comparison. A catalog table can
+name the current version as well. CSV exports get plain names in
+:mod:`tillroll.sinks.delivery`.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path as Hadoop's own."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -47,7 +48,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     """Names of the committed versions of ``folder``, oldest first."""
-    fs, p = _fs(spark, folder)
+    fs, p = file_system(spark, folder)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm
@@ -93,23 +94,32 @@ def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
 def publish_catalog_table(df: DataFrame, name: str, location_root: str, run_id: str | None = None) -> str:
     """Replace catalog table ``name`` by a new committed version under ``location_root``.
 
-    The data goes to a new version folder (see :func:`publish_table`); the
-    catalog entry is then pointed at it as an external table. Dropping an
-    external table removes only its catalog entry, so no file is deleted; a
-    managed table of that name is refused rather than dropped with its data.
-    Returns the new version path.
+    The data goes to a new version folder (see :func:`publish_table`), and the table is
+    then pointed at it in one step, so readers always find either the old or the new
+    rows. No file is deleted. A managed table, or one with other columns, is refused
+    rather than dropped. Returns the new version path.
     """
-    spark = df.sparkSession
-    path = publish_table(df, location_root, name, run_id)
-    quoted = ".".join(f"`{part}`" for part in name.split("."))
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is a managed table; refusing to replace it and delete its data")
-        spark.sql(f"DROP TABLE {quoted}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    path = publish_table(df, location_root, name.split(".")[-1], run_id)
+    point_catalog_table(df.sparkSession, name, path)
     return path
 
 
+def point_catalog_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let catalog table ``name`` show the Parquet files at ``path``; it is created if missing."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet")
+        return
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table; refusing to replace it and delete its data")
+    columns = [[(field.name, field.dataType) for field in table.schema] for table in (spark.read.table(name), spark.read.parquet(path))]
+    if columns[0] != columns[1]:
+        raise ValueError(f"{name} has other columns than the new rows; drop it first")
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+
+
 # --- CSV exports -------------------------------------------------------------------------
 
 
@@ -150,9 +160,8 @@ def write_csv_export(
     encoding: str = "utf-8",
     float_format: str = "%.2f",
     line_sep: str = "\n",
-    run_id: str | None = None,
-) -> str:
-    """Write ``df`` as one sorted CSV file with header; returns the new version path.
+) -> None:
+    """Write ``df`` as one sorted CSV part file with header into a new ``folder``.
 
     Sorted ascending by ``sort_keys`` with nulls first. The single file is
     written by one task, which suits a report (its size is bounded by its
@@ -160,9 +169,7 @@ def write_csv_export(
     """
     text = report_as_text(df, money_columns, float_format)
     ordered = text.repartition(1).sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in sort_keys])
-    path = next_version_path(folder, run_id)
-    _csv_writer(ordered, sep, encoding, line_sep).csv(path)
-    return path
+    _csv_writer(ordered, sep, encoding, line_sep).csv(folder)
 
 
 DAY_PARTITION = "daily_summary"
@@ -178,21 +185,20 @@ def write_csv_by_day(
     encoding: str = "utf-8",
     float_format: str = "%.2f",
     line_sep: str = "\n",
-    run_id: str | None = None,
-) -> str:
-    """One CSV per non-null date, in folders ``daily_summary=YYYYMMDD``; the date column is kept.
+) -> None:
+    """One CSV part file per non-null date into a new ``folder``, in folders ``daily_summary=YYYYMMDD``; the date column is kept.
 
-    Rows with a null date get no file. Rows are shuffled by day so each
-    day's file is written by one task, sorted like the single export.
+    Rows with a null date go to Spark's folder for null partitions. (A filter on the
+    date would reach below the report's joins and hide orders whose date must fail the
+    job.) Rows are shuffled by day so each day's file is written by one task, sorted
+    like the single export.
     """
     text = report_as_text(df, money_columns, float_format)
-    dated = text.where(F.col(date_column).isNotNull()).withColumn(DAY_PARTITION, day_token(date_column))
+    dated = text.withColumn(DAY_PARTITION, day_token(date_column))
     ordered = dated.repartition(DAY_PARTITION).sortWithinPartitions(
         DAY_PARTITION, *[F.col(k).asc_nulls_first() for k in sort_keys]
     )
-    path = next_version_path(folder, run_id)
-    _csv_writer(ordered, sep, encoding, line_sep).partitionBy(DAY_PARTITION).csv(path)
-    return path
+    _csv_writer(ordered, sep, encoding, line_sep).partitionBy(DAY_PARTITION).csv(folder)
 
 
 def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";") -> DataFrame:
@@ -202,26 +208,23 @@ def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str], sep:
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
-def read_csv_by_day(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";") -> DataFrame:
-    """Data lines of a per-day export with the ``day_token`` of each file's folder."""
-    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(DAY_PARTITION, StringType())])
-    df = spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(path)
-    return df.select(
-        F.col(DAY_PARTITION).alias("day_token"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns]
-    )
+def read_csv_by_day(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], sep: str = ";") -> DataFrame:
+    """Data lines of per-day files as text, with the ``day_token`` of each file's name."""
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    if not paths:
+        return spark.createDataFrame([], StructType([StructField("day_token", StringType()), *schema]))
+    df = spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(list(paths))
+    token = F.regexp_extract("_metadata.file_name", r"(\d{8})\.csv$", 1)
+    return df.select(token.alias("day_token"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
 # --- quarantine and text ---------------------------------------------------------------------
 
 
-def write_rejects(
-    rejects: DataFrame, folder: str, sep: str = ";", encoding: str = "utf-8", run_id: str | None = None
-) -> str:
-    """Quarantine CSV of rejected item lines (no array column); written even when empty."""
+def write_rejects(rejects: DataFrame, folder: str, sep: str = ";", encoding: str = "utf-8") -> None:
+    """Quarantine CSV of rejected item lines (no array column) into a new ``folder``; written even when empty."""
     flat = rejects.select(*[f.name for f in rejects.schema.fields if not f.dataType.typeName() == "array"])
-    path = next_version_path(folder, run_id)
-    _csv_writer(flat, sep, encoding, "\n").csv(path)
-    return path
+    _csv_writer(flat, sep, encoding, "\n").csv(folder)
 
 
 def write_text_lines(lines: DataFrame, folder: str, column: str = "value") -> None:
@@ -272,6 +275,6 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job, under :func:`output_root`."""
-    return f"{output_root(spark)}/tillroll/{name}/{new_run_id()}"
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A job's own folder under :func:`output_root`, the same in every run."""
+    return f"{output_root(spark)}/tillroll/{name}"
