@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     )
     members = sets.select("doc", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    active = stored(members.join(shared, "bucket", "left_semi").withColumn("component", F.col("doc")))
+    active = stored(members.join(shared, "bucket", "left_semi").select("doc", "n_shingles", "bucket", F.col("doc").alias("component"), F.col("n_shingles").alias("most")))
     texts = stored(rows.join(active.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]))
     found, centers = None, 0
     while not active.isEmpty():
@@ -168,6 +168,7 @@ def _rare_buckets(active: DataFrame, texts: DataFrame) -> DataFrame:
     n - p with another if the first one they share is its p-th. Sets of sizes n and m are
     linked only if they share 3/7 of n + m, so later places need no bucket. Sizes are
     taken in steps of 5 %, and a bucket is for two steps, its own and the other set's.
+    `most` is n - p, with which pairs are judged by their exact sizes.
     """
     docs = active.select("doc", "n_shingles", "component").distinct()
     shingles = texts.join(docs.select("doc"), "doc", "left_semi").mapInArrow(_shingles, "doc long, shingle long")
@@ -180,7 +181,7 @@ def _rare_buckets(active: DataFrame, texts: DataFrame) -> DataFrame:
     others = ranked.withColumn("step", step).withColumn("other", F.explode(F.sequence(F.col("step") - 6, F.col("step") + 6)))
     near = others.where(7 * F.col("place") <= 4 * F.col("n_shingles") - 3 * F.floor(F.pow(F.lit(1.05), "other")))
     bucket = F.xxhash64("shingle", F.least("step", "other"), F.greatest("step", "other"))
-    return _several(near.select("doc", "n_shingles", bucket.alias("bucket"), "component"))
+    return _several(near.select("doc", "n_shingles", bucket.alias("bucket"), "component", (F.col("n_shingles") - F.col("place")).alias("most")))
 
 
 def _several(active: DataFrame) -> DataFrame:
@@ -203,14 +204,14 @@ def _candidates(active: DataFrame, centers: int) -> DataFrame:
     if centers:
         chosen = _centers(active, centers)
     else:
-        chosen = active.groupBy("bucket").agg(F.min_by(F.struct("doc", "n_shingles", "component"), "doc").alias("c")).select("bucket", "c.*")
+        chosen = active.groupBy("bucket").agg(F.min_by(F.struct("doc", "n_shingles", "component", "most"), "doc").alias("c")).select("bucket", "c.*")
     chosen = chosen.select(
-        "bucket", F.col("doc").alias("center"), F.col("n_shingles").alias("size"), F.col("component").alias("center_component")
+        "bucket", F.col("doc").alias("center"), F.col("n_shingles").alias("size"), F.col("component").alias("center_component"), F.col("most").alias("center_most")
     )
     near = (
         active.join(chosen, "bucket")
         .where("component <> center_component")
-        .where(100 * F.least("n_shingles", "size") >= PERCENT * F.greatest("n_shingles", "size"))
+        .where(7 * F.least("most", "center_most", "n_shingles", "size") >= 3 * (F.col("n_shingles") + F.col("size")))
     )
     if centers:
         return near.select(F.greatest("doc", "center").alias("doc"), F.least("doc", "center").alias("center")).distinct()
