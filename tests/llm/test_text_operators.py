@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -277,3 +279,10 @@ def test_near_duplicates_among_texts_that_share_a_long_passage(spark):
                     component = [low if c == high else c for c in component]
     found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6))
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == component
+
+
+def test_quality_features_do_not_depend_on_the_text_before():
+    texts = ["stop go", "go", None, "", "go go", "go", "x"]
+    together = np.concatenate(list(quality_neighbours.features(pa.array(texts))))
+    alone = np.concatenate([next(quality_neighbours.features(pa.array([text]))) for text in texts])
+    assert np.array_equal(together, alone)

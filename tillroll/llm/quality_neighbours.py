@@ -39,7 +39,9 @@ def features(column: pa.Array | pa.ChunkedArray):
         inside = arrays.within(bounds, 3)
         starts, _, first = arrays.words(data, bounds)
         hashes = arrays.word_hashes(data, starts)
-        same = np.append(0, np.cumsum(np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]))
+        again = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
+        again[first[first < len(hashes)]] = False
+        same = np.append(0, np.cumsum(again))
         for row in range(0, len(bounds) - 1, BLOCK):
             edges = bounds[row : row + BLOCK + 1]
             lengths = np.diff(edges)
