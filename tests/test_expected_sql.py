@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tillroll import jobs
-from tillroll.plans import audits_sql, baskets_sql, customers_sql, daily_job_sql, reports_sql, sales_sql, shop_sql, words_sql
+from tillroll.plans import audits_sql, baskets_sql, customers_sql, daily_job_sql, reports_sql, sales_sql, shop_sql, trends_sql, words_sql
 
 from stored_tables import as_rows, duck, tables_dir
 
@@ -77,6 +77,10 @@ CASES = {
     "reversed_paid_orders": baskets_sql.REVERSED_PAID_ORDERS_SQL,
     "report_revenue_coverage": baskets_sql.REPORT_REVENUE_COVERAGE_SQL,
     "daily_city_sales_changes": baskets_sql.DAILY_CITY_SALES_CHANGES_SQL,
+    "city_sales_trend": trends_sql.CITY_SALES_TREND_SQL,
+    "product_sales_gaps": trends_sql.PRODUCT_SALES_GAPS_SQL,
+    "refund_delay_by_week": trends_sql.REFUND_DELAY_BY_WEEK_SQL,
+    "unreadable_price_repairs": trends_sql.UNREADABLE_PRICE_REPAIRS_SQL,
 }
 
 # On the odd tables some active customers' surviving records carry an
@@ -94,6 +98,7 @@ FAILS_ON_ODD = {
     "daily_summary_csv",
     "daily_summary_by_day",
     "daily_city_sales_changes",
+    "city_sales_trend",
 }
 
 

@@ -135,3 +135,15 @@ def test_streams_continue_after_a_crash_and_with_a_new_checkpoint(spark, scratch
     check()
     run(f"{scratch}/new")
     check()
+
+
+def test_a_date_that_loses_its_only_order_leaves_the_report(spark, scratch):
+    customers = spark.createDataFrame([("C1", "Paris", "1")], "customer_id string, city string, is_active string")
+    refunds = spark.createDataFrame([], "order_id string, amount string, created_at string")
+    watched = f"{scratch}/in"
+    sent = [("orders_2025-04-02.json", "2025-04-02"), ("orders_2025-04-03.json", "2025-04-01 07:00:00"), ("orders_2025-04-04.json", "2025-04-04")]
+    for place, (name, created) in enumerate(sent):
+        records = [rec("O5", "C1", created, "paid", [("a", "1", "3")]), rec(f"N{place}", "C8", created, "paid", [("a", "1", "3")])]
+        write(f"{watched}/{name}", json.dumps(records), 1_700_000_000 + 60 * place)
+        streams.run_daily_city_sales(spark, watched, customers, refunds, f"{scratch}/out", f"{scratch}/ck", 1)
+    assert [(r.date, r.orders_count) for r in streams.read_daily_city_sales(spark, f"{scratch}/out").collect()] == [("2025-04-01", 1)]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import quality, relational
-from tillroll.plans import audits, baskets, daily_job, reports, sales, shop, words
+from tillroll.plans import audits, baskets, daily_job, reports, sales, shop, trends, words
 from tillroll.plans import customers as customer_plans
 from tillroll.sinks import delivery
 from tillroll.sinks import files as sinks
@@ -295,6 +295,24 @@ def reversed_paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.reversed_paid_orders(_tables(spark, tables_dir).orders_raw)
 
 
+def city_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return trends.city_sales_trend(t.orders_raw, t.customers_raw, t.refunds_raw)
+
+
+def product_sales_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.product_sales_gaps(_tables(spark, tables_dir).orders_raw)
+
+
+def refund_delay_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return trends.refund_delay_by_week(t.orders_raw, t.refunds_raw)
+
+
+def unreadable_price_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.unreadable_price_repairs(_tables(spark, tables_dir).orders_raw)
+
+
 # --- set operations and joins --------------------------------------------------------------
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from tillroll.plans import sales
 BLOCK = 64
 
 
-def chosen_lines(orders: DataFrame) -> DataFrame:
+def chosen_lines(orders: DataFrame, item_fields: Sequence[str] = ()) -> DataFrame:
     """Every kept line of the earliest paid record that has one, for each non-null order id."""
-    kept = sales.kept_lines(sales.order_item_lines(sales.paid_orders(orders)))
+    kept = sales.kept_lines(sales.order_item_lines(sales.paid_orders(orders), item_fields=item_fields))
     return sales.first_line_per_order(kept.where(F.col("order_id").isNotNull()), dedup="order")
 
 

@@ -72,14 +72,15 @@ def paid_orders(orders: DataFrame, case_sensitive: bool = False) -> DataFrame:
     return orders.where(is_paid("payment_status", case_sensitive))
 
 
-def order_item_lines(orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def order_item_lines(orders: DataFrame, extra: Sequence[str] = (), item_fields: Sequence[str] = ()) -> DataFrame:
     """One typed row per element of ``items``; empty or null arrays give no rows.
 
     ``item_pos`` is the 0-based position in the array. Quantity is truncated
     toward zero and price parsed as an exact decimal; unparsable values are 0.
     The internal ``item_price`` column keeps the exact price and
     ``created_key`` the parsed creation time, computed once per record.
-    Record columns named in ``extra`` are kept on every line.
+    Record columns named in ``extra`` are kept on every line, and item fields
+    named in ``item_fields`` are kept as the text they were given as.
     """
     # Parse per record in its own projection; a column next to the generator
     # would be evaluated once per exploded line instead.
@@ -109,6 +110,7 @@ def order_item_lines(orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         F.col("item.sku").alias("item_sku"),
         coerce_quantity(F.col("item.qty")).alias("item_qty"),
         coerce_amount(F.col("item.unit_price")).alias(PRICE),
+        *[F.col(f"item.{name}").alias(name) for name in item_fields],
     )
 
 

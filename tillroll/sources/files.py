@@ -8,9 +8,12 @@ never depends on its neighbours; typing happens afterwards in
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 ITEM_SCHEMA = StructType(
@@ -105,13 +108,9 @@ def scan_daily_order_files(spark: SparkSession, folder: str, pattern: str = "ord
     glob matching nothing, or a malformed file, fails the job instead of
     silently losing rows.
 
-    A JSON array is not splittable, so each file is read by one task; daily
-    files must fit in a task's memory.
+    A JSON array is not splittable, so each file is read by one task.
     """
-    files = spark.read.text(f"{folder.rstrip('/')}/{pattern}", wholetext=True).select(
-        F.col("value"), F.col("_metadata.file_name").alias("source_file")
-    )
-    return parse_order_files(files)
+    return order_records(spark.read, f"{folder.rstrip('/')}/{pattern}")
 
 
 def scan_json_array(spark: SparkSession, path: str, schema: StructType = ORDER_RECORD_SCHEMA) -> DataFrame:
@@ -123,15 +122,30 @@ def scan_json_array(spark: SparkSession, path: str, schema: StructType = ORDER_R
     return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
-def parse_order_files(files: DataFrame) -> DataFrame:
-    """Rows ``(value, source_file)`` holding whole JSON array files, to one row per record."""
-    records = F.from_json(F.col("value"), ArrayType(ORDER_RECORD_SCHEMA), {"mode": "FAILFAST"})
-    exploded = files.select("source_file", F.posexplode(records).alias("record_pos", "record"))
-    return exploded.select(
-        *[F.col(f"record.{name}").alias(name) for name in ORDER_FIELDS],
-        "source_file",
-        F.col("record_pos").cast("bigint").alias("record_pos"),
-    )
+@F.pandas_udf(LongType())
+def _place_in_file(paths: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """0-based place of each row among the rows of its file, which arrive together and in order."""
+    last, reached = None, 0
+    for batch in paths:
+        if batch.empty:
+            yield pd.Series([], dtype="int64")
+            continue
+        file = (batch != batch.shift(fill_value=last)).cumsum()
+        places = batch.groupby(file).cumcount() + (file == 0) * reached
+        last, reached = batch.iloc[-1], places.iloc[-1] + 1
+        yield places
+
+
+def order_records(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """One row per record of the JSON array files at ``path``, with file name and position.
+
+    Works for a batch or a stream. Spark parses each file as it reads it, so no value holds
+    a whole file. Only file paths go through Python, which numbers the records of each.
+    """
+    records = reader.format("json").schema(ORDER_RECORD_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").load(path)
+    # Not deterministic for Spark: a filter must never run before the records are numbered.
+    place = _place_in_file.asNondeterministic()(F.col("_metadata.file_path"))
+    return records.select(*ORDER_FIELDS, F.col("_metadata.file_name").alias("source_file"), place.alias("record_pos"))
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:

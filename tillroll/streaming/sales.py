@@ -14,30 +14,25 @@ and returns when done; call it again after new files arrive. The matching
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
-from tillroll.functions.cleaning import coerce_amount
+from tillroll.functions.cleaning import coerce_amount, date_of_key
 from tillroll.plans import sales, words
 from tillroll.sinks import files as sinks
-from tillroll.sources.files import REFUND_COLUMNS, parse_order_files
-from tillroll.streaming.changelog import ChangeLog
+from tillroll.sources.files import REFUND_COLUMNS, order_records
+from tillroll.streaming.changelog import BATCH_COLUMN, ChangeLog
 
 
 def order_file_stream(
     spark: SparkSession, folder: str, pattern: str = "orders_*.json", files_per_batch: int | None = None
 ) -> DataFrame:
     """Records of daily JSON array files as they appear in ``folder``, with file and position."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(f"{folder.rstrip('/')}/{pattern}").select(
-        "value", F.col("_metadata.file_name").alias("source_file")
-    )
-    return parse_order_files(files)
+    return order_records(reader, f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(query) -> None:
@@ -83,8 +78,8 @@ _BEST_FIELDS = [
 ]
 
 
-def _best_line(lines: DataFrame) -> DataFrame:
-    """Per order id, the kept line that comes first (the ordering of the batch dedup).
+def _best_line(lines: DataFrame, *more: Column) -> DataFrame:
+    """Per order id, the kept line that comes first (the ordering of the batch dedup), and ``more`` aggregates.
 
     The struct's leading fields are the ordering: unparsable times last,
     then time, file, record and item position; ``min`` over it is
@@ -98,7 +93,7 @@ def _best_line(lines: DataFrame) -> DataFrame:
         "item_pos",
         *_BEST_FIELDS,
     )
-    return lines.groupBy("order_id").agg(F.min(ordered).alias("best"))
+    return lines.groupBy("order_id").agg(F.min(ordered).alias("best"), *more)
 
 
 def run_order_dedup(
@@ -144,7 +139,10 @@ def current_first_lines(spark: SparkSession, output: str) -> DataFrame:
     log = ChangeLog(spark, f"{output.rstrip('/')}/changes")
     rows = log.rows(_best_lines_schema())
     # min again over the stored improvements: the latest per key is the minimum.
-    best = rows.groupBy("order_id").agg(F.min("best").alias("best"))
+    return _best_fields(rows.groupBy("order_id").agg(F.min("best").alias("best")))
+
+
+def _best_fields(best: DataFrame) -> DataFrame:
     return best.select(
         "order_id",
         "best.customer_id",
@@ -241,6 +239,12 @@ def read_word_count(spark: SparkSession, output: str) -> DataFrame:
 # --- daily report ------------------------------------------------------------------------------
 
 
+REPORT_SCHEMA = (
+    "date string, city string, channel string, orders_count long, unique_customers long, items_sold long, "
+    "gross_revenue_eur double, refunds_eur double, net_revenue_eur double, day string"
+)
+
+
 def report_from_first_lines(first: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
     """daily_city_sales from the current first line per order and the static tables."""
     return sales.report_from_clean(sales.clean_from_first_lines(first, customers), refunds)
@@ -255,25 +259,33 @@ def run_daily_city_sales(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> None:
-    """Keep the daily report current as order files arrive.
+    """Keep the daily report current as order files arrive, rebuilding only the dates that a batch touches.
 
-    The first line per order is kept in state; after each batch its
-    improvements are stored and the report table is rebuilt from the current
-    first lines, so re-sent records move totals between groups and late
-    records update earlier dates.
+    The state holds each order's first line and every date its lines ever had. A changed
+    order is stored under all of these dates, so each date's folder alone tells which
+    orders count there now: a re-sent record moves totals between dates, and late records
+    update earlier ones. Rows read and rebuilt depend on the touched dates, not on past batches.
     """
     orders = order_file_stream(spark, orders_folder, files_per_batch=files_per_batch)
     lines = sales.kept_lines(sales.order_item_lines(sales.paid_orders(orders)))
     out = output.rstrip("/")
-    log = ChangeLog(spark, f"{out}/changes")
+    changes, reports = ChangeLog(spark, f"{out}/changes"), ChangeLog(spark, f"{out}/report")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        report = report_from_first_lines(current_first_lines(spark, out), customers, refunds)
-        sinks.publish_table(report, f"{out}/tables", "daily_city_sales", f"{batch_id:020d}-{uuid.uuid4().hex[:8]}")
+        dated = batch.select("order_id", "best", F.explode("days").alias("day")).persist()
+        touched = [row.day for row in dated.select("day").distinct().collect()]
+        changes.append(dated, batch_id, partition_by=["day"])
+        dated.unpersist()
+        stored = changes.rows(StructType([*_best_lines_schema(), StructField("day", StringType())]))
+        lines_of_day = stored.where(F.col("day").cast("string").isin(touched)).groupBy("day", "order_id").agg(F.min("best").alias("best"))
+        first = _best_fields(lines_of_day.where(_day(f"best.{sales.CREATED_KEY}") == F.col("day").cast("string")))
+        report = report_from_first_lines(first, customers, refunds).withColumn("day", F.col("date"))
+        # A row without counts for each date replaces what was reported there, even if nothing is left.
+        dates = spark.createDataFrame([(day,) for day in touched], "day string")
+        reports.append(report.unionByName(dates, allowMissingColumns=True), batch_id)
 
     query = (
-        _best_line(lines)
+        _best_line(lines, F.collect_set(_day(sales.CREATED_KEY)).alias("days"))
         .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
@@ -283,5 +295,12 @@ def run_daily_city_sales(
     _run(query)
 
 
+def _day(created_key: str) -> Column:
+    return F.coalesce(date_of_key(created_key), F.lit("undated"))
+
+
 def read_daily_city_sales(spark: SparkSession, output: str) -> DataFrame:
-    return sinks.read_table(spark, f"{output.rstrip('/')}/tables", "daily_city_sales")
+    """The current report: for each date, the rows of the last batch that touched it."""
+    reported = ChangeLog(spark, f"{output.rstrip('/')}/report").rows(REPORT_SCHEMA)
+    newest = reported.withColumn("_newest", F.max(BATCH_COLUMN).over(Window.partitionBy("day")))
+    return newest.where((F.col(BATCH_COLUMN) == F.col("_newest")) & F.col("orders_count").isNotNull()).select(*sales.DAILY_COLUMNS)
