@@ -183,6 +183,21 @@ def test_licenses(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_related_licenses_are_not_confused(spark):
+    gnu = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public
+        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+    shared = "This work is licensed under a Creative Commons Attribution{} {} License."
+    latest, older = "4.0 International", "3.0 Unported"
+    texts = {"gpl-3": gnu.format(""), "agpl-3": gnu.format("Affero "), "lgpl": gnu.format("Lesser ")}
+    texts |= {"cc-by": shared.format("", latest), "cc-by-sa": shared.format("-ShareAlike", latest), "cc-by-nc": shared.format("-NonCommercial", latest)}
+    texts |= {"cc-by-nd": shared.format("-NoDerivatives", latest), "cc-by-nc-sa": shared.format("-NonCommercial-ShareAlike", latest)}
+    texts |= {"cc-by-nc-nd": shared.format("-NonCommercial-NoDerivatives", latest)}
+    expected = list(texts) + ["cc-by-nc-sa", "cc-by-nd"]
+    rows = [*texts.values(), shared.format("-NonCommercial-ShareAlike", older), shared.format("-NoDerivatives", older)]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == expected
+
+
 def test_license_headers_give_spans(spark):
     header = """# Tally is free software: you can redistribute it and/or modify
         # it under the terms of the GNU {}General Public License as published by

@@ -16,8 +16,29 @@ from pyspark.sql import functions as F
 #: Phrases that name a licence by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+#: What Creative Commons calls its licences, by label, and the versions in use.
+CREATIVE_COMMONS = {
+    "cc-by": "attribution",
+    "cc-by-nc": "attribution noncommercial",
+    "cc-by-nc-nd": "attribution noncommercial noderivatives",
+    "cc-by-nc-sa": "attribution noncommercial sharealike",
+    "cc-by-nd": "attribution noderivatives",
+    "cc-by-sa": "attribution sharealike",
+}
+CREATIVE_COMMONS_VERSIONS = ("4 0 international", "3 0 unported")
+
 #: File headers and passages of the texts of common licences, by label; an empty line parts two of them.
 NOTICES = {
+    "agpl-3": """
+        this work is licensed under the gnu affero general public license version 3
+
+        free software you can redistribute it and or modify it under the terms of the gnu affero general
+        public license as published by the free software foundation either version 3 of the license or at your
+        option any later version
+
+        the gnu affero general public license is a free copyleft license for software and other kinds of works
+        specifically designed to ensure cooperation with the community in the case of network server software
+    """,
     "apache-2": """
         licensed under the apache license version 2 0 the license you may not use this file except in
         compliance with the license
@@ -35,8 +56,10 @@ NOTICES = {
         list of conditions and the following disclaimer in the documentation and or other materials provided
         with the distribution
     """,
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc0": """
+        to the extent possible under law the author has waived all copyright and related or neighboring rights
+        to this work
+    """,
     "gpl-2": """
         this work is licensed under the gnu general public license version 2
 
@@ -65,6 +88,10 @@ NOTICES = {
         licenses for most software and other practical works are designed to take away your freedom to share
         and change the works
     """,
+    "isc": """
+        permission to use copy modify and or distribute this software for any purpose with or without fee is
+        hereby granted provided that the above copyright notice and this permission notice appear in all copies
+    """,
     "lgpl": """
         licensed under the gnu lesser general public license
 
@@ -99,6 +126,13 @@ NOTICES = {
         mozilla public license version 2 0 1 definitions 1 1 contributor means each individual or legal entity
         that creates contributes to the creation of or owns covered software
     """,
+    "unlicense": """
+        this is free and unencumbered software released into the public domain anyone is free to copy modify
+        publish use compile sell or distribute this software
+    """,
+} | {
+    label: "\n\n".join(f"this work is licensed under a creative commons {name} {version} license" for version in CREATIVE_COMMONS_VERSIONS)
+    for label, name in CREATIVE_COMMONS.items()
 }
 
 LONG = 4
