@@ -26,6 +26,9 @@ from tillroll.llm import arrays
 
 MARK = "▁"
 BATCH_BYTES = 1 << 20
+#: Memory that each task may spend on words it has encoded already, and what a word costs besides its letters.
+REMEMBERED_BYTES = 32 << 20
+WORD_BYTES = 250
 _MARKED_WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 #: Numbers that the file format gives to kinds of pieces and of models.
@@ -138,13 +141,13 @@ class PieceCodec:
     remembered, and checked against the model's own library, whose result counts.
     """
 
-    def __init__(self, data: bytes, remembered: int = 500_000):
+    def __init__(self, data: bytes, remembered: int = REMEMBERED_BYTES):
         self.model = parse_model(data)
         self.tokenizer = build_tokenizer(self.model)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.by_word = self.tokenizer.pre_tokenizer is not None and self.model.add_prefix
         self.simple = not self.model.character_map and not self.model.trim_spaces
-        self.remembered, self.known = remembered, {}
+        self.remembered, self.held, self.known = remembered, 0, {}
         self.bytes_of = [
             bytes([int(piece[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else piece.replace(MARK, " ").encode()
             for piece, _, kind in self.model.pieces
@@ -160,9 +163,10 @@ class PieceCodec:
             texts = [self.tokenizer.normalizer.normalize_str(text) for text in texts]
         words = [_MARKED_WORDS.findall(text) for text in texts]
         new = list(set(chain.from_iterable(words)).difference(self.known))
-        if len(self.known) + len(new) > self.remembered:
-            self.known = {}
+        if self.held > self.remembered:
+            self.held, self.known = 0, {}
             new = list(set(chain.from_iterable(words)))
+        self.held += sum(map(len, new)) + WORD_BYTES * len(new)
         self.known.update(zip(new, self._encode_words(new), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32) for found in words]
 
