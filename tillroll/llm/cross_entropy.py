@@ -3,15 +3,45 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays, ngram_model
 
+#: Slots of the table of wanted ids, and how many of them Spark keeps in one bitmap.
+SLOTS = 1 << 26
+PART = 32768
+
 _SCORED = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
+def _slot() -> Column:
+    """A document's place in the table of wanted ids."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+
+
+def _may_be_among(wanted: DataFrame):
+    """A function of slots that is true for every wanted document and few others, so that few texts move to be joined.
+
+    It holds one bit for each slot, 8 MB whatever the number of ids. More ids only let more other texts pass.
+    """
+    place = _slot() + 1
+    parts = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((SLOTS // PART, PART // 8), np.uint8)
+    for row in parts.collect():
+        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    known = wanted.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def among(slots: pd.Series) -> pd.Series:
+        slots = slots.to_numpy()
+        return pd.Series((known.value[slots >> 3] >> (slots & 7)) & 1 == 1)
+
+    return among
+
+
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Loss per token under both models, and their difference, for every document.
 
@@ -21,9 +51,14 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, *, id_column: s
     text too short for one n-gram has null losses, as all have where nothing is wanted.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    wanted = target.select(F.col(id_column).cast("long").alias("doc_id"), F.lit("target").alias("wanted")).distinct()
-    counted = ngram_model.count_ngrams(rows.join(wanted, "doc_id", "left").select("text", F.coalesce("wanted", F.lit("rest")).alias("group")))
-    grams = counted.groupBy("gram").agg(F.sum("n").alias("background"), F.sum(F.when(F.col("group") == "target", F.col("n"))).alias("target")).toArrow()
+    wanted = target.select(F.col(id_column).cast("long").alias("doc_id")).distinct()
+    # The same join at every size: the wanted ids may be too many for one machine's memory.
+    chosen = rows.where(_may_be_among(wanted)(_slot())).join(wanted.hint("merge"), "doc_id", "left_semi")
+    counted = ngram_model.count_ngrams(rows.select("text", F.lit("background").alias("group"))).union(
+        ngram_model.count_ngrams(chosen.select("text", F.lit("target").alias("group")))
+    )
+    sums = [F.sum(F.when(F.col("group") == name, F.col("n"))).alias(name) for name in ("background", "target")]
+    grams = counted.groupBy("gram").agg(*sums).toArrow()
     known = {}
     for name in ("background", "target"):
         chosen = grams.filter(pa.compute.is_valid(grams[name]))
