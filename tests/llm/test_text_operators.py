@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillroll.llm import cross_entropy, decontamination, language_id, licenses, near_duplicates
+from tillroll.llm import arrays, cross_entropy, decontamination, language_id, licenses, near_duplicates
 from tillroll.llm import ngram_model, perplexity, phrase_dedup, piece_tokenizer, quality_neighbours, string_dedup
 
 SCHEMA = "doc_id long, text string, lang string, kept string, score int"
@@ -155,11 +155,63 @@ def test_quality_counts(docs, rows, empty):
     assert perplexity.quality_rules(empty).count() == 0
 
 
+def word_model(texts):
+    shards = ngram_model.shard_count(texts)
+    words = ngram_model.vocabulary(texts, shards)
+    return words, ngram_model.fit(texts, words, shards)
+
+
 def test_model_probabilities_add_up(spark):
-    texts = spark.createDataFrame([(passage(k, 200), "a") for k in range(5)], "text string, group string")
-    table = ngram_model.models(ngram_model.count_ngrams(texts))["a"].table()
-    sums = table.astype(float).reshape(-1, ngram_model.ALPHABET)
-    assert abs(2.718281828459045**sums).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    rows = [(" ".join(random.Random(k).choices(passage(0, 40).split(), k=300)) + f" once{k}", lang) for k in range(6) for lang in ("a", "b")]
+    words, model = word_model(spark.createDataFrame(rows, "text string, lang string"))
+    languages = words.keys >> np.uint64(40)
+    assert len(set(languages.tolist())) == 2
+    for first in (1, 5, 20):
+        second = np.flatnonzero(languages == languages[first - 1]) + 1
+        chances = np.exp(-model.losses((np.uint64(first) << np.uint64(21)) | second.astype(np.uint64)))
+        chances[0] /= ngram_model.WORD_SHARE
+        assert chances.sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_word_pairs_are_counted_over_all_texts(spark, rows, docs):
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.lit("").alias("lang"))
+    tokens = [re.findall(r"[a-z0-9é]+", (text or "").lower()) for _, text, *_ in rows]
+    counts = Counter(word for words in tokens for word in words)
+    words, model = word_model(texts)
+    assert len(words.keys) == 1 + sum(n >= ngram_model.LEAST_WORD for n in counts.values())
+    named = [[word if counts[word] >= ngram_model.LEAST_WORD else None for word in words] for words in tokens]
+    pairs = Counter(pair for words in named for pair in zip(words, words[1:], strict=False))
+    assert len(model.pairs) == sum(n >= ngram_model.LEAST_PAIR for n in pairs.values())
+
+
+@pytest.mark.parametrize("letters", ["abcdefghij", "абвгдежзик", "的一是不了人我在有他"])
+def test_shuffled_words_are_less_likely(spark, letters):
+    # Made-up sentences of fixed phrases; the script without spaces is read sign by sign.
+    draw, between = random.Random(5), "" if letters[0] == "的" else " "
+    names = [a + b for a in letters for b in letters] if between else list(letters)
+    follows = {name: draw.sample(names, 2) for name in names}
+
+    def sentence(size: int) -> list[str]:
+        out = [draw.choice(names)]
+        while len(out) < size:
+            out.append(draw.choice(follows[out[-1]]))
+        return out
+
+    texts = [sentence(80) for _ in range(60)]
+    words, model = word_model(spark.createDataFrame([(between.join(text), "x") for text in texts], "text string, lang string"))
+    for _ in range(10):
+        text = sentence(60)
+        both = pa.array([between.join(text), between.join(draw.sample(text, len(text)))])
+        data, bounds = next(part[1:] for part in arrays.slices(both))
+        right, wrong = model.text_losses(*words.pairs(data, bounds, ngram_model.language_keys(pa.array(["x", "x"]))))
+        assert right < wrong
+
+
+def test_every_language_has_its_own_bands(spark):
+    rows = [(40 * lang + k, passage(1000 * lang + k % 7, 60), f"l{lang}") for lang in range(20) for k in range(8)]
+    found = perplexity.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    bands = {r.doc_id // 40: (r.lower_band, r.upper_band) for r in found if r.doc_id % 40 == 0}
+    assert len(found) == len(rows) and len(set(bands.values())) == 20
 
 
 def test_cross_entropy_prefers_the_target(spark, docs, empty):

@@ -45,35 +45,30 @@ def _may_be_among(wanted: DataFrame):
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Loss per token under both models, and their difference, for every document.
 
-    `target` names the wanted documents by id. Both models have the same symbols, order
-    and smoothing; the background model counts every document, the target model the
-    wanted ones. The lower the difference, the more a document reads like the target. A
-    text too short for one n-gram has null losses, as all have where nothing is wanted.
+    `target` names the wanted documents by id. Both are models of word pairs with the same
+    vocabulary, order and smoothing; the background model counts every document, the target
+    model the wanted ones. The lower the difference, the more a document reads like the
+    target. A text of fewer than two tokens has null losses, as all have where nothing is wanted.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"), F.lit("").alias("lang"))
     wanted = target.select(F.col(id_column).cast("long").alias("doc_id")).distinct()
     # The same join at every size: the wanted ids may be too many for one machine's memory.
     chosen = rows.where(_may_be_among(wanted)(_slot())).join(wanted.hint("merge"), "doc_id", "left_semi")
-    counted = ngram_model.count_ngrams(rows.select("text", F.lit("background").alias("group"))).union(
-        ngram_model.count_ngrams(chosen.select("text", F.lit("target").alias("group")))
-    )
-    sums = [F.sum(F.when(F.col("group") == name, F.col("n"))).alias(name) for name in ("background", "target")]
-    grams = counted.groupBy("gram").agg(*sums).toArrow()
-    known = {}
-    for name in ("background", "target"):
-        chosen = grams.filter(pa.compute.is_valid(grams[name]))
-        known[name] = ngram_model.fit(chosen["gram"].to_numpy(), chosen[name].to_numpy())
-    known = rows.sparkSession.sparkContext.broadcast(known)
+    shards = ngram_model.shard_count(rows)
+    words = ngram_model.vocabulary(rows, shards)
+    models = [ngram_model.fit(texts, words, shards) for texts in (chosen, rows)]
+    known = rows.sparkSession.sparkContext.broadcast((words, models))
 
     def score(batches):
-        tables = [known.value[name].table() if len(known.value[name].grams[0]) else None for name in ("target", "background")]
+        words, models = known.value
         for batch in batches:
+            languages = ngram_model.language_keys(batch["lang"])
             sizes, losses = [np.zeros(0, np.int64)], ([np.zeros(0)], [np.zeros(0)])
-            for _, data, bounds in arrays.slices(batch["text"]):
-                for table, parts in zip(tables, losses, strict=True):
-                    size, lost = ngram_model.loss(table, data, bounds) if table is not None else (np.maximum(np.diff(bounds) - 3, 0), np.full(len(bounds) - 1, np.nan))
-                    parts.append(lost / np.where(size, size, np.nan))
-                sizes.append(size)
+            for row, data, bounds in arrays.slices(batch["text"]):
+                pairs, first = words.pairs(data, bounds, languages[row : row + len(bounds) - 1])
+                sizes.append(np.diff(first))
+                for model, parts in zip(models, losses, strict=True):
+                    parts.append(model.text_losses(pairs, first))
             columns = [np.concatenate(parts) for parts in losses]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.concatenate(sizes), pa.int64()), *(pa.array(x, pa.float64(), mask=np.isnan(x)) for x in columns)],

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillroll.llm import arrays, ngram_model
 from tillroll.llm.tables import stored
 
-LANGUAGES = 15
 WINDOW = 8
 #: How far from the median a document's log perplexity may lie, in median absolute deviations, and the
 #: length in characters at which that is doubled, as short texts vary more.
@@ -41,66 +40,61 @@ def _repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(np.cumsum(covered[:-1]) > 0))[first])
 
 
-def _score(tables: dict[str, np.ndarray], batch: pa.RecordBatch) -> pa.RecordBatch:
-    groups = np.array(batch["group"].to_pylist(), dtype=object)
+def _score(words: ngram_model.Vocabulary, model: ngram_model.Model, batch: pa.RecordBatch) -> pa.RecordBatch:
+    languages = ngram_model.language_keys(batch["lang"])
     found: list[list[np.ndarray]] = [[] for _ in range(6)]
     for row, data, bounds in arrays.slices(batch["text"]):
         starts, ends, first = arrays.words(data, bounds)
         totals = lambda flags: np.diff(np.append(0, np.cumsum(flags))[bounds])
         text = data.tobytes()
         lines = [_repeated_lines(text[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        here, perplexity = groups[row : row + len(bounds) - 1], np.full(len(bounds) - 1, np.nan)
-        for name in set(here.tolist()) & set(tables):
-            symbols, lost = ngram_model.loss(tables[name], data, bounds)
-            chosen = (here == name) & (symbols > 0)
-            perplexity[chosen] = np.exp(lost[chosen] / symbols[chosen])
+        pairs, first_pair = words.pairs(data, bounds, languages[row : row + len(bounds) - 1])
         columns = (
             np.diff(first),
             totals(~arrays.SPACES[data] & ((data & 0xC0) != 0x80)),
             totals(_SYMBOLS[data]),
             np.array(lines),
             _repeated_words(arrays.word_hashes(data, starts), first),
-            perplexity,
+            np.exp(model.text_losses(pairs, first_pair)),
         )
         for part, column in zip(found, columns, strict=True):
             part.append(column)
     counts = [pa.array(np.concatenate(part or [np.zeros(0)]), pa.int64()) for part in found[:5]]
     scores = np.concatenate(found[5] or [np.zeros(0)])
-    columns = [batch["doc_id"], batch["group"], *counts, pa.array(scores, pa.float64(), mask=np.isnan(scores))]
+    columns = [batch["doc_id"], batch["lang"], *counts, pa.array(scores, pa.float64(), mask=np.isnan(scores))]
     return pa.RecordBatch.from_arrays(columns, _SCORED.replace(" long", "").replace(" string", "").replace(" double", "").split(", "))
 
 
 def quality_rules(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """Counts, perplexity and a verdict for every document.
 
-    A model of letters is counted for each of the 15 commonest languages, and one for
-    all other documents together. A document fails when its perplexity is far above or
-    below the usual one of its language: by over 9 median absolute deviations of the
-    logarithm, and more for short texts, so that a corpus without outliers loses nothing. Its counts fail it
-    (base_failed) with fewer than 20 words, or with over 30 % of them in repeated
-    windows of eight. Texts of fewer than four bytes have no perplexity (null) and fail by their counts.
+    Word pairs of all documents are counted for each language. A document fails when its
+    perplexity is far above or below the usual one of its language: by over 9 median
+    absolute deviations of the logarithm, and more for short texts, so that a corpus
+    without outliers loses nothing. Its counts fail it (base_failed) with fewer than 20
+    words, or with over 30 % of them in repeated windows of eight. A null language is one
+    of its own. Texts of fewer than two tokens have no perplexity (null) and fail by their counts.
     """
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"), F.coalesce(lang_column, F.lit("")).alias("lang")
     )
-    common = [row.lang for row in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    rows = rows.select("doc_id", "text", F.when(F.col("lang").isin(common), F.col("lang")).otherwise("").alias("group"))
-    known = rows.sparkSession.sparkContext.broadcast(ngram_model.models(ngram_model.count_ngrams(rows)))
+    shards = ngram_model.shard_count(rows)
+    words = ngram_model.vocabulary(rows, shards)
+    known = rows.sparkSession.sparkContext.broadcast((words, ngram_model.fit(rows, words, shards)))
 
     def score(batches):
-        tables = {name: model.table() for name, model in known.value.items()}
         for batch in batches:
-            yield _score(tables, batch)
+            yield _score(*known.value, batch)
 
     scored = stored(rows.mapInArrow(score, _SCORED))
     value = F.log("perplexity")
     middle = scored.groupBy("lang").agg(F.percentile_approx(value, 0.5, 1000).alias("middle"))
-    spread = scored.join(F.broadcast(middle), "lang").groupBy("lang", "middle").agg(F.percentile_approx(F.abs(value - F.col("middle")), 0.5, 1000).alias("spread"))
+    spread = scored.join(middle, "lang").groupBy("lang", "middle").agg(F.percentile_approx(F.abs(value - F.col("middle")), 0.5, 1000).alias("spread"))
     width = SPREADS * F.greatest("spread", F.lit(0.01)) * (1 + SHORT / F.greatest("word_chars", F.lit(1)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     usual = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
     return (
-        scored.join(F.broadcast(spread), "lang", "left")
+        scored.join(spread, "lang", "left")
         .withColumn("lower_band", F.exp(F.col("middle") - width))
         .withColumn("upper_band", F.exp(F.col("middle") + width))
         .withColumn("base_failed", failed)
