@@ -353,3 +353,12 @@ def test_quality_features_do_not_depend_on_the_text_before():
     together = np.concatenate(list(quality_neighbours.features(pa.array(texts))))
     alone = np.concatenate([next(quality_neighbours.features(pa.array([text]))) for text in texts])
     assert np.array_equal(together, alone)
+
+
+def test_text_cluttered_with_signs_is_outside_the_bands(spark):
+    # Made-up prose, and a few of the same texts with signs strewn in.
+    words = passage(7, 300).split()
+    texts = [" ".join(random.Random(k).choices(words, k=200)) for k in range(80)]
+    texts += [text.replace(" ", " $%& ") for text in texts[:3]]
+    found = perplexity.quality_rules(spark.createDataFrame([(k, text, "x") for k, text in enumerate(texts)], "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in found.collect() if not r.kept and not r.base_failed} == {80, 81, 82}

@@ -68,7 +68,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, *, id_column: s
                 pairs, first = words.pairs(data, bounds, languages[row : row + len(bounds) - 1])
                 sizes.append(np.diff(first))
                 for model, parts in zip(models, losses, strict=True):
-                    parts.append(model.text_losses(pairs, first))
+                    parts.append(model.text_losses(pairs, first) / np.maximum(sizes[-1], 1))
             columns = [np.concatenate(parts) for parts in losses]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.concatenate(sizes), pa.int64()), *(pa.array(x, pa.float64(), mask=np.isnan(x)) for x in columns)],

@@ -35,7 +35,8 @@ SHARD_BYTES, HELD = 32 << 20, 1 << 22
 _WORD_BITS, _ID_BITS = np.uint64(40), np.uint64(21)
 _BYTES = np.arange(256, dtype=np.uint8)
 _PLAIN = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
-_SIGNS = (_BYTES < 128) & ~arrays.SPACES & ~np.isin(_PLAIN, list(b"abcdefghijklmnopqrstuvwxyz0123456789"))
+#: Bytes that are a token each.
+SIGNS = (_BYTES < 128) & ~arrays.SPACES & ~np.isin(_PLAIN, list(b"abcdefghijklmnopqrstuvwxyz0123456789"))
 #: First bytes of Thai and its neighbours, kana, Chinese characters, Hangul and rarer scripts of long characters.
 _WIDE = np.isin(_BYTES, [0xE0, *range(0xE3, 0xEE), 0xF0])
 
@@ -50,10 +51,10 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     for step in (1, 2):
         inside[step:] |= single[:-step]
     inside[3:] |= data[:-3] == 0xF0
-    apart = arrays.SPACES[data] | _SIGNS[data] | inside
+    apart = arrays.SPACES[data] | SIGNS[data] | inside
     fresh = np.append(True, apart[:-1])[: len(data)]
     fresh[bounds[bounds < len(data)]] = True
-    starts = np.flatnonzero(single | _SIGNS[data] | (fresh & ~apart))
+    starts = np.flatnonzero(single | SIGNS[data] | (fresh & ~apart))
     hashes = arrays.word_hashes(data, starts) >> (np.uint64(64) - _WORD_BITS)
     return np.maximum(hashes, 1), np.searchsorted(starts, bounds)
 
@@ -180,9 +181,8 @@ class Model:
         return -np.log(np.maximum(chance, 1e-12))
 
     def text_losses(self, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Mean loss of each text's pairs; not a number for a text without any, or if the model saw none."""
-        sizes = np.diff(first) * self.learned
-        return np.diff(np.append(0, np.cumsum(self.losses(pairs)))[first]) / np.where(sizes, sizes, np.nan)
+        """Summed loss of each text's pairs; not a number for a text without any, or if the model saw none."""
+        return np.where((np.diff(first) > 0) & self.learned, np.diff(np.append(0, np.cumsum(self.losses(pairs)))[first]), np.nan)
 
 
 def fit(docs: DataFrame, words: Vocabulary, shards: int) -> Model:

@@ -11,13 +11,13 @@ from tillroll.llm import arrays, ngram_model
 from tillroll.llm.tables import stored
 
 WINDOW = 8
-#: How far from the median a document's log perplexity may lie, in median absolute deviations, and the
-#: length in characters at which that is doubled, as short texts vary more.
-SPREADS = 9.0
+#: How far from the median of its language a document's log perplexity may lie, in distances from the median
+#: to the quartile on that side, and the length in characters at which that is doubled, as short texts vary more.
+SPREADS = 7.0
 SHORT = 300
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-_SCORED = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double"
+_SCORED = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -49,13 +49,14 @@ def _score(words: ngram_model.Vocabulary, model: ngram_model.Model, batch: pa.Re
         text = data.tobytes()
         lines = [_repeated_lines(text[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         pairs, first_pair = words.pairs(data, bounds, languages[row : row + len(bounds) - 1])
+        spoken = np.maximum(np.diff(first_pair) - totals(ngram_model.SIGNS[data]), 1)
         columns = (
             np.diff(first),
             totals(~arrays.SPACES[data] & ((data & 0xC0) != 0x80)),
             totals(_SYMBOLS[data]),
             np.array(lines),
             _repeated_words(arrays.word_hashes(data, starts), first),
-            np.exp(model.text_losses(pairs, first_pair)),
+            model.text_losses(pairs, first_pair) / spoken,
         )
         for part, column in zip(found, columns, strict=True):
             part.append(column)
@@ -68,10 +69,11 @@ def _score(words: ngram_model.Vocabulary, model: ngram_model.Model, batch: pa.Re
 def quality_rules(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """Counts, perplexity and a verdict for every document.
 
-    Word pairs of all documents are counted for each language. A document fails when its
-    perplexity is far above or below the usual one of its language: by over 9 median
-    absolute deviations of the logarithm, and more for short texts, so that a corpus
-    without outliers loses nothing. Its counts fail it (base_failed) with fewer than 20
+    Word pairs of all documents are counted for each language. Perplexity is that of a
+    word with the signs around it, so that text cluttered with signs stands out. A document
+    fails when it is far above or below the usual one of its language: in the logarithm, by
+    over 7 times the distance from the median to the quartile on that side, and more for
+    short texts, so that a corpus without outliers loses nothing. Its counts fail it (base_failed) with fewer than 20
     words, or with over 30 % of them in repeated windows of eight. A null language is one
     of its own. Texts of fewer than two tokens have no perplexity (null) and fail by their counts.
     """
@@ -87,18 +89,17 @@ def quality_rules(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
             yield _score(*known.value, batch)
 
     scored = stored(rows.mapInArrow(score, _SCORED))
-    value = F.log("perplexity")
-    middle = scored.groupBy("lang").agg(F.percentile_approx(value, 0.5, 1000).alias("middle"))
-    spread = scored.join(middle, "lang").groupBy("lang", "middle").agg(F.percentile_approx(F.abs(value - F.col("middle")), 0.5, 1000).alias("spread"))
-    width = SPREADS * F.greatest("spread", F.lit(0.01)) * (1 + SHORT / F.greatest("word_chars", F.lit(1)))
+    usual = scored.groupBy("lang").agg(F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias("usual"))
+    low, middle, high = (F.col("usual")[place] for place in range(3))
+    width = lambda spread: SPREADS * F.greatest(spread, F.lit(0.01)) * (1 + SHORT / F.greatest("word_chars", F.lit(1)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    usual = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
     return (
-        scored.join(spread, "lang", "left")
-        .withColumn("lower_band", F.exp(F.col("middle") - width))
-        .withColumn("upper_band", F.exp(F.col("middle") + width))
+        scored.join(usual, "lang", "left")
+        .withColumn("perplexity", F.exp("log_perplexity"))
+        .withColumn("lower_band", F.exp(middle - width(middle - low)))
+        .withColumn("upper_band", F.exp(middle + width(high - middle)))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False)))
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("perplexity").between(F.col("lower_band"), F.col("upper_band")), F.lit(False)))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "perplexity", "lower_band", "upper_band"
         )
