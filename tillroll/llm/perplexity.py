@@ -89,7 +89,9 @@ def quality_rules(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
             yield _score(*known.value, batch)
 
     scored = stored(rows.mapInArrow(score, _SCORED))
-    usual = scored.groupBy("lang").agg(F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias("usual"))
+    quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000)
+    # Once stored, its size is known: Spark sends it to every task if it is small, so that no language gathers in one.
+    usual = stored(scored.groupBy("lang").agg(quartiles.alias("usual")))
     low, middle, high = (F.col("usual")[place] for place in range(3))
     width = lambda spread: SPREADS * F.greatest(spread, F.lit(0.01)) * (1 + SHORT / F.greatest("word_chars", F.lit(1)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
