@@ -348,6 +348,22 @@ def test_near_duplicates_among_texts_that_share_a_long_passage(spark):
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == component
 
 
+def test_edited_copies_are_compared_with_their_common_text_first(spark, monkeypatch):
+    """Copies with edits of their own are alike only through the last text; pairs grow with the copies, not with their square."""
+    base = passage(6000, 200).split()
+    copies = [[f"new{k}" if place in random.Random(k).sample(range(0, 200, 8), 5) else word for place, word in enumerate(base)] for k in range(400)]
+    pairs, candidates = [], near_duplicates._candidates
+
+    def counted(*args):
+        pairs.append(near_duplicates.stored(candidates(*args)))
+        return pairs[-1]
+
+    monkeypatch.setattr(near_duplicates, "_candidates", counted)
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate([*copies, base])], "doc_id long, text string")
+    assert {row.component_id for row in near_duplicates.near_duplicates(docs).collect()} == {0}
+    assert sum(found.count() for found in pairs) < 10 * len(copies)
+
+
 def test_quality_features_do_not_depend_on_the_text_before():
     texts = ["stop go", "go", None, "", "go go", "go", "x"]
     together = np.concatenate(list(quality_neighbours.features(pa.array(texts))))

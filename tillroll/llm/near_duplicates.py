@@ -10,7 +10,10 @@ Buckets that still hold several components may be crowded with texts that share
 passage and yet are not alike. Their sets are dealt anew, by their rarest shingles: two
 sets that share 75 % must share one of so few of those that texts with enough words of
 their own no longer meet. The new buckets are compared until each lies within one
-component or has no uncompared pair, starting from its smaller components.
+component or has no uncompared pair. The sets with the fewest rare shingles come first:
+edited copies of one text may be alike only through that text, which has no words of its
+own. Then the smaller components follow. Texts that share many shingles meet in many
+buckets; those with the same members are one.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from tillroll.llm.tables import stored
 WORDS = 5
 PERCENT = 75
 BANDS = 36
+FIRST_CENTERS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -138,8 +142,8 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
             found = components(new if found is None else new.union(found.select("node", "component")))
         active = _open_buckets(active, found, centers)
         if not centers:
-            active = _rare_buckets(active, texts)
-        centers = max(4, 4 * centers)
+            active = _merged(_rare_buckets(active, texts))
+        centers = max(FIRST_CENTERS, 4 * centers)
     same = sets.select("left", "right", F.col("doc").alias("node"))
     if found is not None:
         same = same.join(found, "node", "left").select("left", "right", F.coalesce("component", "node").alias("component"))
@@ -185,17 +189,34 @@ def _rare_buckets(active: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _several(active: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one component."""
+    """Members of buckets that hold more than one component, without those whose size rules out every pair there.
+
+    Sets of sizes n and m are linked only if 7 * most >= 3 * (n + m) for both, so each bounds the other's size.
+    """
     active = stored(active)
-    several = active.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    return stored(active.join(several.select("bucket"), "bucket", "left_semi"))
+    bound = F.expr("7 * most - 3 * n_shingles")
+    several = active.groupBy("bucket").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.min("n_shingles").alias("smallest"), F.max(bound).alias("widest")
+    )
+    rows = active.join(several.where("a < b"), "bucket").where((3 * F.col("smallest") <= bound) & (3 * F.col("n_shingles") <= F.col("widest")))
+    return stored(rows.select(active.columns))
+
+
+def _merged(active: DataFrame) -> DataFrame:
+    """One bucket for all that have the same members, each with its largest `most`.
+
+    Buckets whose hashes collide are united, so no pair is lost.
+    """
+    same = active.groupBy("bucket").agg(F.bit_xor(F.xxhash64("doc")).alias("members"))
+    rows = active.join(same, "bucket").groupBy(F.col("members").alias("bucket"), "doc", "n_shingles", "component")
+    return stored(rows.agg(F.max("most").alias("most")).select(active.columns))
 
 
 def _centers(active: DataFrame, centers: int) -> DataFrame:
-    """The first `centers` members of each bucket, those of its largest component last."""
+    """The first `centers` members of each bucket: sets with few rarer shingles first and, after the first round, its largest component last."""
     sizes = active.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-    order = Window.partitionBy("bucket").orderBy(F.col("component") == F.col("largest"), "doc")
+    order = Window.partitionBy("bucket").orderBy((F.col("component") == F.col("largest")) & F.lit(centers > FIRST_CENTERS), F.desc(F.col("most") / F.col("n_shingles")), "doc")
     return active.join(largest, "bucket").withColumn("place", F.row_number().over(order)).where(F.col("place") <= centers)
 
 
