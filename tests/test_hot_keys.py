@@ -92,3 +92,12 @@ def test_hot_order_and_hot_customer(skew_settings):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "BroadcastHashJoin" not in plan
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_records_are_dealt_out_before_their_lines_are_made(spark):
+    """One input split can hold millions of records: their lines must not all be sorted by the task that reads it."""
+    records, customers = build(30)
+    orders = spark.createDataFrame(records, ORDERS_SCHEMA).coalesce(1)
+    cust = spark.createDataFrame(customers, "customer_id string, city string, is_active string")
+    plan = sales.orders_clean(orders, cust)._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan.partition("Generate posexplode")[2]
