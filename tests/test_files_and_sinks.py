@@ -7,6 +7,7 @@ import glob
 import json
 import os
 
+import pyarrow as pa
 import pytest
 import small_month
 from pyspark.errors import PySparkException
@@ -78,6 +79,40 @@ def test_daily_files_fail_when_missing_or_broken(spark, scratch):
         sources.scan_daily_order_files(spark, f"{scratch}/broken").collect()
 
 
+def test_daily_files_are_read_record_by_record():
+    """Records leave as soon as their lines are read, so no task holds a day's file."""
+    read = []
+
+    def lines():
+        for number in range(3):
+            read.append(number)
+            line = ("[" if number == 0 else "") + '{"order_id": "O%d"}' % number + ("]" if number == 2 else ",")
+            yield pa.RecordBatch.from_arrays([pa.array(["/a"]), pa.array(["a"]), pa.array([line])], ["file_path", "file_name", "line"])
+
+    records = sources._cut_records(lines())
+    assert next(records).to_pylist() == [{"source_file": "a", "record_pos": 0, "record": '{"order_id": "O0"}'}]
+    assert read == [0]
+    assert [row["record_pos"] for batch in records for row in batch.to_pylist()] == [1, 2]
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_daily_files_keep_text_with_brackets_and_numbers(spark, scratch, indent):
+    # Made-up records: brackets and quotes within texts, prices as numbers, a field that no one asked for.
+    odd = order('O"}]', "{[,,", "it's", None, "paid", [("s", 2, 1.5)]) | {"more": [[{"a": "}"}]]}
+    text = json.dumps([odd, {}], indent=indent).replace("1.5", "1.50")
+    write(f"{scratch}/orders_2025-03-01.json", text)
+    first, second = sources.scan_daily_order_files(spark, scratch).orderBy("record_pos").collect()
+    assert first[:5] == ('O"}]', "{[,,", "it's", None, "paid") and first["items"] == [("s", "2", "1.50")]
+    assert second[:6] == (None,) * 6 and second.record_pos == 1
+
+
+def test_daily_files_fail_when_more_follows_the_first_value(spark, scratch):
+    # Deliberately not an array, made up for the test: reading only the first record would lose the other.
+    write(f"{scratch}/orders_2025-03-01.json", '{"order_id": "O1"}\n{"order_id": "O2"}\n')
+    with pytest.raises(PySparkException):
+        sources.scan_daily_order_files(spark, scratch).collect()
+
+
 def test_summary_csv_text(spark, scratch):
     report = spark.createDataFrame(
         [
