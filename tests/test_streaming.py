@@ -147,3 +147,13 @@ def test_a_date_that_loses_its_only_order_leaves_the_report(spark, scratch):
         write(f"{watched}/{name}", json.dumps(records), 1_700_000_000 + 60 * place)
         streams.run_daily_city_sales(spark, watched, customers, refunds, f"{scratch}/out", f"{scratch}/ck", 1)
     assert [(r.date, r.orders_count) for r in streams.read_daily_city_sales(spark, f"{scratch}/out").collect()] == [("2025-04-01", 1)]
+
+
+def test_state_is_kept_on_disk_and_the_session_stays_as_it_was(spark, scratch):
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store, "")
+    deliver(f"{scratch}/in", ["orders_2025-03-01.json"])
+    streams.run_order_dedup(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1)
+    with open(f"{scratch}/ck/offsets/0", encoding="utf-8") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(store, "") == before
