@@ -228,6 +228,14 @@ def test_sales_job_end_to_end_and_rerun(spark, scratch):
     assert {tuple(r)[2] for r in delivery.delivered(spark, out, "month_end").where("kind = 'table'").collect()} == {2}
 
 
+def test_sales_job_keeps_its_orders_on_disk(spark, scratch, monkeypatch):
+    write_small_month(f"{scratch}/in")
+    levels, cached = [], daily_job.cached
+    monkeypatch.setattr(daily_job, "cached", lambda df, level: levels.append(level) or cached(df, level))
+    daily_job.run_sales_job(spark, daily_job.SalesJobSettings(f"{scratch}/in", f"{scratch}/out", f"{scratch}/tables"))
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+
+
 def test_day_files_add_up(spark, scratch):
     write_small_month(f"{scratch}/in")
     result = daily_job.run_sales_job(spark, daily_job.SalesJobSettings(f"{scratch}/in", f"{scratch}/out", f"{scratch}/tables"))

@@ -83,8 +83,9 @@ def run_sales_job(spark: SparkSession, settings: SalesJobSettings) -> SalesJobOu
     run_id = sinks.new_run_id()
     out = settings.output_dir.rstrip("/")
     orders, customers, refunds = read_inputs(spark, settings)
-    # The parsed orders feed the quarantine and both tables; parse the JSON once.
-    with cached(orders, StorageLevel.MEMORY_AND_DISK) as parsed:
+    # The parsed orders feed the quarantine and both tables; parse the JSON once. Kept on
+    # disk, since a month of orders would take the memory that the sorts after it need.
+    with cached(orders, StorageLevel.DISK_ONLY) as parsed:
         check_item_fields(parsed)
         lines = sales.order_item_lines(sales.paid_orders(parsed))
         rejects = sales.publish_lines(sales.rejected_lines(lines))
