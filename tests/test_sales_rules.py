@@ -49,6 +49,16 @@ def test_clean_orders_and_report(two_days):
     assert {t for name, t in report.dtypes if name in ("orders_count", "items_sold")} == {"bigint"}
 
 
+def test_orders_with_one_line_are_totalled_without_grouping(two_days):
+    orders, customers, _ = two_days
+    first = sales.first_line_per_order(sales.kept_lines(sales.order_item_lines(sales.paid_orders(orders))))
+    grouped, single = sales.order_totals(first), sales.order_totals(first, one_line_each=True)
+    assert single.dtypes == grouped.dtypes
+    assert sorted(single.collect()) == sorted(grouped.collect())
+    plan = sales.orders_clean(orders, customers)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+
+
 def test_order_dedup_keeps_all_lines_of_the_first_record(two_days):
     brest = sales.daily_city_sales(*two_days, dedup="order").where("city = 'Brest'").first()
     assert (brest.items_sold, brest.gross_revenue_eur, brest.net_revenue_eur) == (3, 67.5, 62.5)
