@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import collocations, line_dedup, spelling_variants
@@ -113,6 +115,18 @@ def test_runs_that_share_a_fingerprint_are_counted_apart(monkeypatch):
     assert sorted(found.values()) == [1, 1, 1, 3]
 
 
+def test_phrases_of_long_batches_take_little_memory():
+    text = " ".join(f"w{k % 5000}" for k in range(500))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 5000, "text": [text] * 5000})
+    tracemalloc.start()
+    try:
+        words = sum(len(runs.numbers) for runs, _ in collocations._runs(batch))
+        assert tracemalloc.get_traced_memory()[1] < 130e6
+    finally:
+        tracemalloc.stop()
+    assert words == 2_500_000
+
+
 def one_apart(one: str, two: str) -> bool:
     if len(one) == len(two):
         return sum(a != b for a, b in zip(one, two, strict=True)) == 1

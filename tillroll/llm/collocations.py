@@ -48,7 +48,7 @@ class Runs:
         plain = _PLAIN[data]
         starts, ends, first = arrays.words(plain, bounds)
         sizes = np.diff(first)
-        self.pieces = np.cumsum(_ENDS_PIECE[data])[starts] + np.repeat(np.arange(len(sizes)), sizes)
+        self.pieces = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), starts) + np.repeat(np.arange(len(sizes)), sizes)
         self.languages = np.repeat(languages, sizes)
         edges = np.append(0, np.cumsum(ends - starts)).astype(np.int64)
         letters = pa.py_buffer(plain[~arrays.SPACES[plain]])
@@ -129,7 +129,7 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[Runs, dict[int, str]]]:
     names = groups.dictionary.to_pylist()
     numbers = np.array([xxhash.xxh3_64_intdigest(name) for name in names], np.uint64)
     languages = numbers[groups.indices.to_numpy()]
-    for row, data, bounds in arrays.slices(batch["text"], 8 << 20):
+    for row, data, bounds in arrays.slices(batch["text"], 4 << 20):
         yield Runs(data, bounds, languages[row : row + len(bounds) - 1]), dict(zip(numbers.tolist(), names, strict=True))
 
 
